@@ -44,4 +44,4 @@ def parse_german_date(text: Column) -> Column:
 def _safe_make_date(y: Column, m: Column, d: Column) -> Column:
     """make_date that gives null for impossible dates even under ANSI mode."""
     text = F.format_string("%04d-%02d-%02d", y, m, d)
-    return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(text, "yyyy-MM-dd")
