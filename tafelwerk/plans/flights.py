@@ -457,3 +457,250 @@ def summarize_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("skewness") == 0, "symmetric")).withColumn(
         "kurtosis_label", F.when(F.col("kurtosis") > 3, "leptokurtic")
         .when(F.col("kurtosis").isNotNull(), "platykurtic"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return; tests compare each job with its statement.
+
+CURRENT_FLIGHTS_SQL = """
+WITH cur AS (
+  SELECT * REPLACE (upper(trim(carrier)) AS carrier,
+                    CASE WHEN isnan(dep_delay) THEN NULL ELSE dep_delay END AS dep_delay,
+                    CASE WHEN isnan(arr_delay) THEN NULL ELSE arr_delay END AS arr_delay,
+                    CASE WHEN isnan(air_time) THEN NULL ELSE air_time END AS air_time)
+  FROM flights
+  QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY loaded_at DESC) = 1)
+"""
+
+GROUP_DELAY_SUMMARY_SQL = CURRENT_FLIGHTS_SQL + """
+SELECT carrier, CAST(date_trunc('month', sched_dep) AS DATE) AS month, count(*) AS flights,
+       avg(dep_delay) AS mean_dep_delay, avg(arr_delay) AS mean_arr_delay,
+       CAST(sum(CASE WHEN status = 'arrived' THEN distance END) AS BIGINT) AS distance_km,
+       sum(dep_delay * arr_delay) AS sum_dep_arr
+FROM cur GROUP BY ALL
+"""
+
+COLUMN_STATS_SQL = CURRENT_FLIGHTS_SQL + """
+, long AS (
+  UNPIVOT (SELECT dep_delay, arr_delay, air_time, CAST(distance AS DOUBLE) AS distance,
+                  CAST(seats AS DOUBLE) AS seats, CAST(plane_age AS DOUBLE) AS plane_age,
+                  origin_precip, origin_visib FROM cur)
+  ON dep_delay, arr_delay, air_time, distance, seats, plane_age, origin_precip, origin_visib
+  INTO NAME column_name VALUE v)
+, s AS (SELECT column_name, count(v) AS n, sum(v) AS total, min(v) AS mn, max(v) AS mx,
+               avg(v) AS mean, stddev_samp(v) AS sds, stddev_pop(v) AS sdp
+        FROM long GROUP BY column_name)
+, m AS (SELECT l.column_name, avg(power(v - s.mean, 2)) AS m2, avg(power(v - s.mean, 3)) AS m3,
+               avg(power(v - s.mean, 4)) AS m4
+        FROM long l JOIN s USING (column_name) GROUP BY l.column_name)
+SELECT column_name, n, total AS sum, mn AS min, mx AS max, mean, sds AS sd_sample, sdp AS sd_pop,
+       CASE WHEN m2 > 0 THEN m3 / pow(m2, 1.5) END AS skew_g1,
+       CASE WHEN m2 > 0 THEN m4 / (m2 * m2) - 3 END AS kurt_g2,
+       CASE WHEN m2 > 0 AND n > 2 THEN m3 / pow(m2, 1.5) * sqrt(n * (n - 1)) / (n - 2) END AS skew_G1,
+       CASE WHEN m2 > 0 AND n > 3
+            THEN ((n + 1) * (m4 / (m2 * m2) - 3) + 6) * (n - 1) / ((n - 2) * (n - 3)) END AS kurt_G2
+FROM s JOIN m USING (column_name)
+"""
+
+COLUMN_QUANTILES_SQL = CURRENT_FLIGHTS_SQL + """
+, long AS (UNPIVOT (SELECT dep_delay, arr_delay, air_time FROM cur)
+           ON dep_delay, arr_delay, air_time INTO NAME column_name VALUE v)
+SELECT column_name, unnest([0.1, 0.25, 0.5, 0.75, 0.9]) AS p,
+       unnest(quantile_cont(v, [0.1, 0.25, 0.5, 0.75, 0.9])) AS value
+FROM long GROUP BY column_name
+"""
+
+ARG_EXTREME_SQL = CURRENT_FLIGHTS_SQL + """
+, v AS (SELECT * FROM cur WHERE arr_delay IS NOT NULL)
+, hi AS (SELECT carrier, flight_id AS max_flight_id, arr_delay AS max_delay FROM v
+         QUALIFY row_number() OVER (PARTITION BY carrier ORDER BY arr_delay DESC, sched_dep, flight_id) = 1)
+, lo AS (SELECT carrier, flight_id AS min_flight_id, arr_delay AS min_delay FROM v
+         QUALIFY row_number() OVER (PARTITION BY carrier ORDER BY arr_delay, sched_dep, flight_id) = 1)
+SELECT carrier, max_flight_id, max_delay, min_flight_id, min_delay FROM hi JOIN lo USING (carrier)
+"""
+
+PIVOT_MEAN_SQL = CURRENT_FLIGHTS_SQL + """
+SELECT carrier,
+""" + ",\n".join(f"       avg(arr_delay) FILTER (WHERE month(sched_dep) = {m}) AS m{m:02d}"
+                 for m in range(1, 13)) + """
+FROM cur WHERE arr_delay IS NOT NULL GROUP BY carrier
+"""
+
+BOX_STATS_SQL = CURRENT_FLIGHTS_SQL + """
+, v AS (SELECT arr_delay AS x FROM cur WHERE arr_delay IS NOT NULL)
+, q AS (SELECT count(*) AS n, min(x) AS mn, max(x) AS mx, quantile_cont(x, 0.25) AS q1,
+               quantile_cont(x, 0.5) AS med, quantile_cont(x, 0.75) AS q3 FROM v)
+, f AS (SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS fl, q3 + 1.5 * (q3 - q1) AS fh FROM q)
+SELECT n, mn AS min, q1, med AS median, q3, mx AS max, iqr, fl AS fence_low, fh AS fence_high,
+       (SELECT min(x) FROM v WHERE x >= fl) AS whisker_low,
+       (SELECT max(x) FROM v WHERE x <= fh) AS whisker_high,
+       (SELECT count(*) FROM v WHERE x < fl OR x > fh) AS n_outliers
+FROM f
+"""
+
+BOX_OUTLIERS_SQL = CURRENT_FLIGHTS_SQL + """
+, v AS (SELECT * FROM cur WHERE arr_delay IS NOT NULL)
+, q AS (SELECT carrier, quantile_cont(arr_delay, 0.25) AS q1, quantile_cont(arr_delay, 0.75) AS q3
+        FROM v GROUP BY carrier)
+SELECT flight_id, carrier, arr_delay, q1 - 1.5 * (q3 - q1) AS fence_low,
+       q3 + 1.5 * (q3 - q1) AS fence_high,
+       CASE WHEN arr_delay < q1 - 1.5 * (q3 - q1) THEN 'low' ELSE 'high' END AS side
+FROM v JOIN q USING (carrier)
+WHERE arr_delay < q1 - 1.5 * (q3 - q1) OR arr_delay > q3 + 1.5 * (q3 - q1)
+"""
+
+BOX_BY_MEAN_SQL = CURRENT_FLIGHTS_SQL + """
+, v AS (SELECT origin, arr_delay AS x FROM cur WHERE arr_delay IS NOT NULL)
+, g AS (SELECT origin, count(*) AS n, avg(x) AS mean, quantile_cont(x, 0.25) AS q1,
+               quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3 FROM v GROUP BY origin)
+, w AS (SELECT g.origin, min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+               max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS whisker_high
+        FROM v JOIN g USING (origin) GROUP BY g.origin)
+, r AS (SELECT *, row_number() OVER (ORDER BY mean, origin) AS lo,
+               row_number() OVER (ORDER BY mean DESC, origin) AS hi, count(*) OVER () AS k FROM g)
+, kept AS (SELECT * FROM r WHERE k <= 10 OR lo <= 5 OR hi <= 5)
+SELECT origin, n, mean, round_even(mean, 2) AS mean_rounded, q1, median, q3, whisker_low,
+       whisker_high, CAST(row_number() OVER (ORDER BY mean, origin) AS INTEGER) AS box_order,
+       (SELECT avg(x) FROM v) AS overall_mean
+FROM kept JOIN w USING (origin)
+"""
+
+CARRIER_PUNCTUALITY_REPORT_SQL = CURRENT_FLIGHTS_SQL + """
+, g AS (SELECT carrier, count(*) AS flights, count(arr_delay) AS arrived,
+               count(*) FILTER (WHERE arr_delay < 15) AS on_time, avg(arr_delay) AS mean_arr_delay
+        FROM cur GROUP BY carrier)
+SELECT g.carrier, c.name, flights, arrived, on_time,
+       CASE WHEN arrived > 0 THEN on_time / arrived END AS on_time_share, mean_arr_delay,
+       CAST(row_number() OVER (ORDER BY CASE WHEN arrived > 0 THEN on_time / arrived END DESC NULLS LAST,
+                                        g.carrier) AS INTEGER) AS rank
+FROM g LEFT JOIN carriers c ON c.carrier = g.carrier
+"""
+
+TOP_DELAYED_FLIGHTS_SQL = CURRENT_FLIGHTS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY arr_delay DESC, flight_id) AS INTEGER) AS position,
+       flight_id, carrier, origin, sched_dep, arr_delay
+FROM cur WHERE arr_delay IS NOT NULL
+ORDER BY arr_delay DESC, flight_id LIMIT 100
+"""
+
+BAR_COUNTS_SQL = CURRENT_FLIGHTS_SQL + """
+, c AS (SELECT DISTINCT carrier FROM cur), s AS (SELECT DISTINCT status FROM cur)
+, n AS (SELECT carrier, status, count(*) AS n FROM cur GROUP BY ALL)
+SELECT c.carrier, s.status, coalesce(n.n, 0) AS n,
+       CAST(dense_rank() OVER (ORDER BY c.carrier) AS INTEGER) AS carrier_order
+FROM c CROSS JOIN s LEFT JOIN n ON n.carrier = c.carrier AND n.status = s.status
+"""
+
+STACKED_SUMS_SQL = CURRENT_FLIGHTS_SQL + """
+, o AS (SELECT DISTINCT origin FROM cur), c AS (SELECT DISTINCT carrier FROM cur)
+, s AS (SELECT origin, carrier, sum(seats) AS seats FROM cur GROUP BY ALL)
+, g AS (SELECT o.origin, c.carrier, CAST(coalesce(s.seats, 0) AS BIGINT) AS seats
+        FROM o CROSS JOIN c LEFT JOIN s ON s.origin = o.origin AND s.carrier = c.carrier)
+, x AS (SELECT *, coalesce(sum(seats) OVER (PARTITION BY origin ORDER BY carrier
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS off,
+               sum(seats) OVER (PARTITION BY origin) AS total FROM g)
+SELECT origin, carrier, seats, CAST(off AS BIGINT) AS "offset",
+       CASE WHEN total <> 0 THEN 100.0 * seats / total END AS percent,
+       CASE WHEN total <> 0 THEN 100.0 * off / total END AS percent_offset
+FROM x
+"""
+
+LINE_SERIES_SQL = CURRENT_FLIGHTS_SQL + """
+, top AS (SELECT carrier FROM cur GROUP BY carrier ORDER BY count(*) DESC, carrier LIMIT 10)
+, s AS (SELECT carrier, CAST(date_trunc('month', sched_dep) AS DATE) AS month, count(*) AS n,
+               avg(dep_delay) AS mean_dep_delay
+        FROM cur WHERE dep_delay IS NOT NULL AND carrier IN (SELECT carrier FROM top) GROUP BY ALL)
+SELECT *, CAST(row_number() OVER (PARTITION BY carrier ORDER BY month) AS INTEGER) AS point FROM s
+"""
+
+HISTOGRAM_SQL = CURRENT_FLIGHTS_SQL + """
+, v AS (SELECT arr_delay AS x FROM cur WHERE arr_delay IS NOT NULL)
+, st AS (SELECT count(*) AS n, count(DISTINCT x) AS k, min(x) AS mn, max(x) AS mx, avg(x) AS mean,
+                quantile_cont(x, 0.5) AS median FROM v)
+, md AS (SELECT x AS mode FROM v GROUP BY x ORDER BY count(*) DESC, x LIMIT 1)
+, b AS (SELECT CAST(i AS INTEGER) AS bin, mn + (i - 1) * (mx - mn) / k AS lo,
+               CASE WHEN i = k THEN mx ELSE mn + i * (mx - mn) / k END AS hi, i = k AS last
+        FROM st, range(1, k + 1) t(i))
+SELECT b.bin, b.lo, b.hi,
+       (SELECT count(*) FROM v WHERE x >= b.lo AND (x < b.hi OR (b.last AND x <= b.hi))) AS count,
+       CASE WHEN (mx - mn) > 0 THEN
+         (SELECT count(*) FROM v WHERE x >= b.lo AND (x < b.hi OR (b.last AND x <= b.hi)))
+         / (n * (mx - mn) / k) END AS density,
+       mean, median, mode
+FROM b, st, md
+"""
+
+DATETIME_PARTS_SQL = CURRENT_FLIGHTS_SQL + """
+SELECT flight_id, CAST(year(sched_dep) AS INTEGER) AS year, CAST(quarter(sched_dep) AS INTEGER) AS quarter,
+       CAST(month(sched_dep) AS INTEGER) AS month, CAST(day(sched_dep) AS INTEGER) AS day,
+       CAST(hour(sched_dep) AS INTEGER) AS hour, CAST(minute(sched_dep) AS INTEGER) AS minute,
+       CAST(dayofyear(sched_dep) AS INTEGER) AS day_of_year,
+       CAST(floor((dayofyear(sched_dep) - 1) / 7) + 1 AS INTEGER) AS week,
+       CAST(dayofweek(sched_dep) AS INTEGER) AS wday, hour(sched_dep) < 12 AS am,
+       ['Montag', 'Dienstag', 'Mittwoch', 'Donnerstag', 'Freitag', 'Samstag', 'Sonntag'][isodow(sched_dep)]
+         AS weekday_de,
+       ['Januar', 'Februar', 'März', 'April', 'Mai', 'Juni', 'Juli', 'August', 'September',
+        'Oktober', 'November', 'Dezember'][month(sched_dep)] AS month_de
+FROM cur
+"""
+
+UNPIVOT_DELAYS_SQL = CURRENT_FLIGHTS_SQL + """
+SELECT flight_id, measure, minutes
+FROM (SELECT flight_id, dep_delay, arr_delay FROM cur)
+UNPIVOT INCLUDE NULLS (minutes FOR measure IN (dep_delay, arr_delay))
+"""
+
+FLIGHTS_WITH_CARRIER_SQL = CURRENT_FLIGHTS_SQL + """
+SELECT f.flight_id, f.carrier, c.name, c.country FROM cur f LEFT JOIN carriers c ON c.carrier = f.carrier
+"""
+
+SUCCESSIVE_DIFF_SQL = CURRENT_FLIGHTS_SQL + """
+SELECT * FROM (
+  SELECT flight_id, tailnum,
+         lag(flight_id) OVER (PARTITION BY tailnum ORDER BY sched_dep, flight_id) AS prev_flight_id,
+         arr_delay - lag(arr_delay) OVER (PARTITION BY tailnum ORDER BY sched_dep, flight_id) AS diff
+  FROM cur WHERE tailnum IS NOT NULL)
+WHERE prev_flight_id IS NOT NULL
+"""
+
+SUMMARIZE_ARRIVAL_DELAY_SQL = CURRENT_FLIGHTS_SQL + """
+, t AS (SELECT carrier, count(*) AS n_total, count(arr_delay) AS n_valid FROM cur GROUP BY carrier)
+, v AS (SELECT carrier, arr_delay AS x FROM cur WHERE arr_delay IS NOT NULL)
+, s AS (SELECT carrier, avg(x) AS mean, min(x) AS mn, max(x) AS mx, stddev_samp(x) AS sd,
+               quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+               quantile_cont(x, 0.75) AS q3 FROM v GROUP BY carrier)
+, m AS (SELECT v.carrier, avg(power(x - mean, 2)) AS m2, avg(power(x - mean, 3)) AS m3,
+               avg(power(x - mean, 4)) AS m4 FROM v JOIN s USING (carrier) GROUP BY v.carrier)
+, md AS (SELECT carrier, x AS mode FROM v GROUP BY carrier, x
+         QUALIFY row_number() OVER (PARTITION BY carrier ORDER BY count(*) DESC, x) = 1)
+, r AS (SELECT t.carrier, n_total, n_valid, n_total - n_valid AS n_missing, mode, median, mean,
+               mn AS min, mx AS max, sd, q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS fence_low,
+               q3 + 1.5 * (q3 - q1) AS fence_high,
+               CASE WHEN m2 > 0 THEN m3 / pow(m2, 1.5) END AS skewness,
+               CASE WHEN m2 > 0 THEN m4 / (m2 * m2) END AS kurtosis
+        FROM t LEFT JOIN s USING (carrier) LEFT JOIN m USING (carrier) LEFT JOIN md USING (carrier))
+SELECT *, CASE WHEN skewness > 0 THEN 'right' WHEN skewness < 0 THEN 'left'
+               WHEN skewness = 0 THEN 'symmetric' END AS skew_label,
+          CASE WHEN kurtosis > 3 THEN 'leptokurtic' WHEN kurtosis IS NOT NULL THEN 'platykurtic' END
+            AS kurtosis_label
+FROM r
+"""
+
+JOINT_DISTRIBUTION_SQL = CURRENT_FLIGHTS_SQL + """
+, v AS (SELECT CAST(distance AS DOUBLE) AS x, air_time AS y FROM cur WHERE air_time IS NOT NULL)
+, r AS (SELECT min(x) AS x0, max(x) AS x1, min(y) AS y0, max(y) AS y1 FROM v)
+, bins AS (SELECT CAST(i AS INTEGER) AS b FROM range(1, 21) t(i))
+, xb AS (SELECT b, x0 + (b - 1) * (x1 - x0) / 20 AS lo, CASE WHEN b = 20 THEN x1 ELSE x0 + b * (x1 - x0) / 20 END AS hi
+         FROM bins, r)
+, yb AS (SELECT b, y0 + (b - 1) * (y1 - y0) / 20 AS lo, CASE WHEN b = 20 THEN y1 ELSE y0 + b * (y1 - y0) / 20 END AS hi
+         FROM bins, r)
+, lab AS (SELECT (SELECT b FROM xb WHERE v.x >= xb.lo AND (v.x < xb.hi OR (xb.b = 20 AND v.x <= xb.hi))) AS xbin,
+                 (SELECT b FROM yb WHERE v.y >= yb.lo AND (v.y < yb.hi OR (yb.b = 20 AND v.y <= yb.hi))) AS ybin
+          FROM v)
+SELECT 'cell' AS kind, xbin, ybin, count(*) AS n FROM lab WHERE xbin IS NOT NULL AND ybin IS NOT NULL
+GROUP BY xbin, ybin
+UNION ALL
+SELECT 'x', bins.b, 0, (SELECT count(*) FROM lab WHERE lab.xbin = bins.b) FROM bins
+UNION ALL
+SELECT 'y', 0, bins.b, (SELECT count(*) FROM lab WHERE lab.ybin = bins.b) FROM bins
+"""
