@@ -419,3 +419,222 @@ def smooth_trend(spark: SparkSession, data_dir: str, points: int = 50,
                          F.col("sw") * F.col("swxx") - F.col("swx") * F.col("swx"))
     fit = F.try_divide(F.col("swy") - F.coalesce(slope, F.lit(0.0)) * F.col("swx"), F.col("sw"))
     return s.select("segment", F.col("point").cast("int").alias("point"), "x", fit.alias("fit"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return; tests compare each job with its statement.
+
+ACCOUNTS_CTE = """
+WITH acc AS (SELECT * REPLACE (lower(trim(region)) AS region, upper(trim(segment)) AS segment)
+             FROM customer_accounts)
+"""
+
+CROSSTAB_SQL = ACCOUNTS_CTE + """
+, f AS (SELECT region, segment FROM acc WHERE region IS NOT NULL AND segment IS NOT NULL)
+, cells AS (SELECT r.region, s.segment,
+                   (SELECT count(*) FROM f WHERE f.region = r.region AND f.segment = s.segment) AS n
+            FROM (SELECT DISTINCT region FROM f) r, (SELECT DISTINCT segment FROM f) s)
+, allrows AS (
+  SELECT region, segment, n FROM cells
+  UNION ALL SELECT region, 'Sum', sum(n) FROM cells GROUP BY region
+  UNION ALL SELECT 'Sum', segment, sum(n) FROM cells GROUP BY segment
+  UNION ALL SELECT 'Sum', 'Sum', sum(n) FROM cells)
+, t AS (SELECT *, max(CASE WHEN segment = 'Sum' THEN n END) OVER (PARTITION BY region) AS rt,
+               max(CASE WHEN region = 'Sum' THEN n END) OVER (PARTITION BY segment) AS ct,
+               max(CASE WHEN region = 'Sum' AND segment = 'Sum' THEN n END) OVER () AS gt
+        FROM allrows)
+SELECT region, segment, CAST(n AS BIGINT) AS n, 100.0 * n / gt AS pct_total,
+       100.0 * n / rt AS pct_row, 100.0 * n / ct AS pct_col
+FROM t
+"""
+
+GROUPED_MEANS_SQL = ACCOUNTS_CTE + """
+SELECT region, segment, count(*) AS n, avg(annual_revenue) AS mean,
+       CASE WHEN count(*) >= 2 THEN stddev_samp(annual_revenue) END AS sd,
+       avg(annual_revenue) - 1.96 * (CASE WHEN count(*) >= 2 THEN stddev_samp(annual_revenue) END)
+         / sqrt(count(*)) AS lower,
+       avg(annual_revenue) + 1.96 * (CASE WHEN count(*) >= 2 THEN stddev_samp(annual_revenue) END)
+         / sqrt(count(*)) AS upper
+FROM acc WHERE region IS NOT NULL AND segment IS NOT NULL AND annual_revenue IS NOT NULL
+GROUP BY region, segment
+"""
+
+FILTER_VS_MEAN_SQL = """
+SELECT customer_id, annual_revenue, (SELECT avg(annual_revenue) FROM customer_accounts) AS mean_revenue
+FROM customer_accounts
+WHERE annual_revenue > (SELECT avg(annual_revenue) FROM customer_accounts)
+"""
+
+IMPUTE_MISSING_SQL = """
+SELECT customer_id, income,
+       coalesce(CAST(income AS DOUBLE), (SELECT round_even(avg(income), 0) FROM customer_accounts))
+         AS income_filled,
+       income IS NULL AS imputed
+FROM customer_accounts
+"""
+
+STANDARDIZE_FEATURES_SQL = """
+WITH s AS (SELECT avg(income) mi, stddev_pop(income) si, avg(annual_revenue) mr,
+                  stddev_pop(annual_revenue) sr, avg(age) ma, stddev_pop(age) sa,
+                  avg(visits) mv, stddev_pop(visits) sv FROM customer_accounts)
+SELECT customer_id,
+       CASE WHEN income IS NOT NULL THEN CASE WHEN si > 0 THEN (income - mi) / si ELSE 0.0 END END AS z_income,
+       CASE WHEN annual_revenue IS NOT NULL THEN CASE WHEN sr > 0 THEN (annual_revenue - mr) / sr ELSE 0.0 END END
+         AS z_annual_revenue,
+       CASE WHEN age IS NOT NULL THEN CASE WHEN sa > 0 THEN (age - ma) / sa ELSE 0.0 END END AS z_age,
+       CASE WHEN visits IS NOT NULL THEN CASE WHEN sv > 0 THEN (visits - mv) / sv ELSE 0.0 END END AS z_visits
+FROM customer_accounts, s
+"""
+
+DESCRIBE_TABLE_SQL = ACCOUNTS_CTE + """
+, long AS (
+  SELECT g AS segment_group, column_name, v FROM (
+    SELECT unnest([segment, 'ALL']) AS g, CAST(income AS DOUBLE) AS income,
+           CAST(annual_revenue AS DOUBLE) AS annual_revenue, CAST(age AS DOUBLE) AS age,
+           CAST(visits AS DOUBLE) AS visits FROM acc)
+  UNPIVOT INCLUDE NULLS (v FOR column_name IN (income, annual_revenue, age, visits)))
+SELECT segment_group, column_name, min(v) AS min, quantile_cont(v, 0.25) AS q1,
+       quantile_cont(v, 0.5) AS median, avg(v) AS mean, quantile_cont(v, 0.75) AS q3, max(v) AS max,
+       count(*) FILTER (WHERE v IS NULL) AS n_missing
+FROM long GROUP BY segment_group, column_name
+"""
+
+DISTRIBUTION_SHAPE_SQL = """
+WITH long AS (
+  SELECT column_name, v FROM (
+    SELECT CAST(income AS DOUBLE) AS income, CAST(annual_revenue AS DOUBLE) AS annual_revenue,
+           CAST(age AS DOUBLE) AS age, CAST(visits AS DOUBLE) AS visits FROM customer_accounts)
+  UNPIVOT (v FOR column_name IN (income, annual_revenue, age, visits)))
+, s AS (SELECT column_name, avg(v) AS mean, quantile_cont(v, 0.5) AS median FROM long GROUP BY 1)
+, m AS (SELECT l.column_name, avg(power(v - mean, 2)) AS m2, avg(power(v - mean, 4)) AS m4
+        FROM long l JOIN s USING (column_name) GROUP BY 1)
+, md AS (SELECT column_name, v AS mode FROM long GROUP BY column_name, v
+         QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, v) = 1)
+, r AS (SELECT column_name, mode, median, mean,
+               CASE WHEN m2 > 0 THEN m4 / (m2 * m2) - 3 END AS excess_kurtosis
+        FROM s JOIN m USING (column_name) JOIN md USING (column_name))
+SELECT column_name, mode, median, mean,
+       CASE WHEN mode < median AND median < mean THEN 'right'
+            WHEN mean < median AND median < mode THEN 'left'
+            WHEN mode = median AND median = mean THEN 'symmetric' ELSE 'mixed' END AS skew_shape,
+       excess_kurtosis,
+       CASE WHEN excess_kurtosis > 0 THEN 'peaked' WHEN excess_kurtosis < 0 THEN 'flat'
+            WHEN excess_kurtosis = 0 THEN 'normal' END AS peak_shape
+FROM r
+"""
+
+FACETED_HISTOGRAM_SQL = ACCOUNTS_CTE + """
+, f AS (SELECT region, CAST(annual_revenue AS DOUBLE) AS x FROM acc
+        WHERE region IS NOT NULL AND annual_revenue IS NOT NULL)
+, top AS (SELECT region FROM f GROUP BY region ORDER BY count(*) DESC, region LIMIT 10)
+, k AS (SELECT * FROM f WHERE region IN (SELECT region FROM top))
+, r AS (SELECT min(x) AS x0, max(x) AS x1 FROM k)
+, b AS (SELECT CAST(i AS INTEGER) AS bin, x0 + (i - 1) * (x1 - x0) / 20 AS lo,
+               CASE WHEN i = 20 THEN x1 ELSE x0 + i * (x1 - x0) / 20 END AS hi FROM r, range(1, 21) t(i))
+SELECT t.region, b.bin, b.lo, b.hi,
+       (SELECT count(*) FROM k WHERE k.region = t.region AND k.x >= b.lo
+          AND (k.x < b.hi OR (b.bin = 20 AND k.x <= b.hi))) AS count
+FROM top t, b
+"""
+
+CUMULATIVE_FREQUENCY_SQL = """
+WITH c AS (SELECT visits, count(*) AS n FROM customer_accounts WHERE visits IS NOT NULL GROUP BY visits)
+, p AS (SELECT visits, n, round_even(100.0 * n / sum(n) OVER (), 2) AS percent FROM c)
+SELECT visits, n, percent, sum(percent) OVER (ORDER BY visits) AS cum_percent FROM p
+"""
+
+ASSOCIATION_2X2_SQL = """
+WITH c AS (SELECT count(*) FILTER (WHERE coalesce(visits >= 3, false) AND responded = 1) AS a,
+                  count(*) FILTER (WHERE coalesce(visits >= 3, false) AND responded <> 1) AS b,
+                  count(*) FILTER (WHERE NOT coalesce(visits >= 3, false) AND responded = 1) AS c,
+                  count(*) FILTER (WHERE NOT coalesce(visits >= 3, false) AND responded <> 1) AS d
+           FROM customer_accounts WHERE responded IS NOT NULL)
+SELECT a, b, c, d,
+       CASE WHEN (a + b) * (c + d) * (a + c) * (b + d) > 0
+            THEN (a * d - b * c) / sqrt(CAST((a + b) * (c + d) * (a + c) * (b + d) AS DOUBLE)) END AS phi,
+       CASE WHEN b * c > 0 THEN CAST(a * d AS DOUBLE) / (b * c) END AS odds_ratio,
+       CASE WHEN a * d + b * c > 0 THEN CAST(a * d - b * c AS DOUBLE) / (a * d + b * c) END AS yule_q
+FROM c
+"""
+
+CORRELATION_MATRIX_SQL = """
+WITH v AS (SELECT CAST(income AS DOUBLE) AS income, CAST(annual_revenue AS DOUBLE) AS annual_revenue,
+                  CAST(age AS DOUBLE) AS age, CAST(visits AS DOUBLE) AS visits,
+                  CAST(responded AS DOUBLE) AS responded, row_number() OVER () AS rid FROM customer_accounts)
+, long AS (SELECT rid, name, val FROM v
+           UNPIVOT INCLUDE NULLS (val FOR name IN (income, annual_revenue, age, visits, responded)))
+, complete AS (SELECT rid FROM long GROUP BY rid HAVING count(val) = 5)
+, pairs AS (SELECT a.name AS var_a, b.name AS var_b, a.val AS x, b.val AS y,
+                   a.rid IN (SELECT rid FROM complete) AS full_row
+            FROM long a JOIN long b USING (rid))
+, s AS (SELECT var_a, var_b,
+               count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS n_pair,
+               var_pop(x) FILTER (WHERE y IS NOT NULL) AS vx, var_pop(y) FILTER (WHERE x IS NOT NULL) AS vy,
+               corr(y, x) AS r, covar_samp(x, y) AS cov,
+               count(*) FILTER (WHERE full_row) AS n_list,
+               var_pop(x) FILTER (WHERE full_row) AS lvx, var_pop(y) FILTER (WHERE full_row) AS lvy,
+               corr(y, x) FILTER (WHERE full_row) AS lr, covar_samp(x, y) FILTER (WHERE full_row) AS lcov
+        FROM pairs GROUP BY var_a, var_b)
+SELECT var_a, var_b, n_pair,
+       CASE WHEN n_pair >= 2 AND vx > 0 AND vy > 0 THEN CASE WHEN var_a = var_b THEN 1.0 ELSE r END END AS r_pair,
+       CASE WHEN n_pair >= 2 THEN cov END AS cov_pair, n_list,
+       CASE WHEN n_list >= 2 AND lvx > 0 AND lvy > 0 THEN CASE WHEN var_a = var_b THEN 1.0 ELSE lr END END AS r_list,
+       CASE WHEN n_list >= 2 THEN lcov END AS cov_list
+FROM s
+"""
+
+CORRELATION_PAIR_PROFILE_SQL = ACCOUNTS_CTE + """
+, top AS (SELECT segment FROM acc WHERE segment IS NOT NULL GROUP BY segment
+          ORDER BY count(*) DESC, segment LIMIT 10)
+, g AS (SELECT 'ALL' AS hue, * FROM acc
+        UNION ALL SELECT segment AS hue, * FROM acc WHERE segment IN (SELECT segment FROM top))
+, long AS (SELECT hue, a, b, x, y FROM g,
+             (VALUES ('income', 'annual_revenue', 1), ('income', 'age', 2), ('income', 'visits', 3),
+                     ('annual_revenue', 'age', 4), ('annual_revenue', 'visits', 5), ('age', 'visits', 6)) p(a, b, k),
+             LATERAL (SELECT CAST(CASE a WHEN 'income' THEN income WHEN 'annual_revenue' THEN annual_revenue
+                                          WHEN 'age' THEN age END AS DOUBLE) AS x,
+                             CAST(CASE b WHEN 'annual_revenue' THEN annual_revenue WHEN 'age' THEN age
+                                          WHEN 'visits' THEN visits END AS DOUBLE) AS y))
+SELECT hue, a AS var_a, b AS var_b, count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS n,
+       CASE WHEN count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) >= 2
+             AND var_pop(x) FILTER (WHERE y IS NOT NULL) > 0
+             AND var_pop(y) FILTER (WHERE x IS NOT NULL) > 0 THEN corr(y, x) END AS r
+FROM long GROUP BY hue, a, b
+"""
+
+KERNEL_DENSITY_SQL = ACCOUNTS_CTE + """
+, v AS (SELECT segment, CAST(income AS DOUBLE) AS x FROM acc WHERE segment IS NOT NULL AND income IS NOT NULL)
+, s AS (SELECT segment, count(*) AS n, min(x) AS mn, max(x) AS mx, stddev_samp(x) AS sd,
+               quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS iqr FROM v GROUP BY segment)
+, h AS (SELECT segment, n, mn, mx,
+               0.9 * CASE WHEN least(sd, iqr / 1.34) > 0 THEN least(sd, iqr / 1.34)
+                          WHEN sd > 0 THEN sd WHEN abs(mn) > 0 THEN abs(mn) ELSE 1.0 END
+                   * pow(n, -0.2) AS bw FROM s)
+, g AS (SELECT segment, n, bw, CAST(i + 1 AS INTEGER) AS point,
+               mn - 3 * bw + i * (mx - mn + 6 * bw) / 511 AS gx FROM h, range(0, 512) t(i))
+SELECT g.segment, g.point, g.gx AS x,
+       sum(exp(-0.5 * power((g.gx - v.x) / g.bw, 2))) / (g.n * g.bw * sqrt(2 * pi())) AS density,
+       g.bw AS bandwidth
+FROM g JOIN v USING (segment) GROUP BY g.segment, g.point, g.gx, g.n, g.bw
+"""
+
+SMOOTH_TREND_SQL = ACCOUNTS_CTE + """
+, v AS (SELECT segment, CAST(income AS DOUBLE) AS x, CAST(annual_revenue AS DOUBLE) AS y FROM acc
+        WHERE segment IS NOT NULL AND income IS NOT NULL AND annual_revenue IS NOT NULL)
+, s AS (SELECT segment, count(*) AS n, min(x) AS x0, max(x) AS x1 FROM v GROUP BY segment
+        HAVING count(DISTINCT x) >= 3)
+, g AS (SELECT segment, n, CAST(i AS INTEGER) AS point, x0 + (i - 1) * (x1 - x0) / 49 AS gx
+        FROM s, range(1, 51) t(i))
+, d AS (SELECT g.segment, g.point, g.gx, g.n, v.x, v.y, abs(v.x - g.gx) AS dist FROM g JOIN v USING (segment))
+, hh AS (SELECT segment, point, list_sort(list(dist))[CAST(ceil(0.75 * any_value(n)) AS INTEGER)] AS h
+         FROM d GROUP BY segment, point)
+, w AS (SELECT d.*, CASE WHEN dist < h THEN power(1 - power(dist / h, 3), 3) ELSE 0 END AS w
+        FROM d JOIN hh USING (segment, point))
+, sums AS (SELECT segment, point, any_value(gx) AS gx, sum(w) AS sw, sum(w * (x - gx)) AS swx,
+                  sum(w * (x - gx) * (x - gx)) AS swxx, sum(w * y) AS swy, sum(w * y * (x - gx)) AS swxy
+           FROM w GROUP BY segment, point)
+SELECT segment, point, gx AS x,
+       (swy - coalesce(CASE WHEN sw * swxx - swx * swx <> 0
+                            THEN (sw * swxy - swx * swy) / (sw * swxx - swx * swx) END, 0) * swx) / sw AS fit
+FROM sums
+"""

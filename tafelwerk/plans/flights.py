@@ -462,7 +462,7 @@ def summarize_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB, tables as views under their names) stating what the
 # jobs above return; tests compare each job with its statement.
 
-CURRENT_FLIGHTS_SQL = """
+CURRENT_FLIGHTS_CTE = """
 WITH cur AS (
   SELECT * REPLACE (upper(trim(carrier)) AS carrier,
                     CASE WHEN isnan(dep_delay) THEN NULL ELSE dep_delay END AS dep_delay,
@@ -472,7 +472,7 @@ WITH cur AS (
   QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY loaded_at DESC) = 1)
 """
 
-GROUP_DELAY_SUMMARY_SQL = CURRENT_FLIGHTS_SQL + """
+GROUP_DELAY_SUMMARY_SQL = CURRENT_FLIGHTS_CTE + """
 SELECT carrier, CAST(date_trunc('month', sched_dep) AS DATE) AS month, count(*) AS flights,
        avg(dep_delay) AS mean_dep_delay, avg(arr_delay) AS mean_arr_delay,
        CAST(sum(CASE WHEN status = 'arrived' THEN distance END) AS BIGINT) AS distance_km,
@@ -480,7 +480,7 @@ SELECT carrier, CAST(date_trunc('month', sched_dep) AS DATE) AS month, count(*)
 FROM cur GROUP BY ALL
 """
 
-COLUMN_STATS_SQL = CURRENT_FLIGHTS_SQL + """
+COLUMN_STATS_SQL = CURRENT_FLIGHTS_CTE + """
 , long AS (
   UNPIVOT (SELECT dep_delay, arr_delay, air_time, CAST(distance AS DOUBLE) AS distance,
                   CAST(seats AS DOUBLE) AS seats, CAST(plane_age AS DOUBLE) AS plane_age,
@@ -502,7 +502,7 @@ SELECT column_name, n, total AS sum, mn AS min, mx AS max, mean, sds AS sd_sampl
 FROM s JOIN m USING (column_name)
 """
 
-COLUMN_QUANTILES_SQL = CURRENT_FLIGHTS_SQL + """
+COLUMN_QUANTILES_SQL = CURRENT_FLIGHTS_CTE + """
 , long AS (UNPIVOT (SELECT dep_delay, arr_delay, air_time FROM cur)
            ON dep_delay, arr_delay, air_time INTO NAME column_name VALUE v)
 SELECT column_name, unnest([0.1, 0.25, 0.5, 0.75, 0.9]) AS p,
@@ -510,7 +510,7 @@ SELECT column_name, unnest([0.1, 0.25, 0.5, 0.75, 0.9]) AS p,
 FROM long GROUP BY column_name
 """
 
-ARG_EXTREME_SQL = CURRENT_FLIGHTS_SQL + """
+ARG_EXTREME_SQL = CURRENT_FLIGHTS_CTE + """
 , v AS (SELECT * FROM cur WHERE arr_delay IS NOT NULL)
 , hi AS (SELECT carrier, flight_id AS max_flight_id, arr_delay AS max_delay FROM v
          QUALIFY row_number() OVER (PARTITION BY carrier ORDER BY arr_delay DESC, sched_dep, flight_id) = 1)
@@ -519,14 +519,14 @@ ARG_EXTREME_SQL = CURRENT_FLIGHTS_SQL + """
 SELECT carrier, max_flight_id, max_delay, min_flight_id, min_delay FROM hi JOIN lo USING (carrier)
 """
 
-PIVOT_MEAN_SQL = CURRENT_FLIGHTS_SQL + """
+PIVOT_MEAN_SQL = CURRENT_FLIGHTS_CTE + """
 SELECT carrier,
 """ + ",\n".join(f"       avg(arr_delay) FILTER (WHERE month(sched_dep) = {m}) AS m{m:02d}"
                  for m in range(1, 13)) + """
 FROM cur WHERE arr_delay IS NOT NULL GROUP BY carrier
 """
 
-BOX_STATS_SQL = CURRENT_FLIGHTS_SQL + """
+BOX_STATS_SQL = CURRENT_FLIGHTS_CTE + """
 , v AS (SELECT arr_delay AS x FROM cur WHERE arr_delay IS NOT NULL)
 , q AS (SELECT count(*) AS n, min(x) AS mn, max(x) AS mx, quantile_cont(x, 0.25) AS q1,
                quantile_cont(x, 0.5) AS med, quantile_cont(x, 0.75) AS q3 FROM v)
@@ -538,7 +538,7 @@ SELECT n, mn AS min, q1, med AS median, q3, mx AS max, iqr, fl AS fence_low, fh
 FROM f
 """
 
-BOX_OUTLIERS_SQL = CURRENT_FLIGHTS_SQL + """
+BOX_OUTLIERS_SQL = CURRENT_FLIGHTS_CTE + """
 , v AS (SELECT * FROM cur WHERE arr_delay IS NOT NULL)
 , q AS (SELECT carrier, quantile_cont(arr_delay, 0.25) AS q1, quantile_cont(arr_delay, 0.75) AS q3
         FROM v GROUP BY carrier)
@@ -549,7 +549,7 @@ FROM v JOIN q USING (carrier)
 WHERE arr_delay < q1 - 1.5 * (q3 - q1) OR arr_delay > q3 + 1.5 * (q3 - q1)
 """
 
-BOX_BY_MEAN_SQL = CURRENT_FLIGHTS_SQL + """
+BOX_BY_MEAN_SQL = CURRENT_FLIGHTS_CTE + """
 , v AS (SELECT origin, arr_delay AS x FROM cur WHERE arr_delay IS NOT NULL)
 , g AS (SELECT origin, count(*) AS n, avg(x) AS mean, quantile_cont(x, 0.25) AS q1,
                quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3 FROM v GROUP BY origin)
@@ -565,7 +565,7 @@ SELECT origin, n, mean, round_even(mean, 2) AS mean_rounded, q1, median, q3, whi
 FROM kept JOIN w USING (origin)
 """
 
-CARRIER_PUNCTUALITY_REPORT_SQL = CURRENT_FLIGHTS_SQL + """
+CARRIER_PUNCTUALITY_REPORT_SQL = CURRENT_FLIGHTS_CTE + """
 , g AS (SELECT carrier, count(*) AS flights, count(arr_delay) AS arrived,
                count(*) FILTER (WHERE arr_delay < 15) AS on_time, avg(arr_delay) AS mean_arr_delay
         FROM cur GROUP BY carrier)
@@ -576,14 +576,14 @@ SELECT g.carrier, c.name, flights, arrived, on_time,
 FROM g LEFT JOIN carriers c ON c.carrier = g.carrier
 """
 
-TOP_DELAYED_FLIGHTS_SQL = CURRENT_FLIGHTS_SQL + """
+TOP_DELAYED_FLIGHTS_SQL = CURRENT_FLIGHTS_CTE + """
 SELECT CAST(row_number() OVER (ORDER BY arr_delay DESC, flight_id) AS INTEGER) AS position,
        flight_id, carrier, origin, sched_dep, arr_delay
 FROM cur WHERE arr_delay IS NOT NULL
 ORDER BY arr_delay DESC, flight_id LIMIT 100
 """
 
-BAR_COUNTS_SQL = CURRENT_FLIGHTS_SQL + """
+BAR_COUNTS_SQL = CURRENT_FLIGHTS_CTE + """
 , c AS (SELECT DISTINCT carrier FROM cur), s AS (SELECT DISTINCT status FROM cur)
 , n AS (SELECT carrier, status, count(*) AS n FROM cur GROUP BY ALL)
 SELECT c.carrier, s.status, coalesce(n.n, 0) AS n,
@@ -591,7 +591,7 @@ SELECT c.carrier, s.status, coalesce(n.n, 0) AS n,
 FROM c CROSS JOIN s LEFT JOIN n ON n.carrier = c.carrier AND n.status = s.status
 """
 
-STACKED_SUMS_SQL = CURRENT_FLIGHTS_SQL + """
+STACKED_SUMS_SQL = CURRENT_FLIGHTS_CTE + """
 , o AS (SELECT DISTINCT origin FROM cur), c AS (SELECT DISTINCT carrier FROM cur)
 , s AS (SELECT origin, carrier, sum(seats) AS seats FROM cur GROUP BY ALL)
 , g AS (SELECT o.origin, c.carrier, CAST(coalesce(s.seats, 0) AS BIGINT) AS seats
@@ -605,7 +605,7 @@ SELECT origin, carrier, seats, CAST(off AS BIGINT) AS "offset",
 FROM x
 """
 
-LINE_SERIES_SQL = CURRENT_FLIGHTS_SQL + """
+LINE_SERIES_SQL = CURRENT_FLIGHTS_CTE + """
 , top AS (SELECT carrier FROM cur GROUP BY carrier ORDER BY count(*) DESC, carrier LIMIT 10)
 , s AS (SELECT carrier, CAST(date_trunc('month', sched_dep) AS DATE) AS month, count(*) AS n,
                avg(dep_delay) AS mean_dep_delay
@@ -613,7 +613,7 @@ LINE_SERIES_SQL = CURRENT_FLIGHTS_SQL + """
 SELECT *, CAST(row_number() OVER (PARTITION BY carrier ORDER BY month) AS INTEGER) AS point FROM s
 """
 
-HISTOGRAM_SQL = CURRENT_FLIGHTS_SQL + """
+HISTOGRAM_SQL = CURRENT_FLIGHTS_CTE + """
 , v AS (SELECT arr_delay AS x FROM cur WHERE arr_delay IS NOT NULL)
 , st AS (SELECT count(*) AS n, count(DISTINCT x) AS k, min(x) AS mn, max(x) AS mx, avg(x) AS mean,
                 quantile_cont(x, 0.5) AS median FROM v)
@@ -630,7 +630,7 @@ SELECT b.bin, b.lo, b.hi,
 FROM b, st, md
 """
 
-DATETIME_PARTS_SQL = CURRENT_FLIGHTS_SQL + """
+DATETIME_PARTS_SQL = CURRENT_FLIGHTS_CTE + """
 SELECT flight_id, CAST(year(sched_dep) AS INTEGER) AS year, CAST(quarter(sched_dep) AS INTEGER) AS quarter,
        CAST(month(sched_dep) AS INTEGER) AS month, CAST(day(sched_dep) AS INTEGER) AS day,
        CAST(hour(sched_dep) AS INTEGER) AS hour, CAST(minute(sched_dep) AS INTEGER) AS minute,
@@ -644,17 +644,17 @@ SELECT flight_id, CAST(year(sched_dep) AS INTEGER) AS year, CAST(quarter(sched_d
 FROM cur
 """
 
-UNPIVOT_DELAYS_SQL = CURRENT_FLIGHTS_SQL + """
+UNPIVOT_DELAYS_SQL = CURRENT_FLIGHTS_CTE + """
 SELECT flight_id, measure, minutes
 FROM (SELECT flight_id, dep_delay, arr_delay FROM cur)
 UNPIVOT INCLUDE NULLS (minutes FOR measure IN (dep_delay, arr_delay))
 """
 
-FLIGHTS_WITH_CARRIER_SQL = CURRENT_FLIGHTS_SQL + """
+FLIGHTS_WITH_CARRIER_SQL = CURRENT_FLIGHTS_CTE + """
 SELECT f.flight_id, f.carrier, c.name, c.country FROM cur f LEFT JOIN carriers c ON c.carrier = f.carrier
 """
 
-SUCCESSIVE_DIFF_SQL = CURRENT_FLIGHTS_SQL + """
+SUCCESSIVE_DIFF_SQL = CURRENT_FLIGHTS_CTE + """
 SELECT * FROM (
   SELECT flight_id, tailnum,
          lag(flight_id) OVER (PARTITION BY tailnum ORDER BY sched_dep, flight_id) AS prev_flight_id,
@@ -663,7 +663,7 @@ SELECT * FROM (
 WHERE prev_flight_id IS NOT NULL
 """
 
-SUMMARIZE_ARRIVAL_DELAY_SQL = CURRENT_FLIGHTS_SQL + """
+SUMMARIZE_ARRIVAL_DELAY_SQL = CURRENT_FLIGHTS_CTE + """
 , t AS (SELECT carrier, count(*) AS n_total, count(arr_delay) AS n_valid FROM cur GROUP BY carrier)
 , v AS (SELECT carrier, arr_delay AS x FROM cur WHERE arr_delay IS NOT NULL)
 , s AS (SELECT carrier, avg(x) AS mean, min(x) AS mn, max(x) AS mx, stddev_samp(x) AS sd,
@@ -686,7 +686,7 @@ SELECT *, CASE WHEN skewness > 0 THEN 'right' WHEN skewness < 0 THEN 'left'
 FROM r
 """
 
-JOINT_DISTRIBUTION_SQL = CURRENT_FLIGHTS_SQL + """
+JOINT_DISTRIBUTION_SQL = CURRENT_FLIGHTS_CTE + """
 , v AS (SELECT CAST(distance AS DOUBLE) AS x, air_time AS y FROM cur WHERE air_time IS NOT NULL)
 , r AS (SELECT min(x) AS x0, max(x) AS x1, min(y) AS y0, max(y) AS y1 FROM v)
 , bins AS (SELECT CAST(i AS INTEGER) AS b FROM range(1, 21) t(i))

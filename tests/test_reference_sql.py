@@ -26,7 +26,7 @@ def _cases():
     for mod_name in MODULES:
         mod = importlib.import_module(f"tafelwerk.plans.{mod_name}")
         for attr in sorted(dir(mod)):
-            if not attr.endswith("_SQL") or attr.startswith("CURRENT") or attr.startswith("_"):
+            if not attr.endswith("_SQL") or attr.startswith("_"):
                 continue
             job = attr[: -len("_SQL")].lower()
             if hasattr(mod, job):
