@@ -327,3 +327,189 @@ def summarize_hp_rounded(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("q3") + 1.5 * iqr).alias("fence_high"), "mean", "sd", "skewness",
                       "kurtosis", "modes", sign("skewness", "right", "left").alias("skew_label"),
                       sign("kurtosis", "peaked", "flat").alias("kurtosis_label"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return; tests compare each job with its statement.
+
+CURRENT_LISTINGS_CTE = """
+WITH latest AS (SELECT * FROM car_listings
+                QUALIFY row_number() OVER (PARTITION BY listing_id ORDER BY crawled_at DESC) = 1)
+, cur AS (
+  SELECT listing_id, crawled_at, lower(trim(brand)) AS brand, model,
+         CASE WHEN regexp_matches(regexp_replace(price_text, '[\\s$,]', '', 'g'), '^[0-9]+$')
+              THEN TRY_CAST(regexp_replace(price_text, '[\\s$,]', '', 'g') AS BIGINT) END AS price,
+         CASE WHEN hp BETWEEN 1 AND 1000 THEN hp END AS hp,
+         CASE WHEN reg_year BETWEEN 1900 AND year(crawled_at) THEN reg_year END AS reg_year,
+         year(crawled_at) - CASE WHEN reg_year BETWEEN 1900 AND year(crawled_at) THEN reg_year END AS age,
+         CAST(odometer_km // 1000 AS INTEGER) AS mileage_k, fuel, gearbox, vehicle_type, damage
+  FROM latest)
+, cls AS (SELECT *, CASE WHEN age BETWEEN 0 AND 4 THEN 'Neuwertig' WHEN age BETWEEN 5 AND 9 THEN 'Mittelalt'
+                         WHEN age BETWEEN 10 AND 20 THEN 'Alt' WHEN age BETWEEN 21 AND 60 THEN 'Oldtimer'
+                    END AS age_class FROM cur)
+"""
+
+CLEAN_CAR_LISTINGS_SQL = CURRENT_LISTINGS_CTE + """
+SELECT listing_id, crawled_at, brand, model, price, hp, reg_year, CAST(age AS INTEGER) AS age, age_class,
+       mileage_k, fuel, gearbox, vehicle_type, damage FROM cls
+"""
+
+PRICE_BY_AGE_CLASS_SQL = CURRENT_LISTINGS_CTE + """
+SELECT age_class, count(*) FILTER (WHERE price > 0) AS n,
+       avg(price) FILTER (WHERE price > 0) AS mean,
+       quantile_cont(price, 0.5) FILTER (WHERE price > 0) AS median,
+       quantile_cont(price, 0.25) FILTER (WHERE price > 0) AS q1,
+       quantile_cont(price, 0.75) FILTER (WHERE price > 0) AS q3,
+       stddev_samp(price) FILTER (WHERE price > 0) AS sd,
+       count(*) FILTER (WHERE price IS NULL OR price = 0) AS n_unpriced
+FROM cls GROUP BY age_class
+"""
+
+PARSE_POSTED_DATES_SQL = """
+WITH d AS (SELECT DISTINCT ON (listing_id, crawled_at) listing_id, crawled_at, trim(posted_text) AS t
+           FROM car_listings)
+, p AS (SELECT listing_id, crawled_at, CASE
+          WHEN regexp_matches(t, '^[0-9]{1,2}\\.\\s*\\pL+\\s+[0-9]{4}$') THEN
+            try_strptime(regexp_extract(t, '^([0-9]{1,2})', 1) || '.' ||
+              list_position(['januar', 'februar', 'märz', 'april', 'mai', 'juni', 'juli', 'august',
+                             'september', 'oktober', 'november', 'dezember'],
+                            lower(regexp_extract(t, '^[0-9]{1,2}\\.\\s*(\\pL+)', 1))) || '.' ||
+              regexp_extract(t, '([0-9]{4})$', 1), '%d.%m.%Y')
+          WHEN regexp_matches(t, '^[0-9]{2}\\.[0-9]{2}\\.[0-9]{4}$') THEN try_strptime(t, '%d.%m.%Y')
+          WHEN regexp_matches(t, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN try_strptime(t, '%Y-%m-%d')
+        END AS ts FROM d)
+SELECT listing_id, crawled_at, CAST(ts AS DATE) AS posted_date,
+       CAST(datediff('day', CAST(ts AS DATE), CAST(crawled_at AS DATE)) AS INTEGER) AS days_online
+FROM p
+"""
+
+MISSING_AND_DISTINCT_SQL = """
+WITH t AS (SELECT row_number() OVER () AS rid, * FROM car_listings)
+, long AS (SELECT column_name, v FROM (SELECT rid, COLUMNS(* EXCLUDE (rid))::VARCHAR FROM t)
+           UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(* EXCLUDE (rid)))))
+SELECT column_name, count(*) AS n_rows, count(*) FILTER (WHERE v IS NULL) AS n_missing,
+       count(DISTINCT v) AS n_distinct, count(*) FILTER (WHERE v IS NULL) / count(*) AS share_missing
+FROM long GROUP BY column_name
+"""
+
+ENCODE_LEVELS_SQL = """
+SELECT vehicle_type AS level, CAST(row_number() OVER (ORDER BY vehicle_type) AS INTEGER) AS code,
+       count(*) AS n
+FROM car_listings WHERE vehicle_type IS NOT NULL GROUP BY vehicle_type
+"""
+
+ORDER_LEVELS_SQL = """
+WITH b AS (SELECT lower(trim(brand)) AS brand, crawled_at FROM car_listings WHERE brand IS NOT NULL)
+, g AS (SELECT brand, count(*) AS n, min(crawled_at) AS first_seen FROM b GROUP BY brand)
+SELECT brand, n, first_seen,
+       CAST(row_number() OVER (ORDER BY n DESC, brand) AS INTEGER) AS by_count,
+       CAST(row_number() OVER (ORDER BY first_seen, brand) AS INTEGER) AS by_first
+FROM g
+"""
+
+REORDER_LEVELS_BY_SQL = """
+WITH g AS (SELECT fuel, count(*) AS n, quantile_cont(hp, 0.5) AS median_hp, avg(hp) AS mean_hp,
+                  max(hp) AS max_hp FROM car_listings WHERE fuel IS NOT NULL AND hp IS NOT NULL GROUP BY fuel)
+SELECT *, CAST(row_number() OVER (ORDER BY median_hp, fuel) AS INTEGER) AS level_order FROM g
+"""
+
+LEVEL_COUNTS_SQL = """
+WITH lv AS (SELECT * FROM (VALUES ('limousine', 1), ('kleinwagen', 2), ('kombi', 3), ('bus', 4),
+                                  ('cabrio', 5), ('coupe', 6), ('suv', 7), ('pickup', 8), ('andere', 9)) t(level, code))
+SELECT lv.level, lv.code, (SELECT count(*) FROM car_listings WHERE vehicle_type = lv.level) AS n FROM lv
+UNION ALL
+SELECT '(undeclared)', 0, count(*) FROM car_listings
+WHERE vehicle_type IS NOT NULL AND vehicle_type NOT IN (SELECT level FROM lv)
+UNION ALL
+SELECT '(missing)', -1, count(*) FROM car_listings WHERE vehicle_type IS NULL
+"""
+
+KEEP_TOP_LEVELS_SQL = """
+WITH b AS (SELECT listing_id, crawled_at, lower(trim(brand)) AS brand, hp FROM car_listings WHERE brand IS NOT NULL)
+, top AS (SELECT brand FROM b GROUP BY brand ORDER BY count(*) DESC, brand LIMIT 10)
+SELECT listing_id, crawled_at, brand, hp FROM b WHERE brand IN (SELECT brand FROM top)
+"""
+
+KEEP_EXTREME_LEVELS_SQL = """
+WITH b AS (SELECT lower(trim(brand)) AS brand, hp FROM car_listings WHERE brand IS NOT NULL AND hp IS NOT NULL)
+, g AS (SELECT brand, count(*) AS n, avg(hp) AS mean_hp FROM b GROUP BY brand)
+, r AS (SELECT *, row_number() OVER (ORDER BY mean_hp, brand) AS lo,
+               row_number() OVER (ORDER BY mean_hp DESC, brand) AS hi, count(*) OVER () AS k FROM g)
+, kept AS (SELECT brand, n, mean_hp, CASE WHEN k <= 10 THEN 'all' WHEN lo <= 5 THEN 'low'
+                                          WHEN hi <= 5 THEN 'high' END AS side FROM r)
+SELECT brand, n, mean_hp, side, CAST(row_number() OVER (ORDER BY mean_hp, brand) AS INTEGER) AS level_order
+FROM kept WHERE side IS NOT NULL
+"""
+
+BOX_BY_MEDIAN_SQL = """
+WITH b AS (SELECT lower(trim(brand)) AS brand, CAST(hp AS DOUBLE) AS x FROM car_listings
+           WHERE brand IS NOT NULL AND hp IS NOT NULL)
+, g AS (SELECT brand, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+               quantile_cont(x, 0.75) AS q3 FROM b GROUP BY brand)
+, w AS (SELECT g.brand, min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+               max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
+               count(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) AS n_outliers
+        FROM b JOIN g USING (brand) GROUP BY g.brand)
+SELECT brand, n, q1, median, q3, whisker_low, whisker_high, n_outliers,
+       CAST(row_number() OVER (ORDER BY median, brand) AS INTEGER) AS box_order,
+       (SELECT quantile_cont(x, 0.5) FROM b) AS overall_median
+FROM g JOIN w USING (brand)
+"""
+
+BINNED_COUNTS_SQL = """
+WITH b AS (SELECT fuel, CAST(hp AS DOUBLE) AS x FROM car_listings WHERE hp IS NOT NULL AND fuel IS NOT NULL)
+, top AS (SELECT fuel FROM b GROUP BY fuel ORDER BY count(*) DESC, fuel LIMIT 10)
+, k AS (SELECT * FROM b WHERE fuel IN (SELECT fuel FROM top))
+, br AS (SELECT list_distinct(quantile_cont(x, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0])) AS raw FROM k)
+, brs AS (SELECT list_sort(raw) AS breaks FROM br)
+, bins AS (SELECT CAST(i AS INTEGER) AS bin, breaks[i] AS lo, breaks[i + 1] AS hi, len(breaks) AS m
+           FROM brs, range(1, len(breaks)) t(i))
+SELECT bins.bin, bins.lo, bins.hi, top.fuel,
+       (SELECT count(*) FROM k WHERE k.fuel = top.fuel
+          AND ((k.x > bins.lo AND k.x <= bins.hi) OR (bins.bin = 1 AND k.x = bins.lo))) AS n
+FROM bins, top
+"""
+
+TOP_BOTTOM_LEVELS_SQL = """
+WITH c AS (SELECT model, count(*) AS n FROM car_listings WHERE model IS NOT NULL GROUP BY model)
+SELECT 'bottom' AS side, CAST(row_number() OVER (ORDER BY n, model) AS INTEGER) AS position, model, n,
+       (SELECT count(*) FROM c) AS n_levels FROM c QUALIFY position <= 5
+UNION ALL
+SELECT 'top', CAST(row_number() OVER (ORDER BY n DESC, model) AS INTEGER), model, n,
+       (SELECT count(*) FROM c) FROM c QUALIFY row_number() OVER (ORDER BY n DESC, model) <= 5
+"""
+
+SUMMARIZE_BRAND_FREQUENCIES_SQL = """
+WITH c AS (SELECT brand, count(*) AS n FROM car_listings WHERE brand IS NOT NULL GROUP BY brand)
+, t AS (SELECT count(*) AS n_total, count(brand) AS n_valid FROM car_listings)
+SELECT brand, n, round_even(100.0 * n / n_valid, 2) AS percent,
+       CAST(row_number() OVER (ORDER BY n DESC, brand) AS INTEGER) AS rank, n_total, n_valid,
+       n_total - n_valid AS n_missing, (SELECT count(*) FROM c) AS n_distinct
+FROM c, t
+"""
+
+SUMMARIZE_HP_ROUNDED_SQL = """
+WITH g AS (SELECT fuel, count(*) AS n, count(*) FILTER (WHERE hp IS NULL) AS n_missing FROM car_listings GROUP BY fuel)
+, v AS (SELECT fuel, CAST(hp AS DOUBLE) AS x FROM car_listings WHERE hp IS NOT NULL)
+, s AS (SELECT fuel, count(*) AS nv, avg(x) AS mean, stddev_samp(x) AS sd, quantile_cont(x, 0.5) AS median,
+               round_even(quantile_cont(x, 0.25), 1) AS q1, round_even(quantile_cont(x, 0.75), 1) AS q3
+        FROM v GROUP BY fuel)
+, m AS (SELECT v.fuel, avg(power(x - mean, 2)) AS m2, avg(power(x - mean, 3)) AS m3, avg(power(x - mean, 4)) AS m4
+        FROM v JOIN s ON v.fuel IS NOT DISTINCT FROM s.fuel GROUP BY v.fuel)
+, c AS (SELECT fuel, x, count(*) AS cnt FROM v GROUP BY fuel, x)
+, md AS (SELECT fuel, list_sort(list(CAST(x AS INTEGER))) AS modes FROM c
+         WHERE cnt = (SELECT max(cnt) FROM c c2 WHERE c2.fuel IS NOT DISTINCT FROM c.fuel) GROUP BY fuel)
+, r AS (SELECT g.fuel, n, n_missing, median, q1, q3, round_even(mean, 2) AS mean, round_even(sd, 2) AS sd,
+               round_even(CASE WHEN m2 > 0 THEN m3 / pow(m2, 1.5) * pow((nv - 1) / nv, 1.5) END, 2) AS skewness,
+               round_even(CASE WHEN m2 > 0 THEN (m4 / (m2 * m2)) * pow(1 - 1 / nv, 2) - 3 END, 2) AS kurtosis,
+               modes
+        FROM g LEFT JOIN s ON g.fuel IS NOT DISTINCT FROM s.fuel
+               LEFT JOIN m ON g.fuel IS NOT DISTINCT FROM m.fuel
+               LEFT JOIN md ON g.fuel IS NOT DISTINCT FROM md.fuel)
+SELECT fuel, n, n_missing, median, q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS fence_low,
+       q3 + 1.5 * (q3 - q1) AS fence_high, mean, sd, skewness, kurtosis, modes,
+       CASE WHEN skewness > 0 THEN 'right' WHEN skewness < 0 THEN 'left' WHEN skewness = 0 THEN 'none' END AS skew_label,
+       CASE WHEN kurtosis > 0 THEN 'peaked' WHEN kurtosis < 0 THEN 'flat' WHEN kurtosis = 0 THEN 'none' END
+         AS kurtosis_label
+FROM r
+"""
