@@ -306,3 +306,63 @@ def stem_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     g = x.groupBy("note_id").agg(F.sort_array(F.collect_list(F.struct("pos", "stem"))).alias("_s"))
     return g.select("note_id", F.array_join(F.transform("_s", lambda e: e["stem"]), " ")
                     .alias("stemmed"), F.size("_s").cast("int").alias("n_words"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return; tests compare each job with its statement.
+
+CUSTOMERS_IN_K_CHANNELS_SQL = """
+SELECT customer_id, CAST(count(DISTINCT channel) AS INTEGER) AS n_channels,
+       list_sort(list(DISTINCT channel)) AS channels
+FROM contact_notes GROUP BY customer_id HAVING count(DISTINCT channel) >= 2
+"""
+
+CHANNEL_SET_OPERATIONS_SQL = """
+WITH p AS (SELECT DISTINCT customer_id FROM contact_notes WHERE channel = 'phone')
+, e AS (SELECT DISTINCT customer_id FROM contact_notes WHERE channel = 'email')
+SELECT customer_id, 'both' AS relation FROM (SELECT * FROM p INTERSECT SELECT * FROM e)
+UNION ALL SELECT customer_id, 'phone_only' FROM (SELECT * FROM p EXCEPT SELECT * FROM e)
+UNION ALL SELECT customer_id, 'email_only' FROM (SELECT * FROM e EXCEPT SELECT * FROM p)
+"""
+
+RESPONSE_BY_CONTACTS_SQL = """
+WITH c AS (SELECT customer_id, count(DISTINCT note_id) AS contacts FROM contact_notes GROUP BY customer_id)
+, x AS (SELECT a.customer_id, a.responded, coalesce(c.contacts, 0) AS k FROM customer_accounts a
+        LEFT JOIN c USING (customer_id) WHERE a.responded IS NOT NULL)
+SELECT CASE WHEN k = 0 THEN '0' WHEN k = 1 THEN '1' WHEN k <= 3 THEN '2-3' WHEN k <= 9 THEN '4-9' ELSE '10+' END AS bucket,
+       count(*) AS n, count(*) FILTER (WHERE responded = 1) AS responders,
+       count(*) FILTER (WHERE responded = 1) / count(*) AS rate
+FROM x GROUP BY bucket
+"""
+
+CONTACT_HISTORY_SQL = """
+WITH n AS (SELECT DISTINCT ON (note_id) * FROM contact_notes)
+SELECT customer_id, count(*) AS n_contacts, min(noted_at) AS first_contact, max(noted_at) AS last_contact,
+       list({'noted_at': noted_at, 'channel': channel, 'note': note} ORDER BY noted_at, note_id) AS history
+FROM n GROUP BY customer_id
+"""
+
+WORD_FREQUENCIES_SQL = """
+WITH n AS (SELECT DISTINCT ON (note_id) * FROM contact_notes)
+, w AS (SELECT lower(unnest(regexp_extract_all(note, '\\pL+'))) AS word FROM n)
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, word) AS INTEGER) AS rank, word, count(*) AS n
+FROM w WHERE length(word) > 6 GROUP BY word ORDER BY count(*) DESC, word LIMIT 30
+"""
+
+LEXICON_SENTIMENT_SQL = """
+WITH n AS (SELECT DISTINCT ON (note_id) * FROM contact_notes)
+, s AS (SELECT lower(word) AS token, arg_min(score, entry_id) AS value FROM lexicon
+        WHERE kind = 'sentiment' GROUP BY lower(word))
+, t AS (SELECT lower(unnest(regexp_extract_all(note, '\\pL+'))) AS token FROM n)
+SELECT token, count(*) AS count, any_value(value) AS value, count(*) * any_value(value) AS weighted
+FROM t JOIN s USING (token) GROUP BY token
+"""
+
+REMOVE_STOPWORDS_SQL = """
+WITH n AS (SELECT DISTINCT ON (note_id) * FROM contact_notes)
+, stop AS (SELECT list(word) AS words FROM lexicon WHERE kind = 'stop')
+SELECT note_id, CASE WHEN note IS NOT NULL THEN
+         array_to_string(list_filter(regexp_extract_all(note, '\\S+'), lambda w: NOT list_contains(words, w)), ' ')
+       END AS cleaned
+FROM n, stop
+"""

@@ -448,3 +448,69 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, folds: int = 5,
         Window.partitionBy("method").orderBy(F.col("mean_test_auc").desc(), "candidate")) == 1)
     times = spark.createDataFrame(list(elapsed.items()), "method string, elapsed_seconds double")
     return out.join(best, ["method", "candidate"]).join(times, "method")
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return; tests compare each job with its statement.
+
+POINTS_CTE = """
+WITH pts AS (SELECT customer_id, CAST(income AS DOUBLE) AS x, annual_revenue / 1000.0 AS y
+             FROM customer_accounts WHERE income IS NOT NULL AND annual_revenue IS NOT NULL)
+, d AS (SELECT *, [sqrt(power(x - 30, 2) + power(y - 2, 2)), sqrt(power(x - 50, 2) + power(y - 5, 2)),
+                   sqrt(power(x - 80, 2) + power(y - 3, 2)), sqrt(power(x - 120, 2) + power(y - 15, 2))] AS ds
+        FROM pts)
+, a AS (SELECT *, CAST(list_position(ds, list_min(ds)) AS INTEGER) AS centre, list_min(ds) AS distance FROM d)
+"""
+
+ASSIGN_NEAREST_CENTER_SQL = POINTS_CTE + """
+SELECT customer_id, centre, distance FROM a
+"""
+
+CLUSTER_PROFILE_SQL = POINTS_CTE + """
+, m AS (SELECT centre, count(*) AS size, avg(x) AS mx, avg(y) AS my FROM a GROUP BY centre)
+SELECT centre, any_value(size) AS size, any_value(mx) AS mx, any_value(my) AS my,
+       max(sqrt(power(x - mx, 2) + power(y - my, 2))) AS radius
+FROM a JOIN m USING (centre) GROUP BY centre
+"""
+
+DECISION_GRID_SQL = POINTS_CTE + """
+, r AS (SELECT min(x) - 1 AS x0, max(x) + 1 AS x1, min(y) - 1 AS y0, max(y) + 1 AS y1 FROM pts)
+, g AS (SELECT CAST(i AS INTEGER) AS i, CAST(j AS INTEGER) AS j, x0 + (i - 1) * (x1 - x0) / 99 AS gx,
+               y0 + (j - 1) * (y1 - y0) / 99 AS gy FROM r, range(1, 101) t(i), range(1, 101) u(j))
+, gd AS (SELECT *, [sqrt(power(gx - 30, 2) + power(gy - 2, 2)), sqrt(power(gx - 50, 2) + power(gy - 5, 2)),
+                    sqrt(power(gx - 80, 2) + power(gy - 3, 2)), sqrt(power(gx - 120, 2) + power(gy - 15, 2))] AS ds
+         FROM g)
+SELECT i, j, gx AS x, gy AS y, CAST(list_position(ds, list_min(ds)) AS INTEGER) AS centre FROM gd
+"""
+
+MLP_INPUTS_CTE = """
+WITH s AS (SELECT avg(income) AS mi, stddev_pop(income) AS si, avg(annual_revenue) AS mr,
+                  stddev_pop(annual_revenue) AS sr FROM customer_accounts)
+, z AS (SELECT customer_id, responded, (income - mi) / si AS z1, (annual_revenue - mr) / sr AS z2
+        FROM customer_accounts, s WHERE income IS NOT NULL AND annual_revenue IS NOT NULL)
+, h AS (SELECT *, 0.5 * z1 - 0.3 * z2 + 0.1 AS a1, 0.8 * z1 + 0.2 * z2 AS a2, -0.4 * z1 + 0.9 * z2 - 0.2 AS a3 FROM z)
+, f AS (SELECT *, greatest(a1, 0) AS h1, greatest(a2, 0) AS h2, greatest(a3, 0) AS h3 FROM h)
+, o AS (SELECT *, 1 / (1 + exp(-(1.2 * h1 - 0.7 * h2 + 0.5 * h3 - 0.3))) AS p FROM f)
+"""
+
+MLP_SCORE_SQL = MLP_INPUTS_CTE + """
+SELECT customer_id, h1, h2, h3, p FROM o
+"""
+
+MLP_GRADIENTS_SQL = MLP_INPUTS_CTE + """
+, d AS (SELECT *, p - responded AS e FROM o WHERE responded IS NOT NULL)
+, g AS (SELECT avg(e * 1.2 * (a1 > 0)::INT * z1) AS w11, avg(e * 1.2 * (a1 > 0)::INT * z2) AS w12,
+               avg(e * -0.7 * (a2 > 0)::INT * z1) AS w21, avg(e * -0.7 * (a2 > 0)::INT * z2) AS w22,
+               avg(e * 0.5 * (a3 > 0)::INT * z1) AS w31, avg(e * 0.5 * (a3 > 0)::INT * z2) AS w32,
+               avg(e * 1.2 * (a1 > 0)::INT) AS b11, avg(e * -0.7 * (a2 > 0)::INT) AS b12,
+               avg(e * 0.5 * (a3 > 0)::INT) AS b13,
+               avg(e * h1) AS v1, avg(e * h2) AS v2, avg(e * h3) AS v3, avg(e) AS b2 FROM d)
+SELECT * FROM (
+  SELECT 'W1' AS param, 1 AS i, 1 AS j, w11 AS grad FROM g UNION ALL SELECT 'W1', 1, 2, w12 FROM g
+  UNION ALL SELECT 'W1', 2, 1, w21 FROM g UNION ALL SELECT 'W1', 2, 2, w22 FROM g
+  UNION ALL SELECT 'W1', 3, 1, w31 FROM g UNION ALL SELECT 'W1', 3, 2, w32 FROM g
+  UNION ALL SELECT 'b1', 1, 0, b11 FROM g UNION ALL SELECT 'b1', 2, 0, b12 FROM g
+  UNION ALL SELECT 'b1', 3, 0, b13 FROM g
+  UNION ALL SELECT 'W2', 1, 1, v1 FROM g UNION ALL SELECT 'W2', 1, 2, v2 FROM g
+  UNION ALL SELECT 'W2', 1, 3, v3 FROM g UNION ALL SELECT 'b2', 1, 0, b2 FROM g)
+"""

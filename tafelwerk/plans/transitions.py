@@ -104,3 +104,23 @@ def offline_q_learning(spark: SparkSession, data_dir: str, iterations: int = 200
     schema = "state int, action int, n bigint, q double, greedy boolean"
     return model.withColumn("_all", F.lit(0)).groupBy("_all").applyInPandas(
         lambda pdf: sweep(pdf.drop(columns=["_all"])), schema)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return; tests compare each job with its statement.
+
+EPISODE_RETURNS_SQL = """
+WITH t AS (SELECT DISTINCT ON (transition_id) * FROM transitions)
+SELECT episode_id, count(*) AS steps, sum(reward) AS total_reward,
+       count(*) FILTER (WHERE reward IS NULL) AS missing_rewards, bool_or(done) AS ended,
+       min(logged_at) AS first_logged, max(logged_at) AS last_logged
+FROM t GROUP BY episode_id
+"""
+
+RUNNING_SUM_SQL = """
+WITH t AS (SELECT DISTINCT ON (transition_id) * FROM transitions)
+SELECT transition_id, episode_id, step,
+       sum(coalesce(reward, 0.0)) OVER (PARTITION BY episode_id ORDER BY step, transition_id
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_reward
+FROM t
+"""

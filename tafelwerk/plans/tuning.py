@@ -88,3 +88,44 @@ def parse_tuning_params(spark: SparkSession, data_dir: str) -> DataFrame:
                      F.when(kind == "STRING", F.expr("try_variant_get(value, '$', 'string')"))
                      .alias("text_value"),
                      (kind == "VOID").alias("is_null")).distinct()
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return; tests compare each job with its statement.
+
+MODEL_LEADERBOARD_SQL = """
+WITH t AS (SELECT DISTINCT ON (result_id) * FROM tuning_runs)
+, g AS (SELECT study_id, workflow_id, candidate, any_value(model) AS model, any_value(preproc) AS preproc,
+               avg(value) FILTER (WHERE metric = 'rmse') AS rmse, avg(value) FILTER (WHERE metric = 'rsq') AS rsq
+        FROM t WHERE metric IN ('rmse', 'rsq') AND value IS NOT NULL GROUP BY ALL)
+SELECT study_id, workflow_id, candidate, model, preproc, rmse,
+       CAST(row_number() OVER (PARTITION BY study_id ORDER BY rmse NULLS LAST, workflow_id, candidate) AS INTEGER) AS rank_rmse,
+       rsq,
+       CAST(row_number() OVER (PARTITION BY study_id ORDER BY rsq DESC NULLS LAST, workflow_id, candidate) AS INTEGER) AS rank_rsq
+FROM g
+"""
+
+SEARCH_RESULTS_SQL = """
+WITH t AS (SELECT DISTINCT ON (result_id) * FROM tuning_runs)
+, g AS (SELECT study_id, candidate, metric, any_value(params) AS params,
+               avg(value) FILTER (WHERE split = 'test') AS mean_test,
+               stddev_pop(value) FILTER (WHERE split = 'test') AS sd_test,
+               avg(value) FILTER (WHERE split = 'train') AS mean_train,
+               count(value) FILTER (WHERE split = 'test') AS n_folds
+        FROM t WHERE metric IN ('accuracy', 'f1_macro', 'roc_auc_ovr') AND value IS NOT NULL GROUP BY ALL)
+SELECT study_id, candidate, metric, params, mean_test, sd_test, mean_train, n_folds,
+       CAST(rank() OVER (PARTITION BY study_id, metric ORDER BY mean_test DESC NULLS LAST) AS INTEGER) AS rank
+FROM g
+"""
+
+SEED_STABILITY_SQL = """
+WITH t AS (SELECT DISTINCT ON (result_id) * FROM tuning_runs)
+, c AS (SELECT study_id, candidate, any_value(model) AS model, any_value(method) AS method,
+               any_value(seed) AS seed, avg(value) AS m
+        FROM t WHERE metric = 'accuracy' AND split = 'test' AND value IS NOT NULL GROUP BY study_id, candidate)
+, b AS (SELECT study_id, any_value(model) AS model, any_value(method) AS method, any_value(seed) AS seed,
+               max(m) AS best FROM c GROUP BY study_id)
+SELECT model, method, seed, count(*) AS n_studies, avg(best) AS mean_best, stddev_samp(best) AS sd_best,
+       min(best) AS min_best, max(best) AS max_best
+FROM b GROUP BY model, method, seed
+"""

@@ -18,6 +18,9 @@ KEYS = {
     "box_by_mean": ["origin"],
     "histogram": ["bin"],
     "stacked_sums": ["origin", "carrier"],
+    "roc_curve": ["model_id", "score"],
+    "kernel_density": ["segment", "point"],
+    "smooth_trend": ["segment", "point"],
 }
 
 
