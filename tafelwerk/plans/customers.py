@@ -638,3 +638,11 @@ SELECT segment, point, gx AS x,
                             THEN (sw * swxy - swx * swy) / (sw * swxx - swx * swx) END, 0) * swx) / sw AS fit
 FROM sums
 """
+
+
+def summarise_across(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, sample sd, min, max and missing count of every numeric customer
+    measure per segment, in one aggregate."""
+    from tafelwerk.operators.aggregates import summarise_across as across
+    df = accounts(spark, data_dir).select("segment", *MEASURES)
+    return across(df, ["segment"], ["mean", "sd", "min", "max", "missing"], MEASURES)

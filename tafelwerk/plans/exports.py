@@ -45,3 +45,32 @@ def snapshot_tables(spark: SparkSession, data_dir: str, root: str | None = None,
                      next(iter(levels.values())) if levels else None))
     return spark.createDataFrame(rows, "table_name string, rows bigint, same_rows boolean, "
                                        "levels array<string>")
+
+
+def scan_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Current flights written as semicolon-separated text with a decimal
+    comma and read back with the declared schema."""
+    from tafelwerk.plans.flights import current_flights
+    from tafelwerk.sources.delimited import read_csv2, write_csv2
+    df = current_flights(spark, data_dir)
+    target = path or scratch_path(spark, "flights_csv2")
+    write_csv2(df, target)
+    return read_csv2(spark, target, df.schema)
+
+
+def scan_json(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Tuning results written as JSON lines and read back with their schema."""
+    from tafelwerk.sources.delimited import read_json, write_json
+    df = read_table(spark, data_dir, "tuning_runs")
+    target = path or scratch_path(spark, "tuning_runs_json")
+    write_json(df, target)
+    return read_json(spark, target, df.schema)
+
+
+def scan_xml(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The carrier table written as XML records and read back."""
+    from tafelwerk.sources.delimited import read_xml, write_xml
+    df = read_table(spark, data_dir, "carriers")
+    target = path or scratch_path(spark, "carriers_xml")
+    write_xml(df, target, row_tag="carrier_row")
+    return read_xml(spark, target, df.schema, row_tag="carrier_row")

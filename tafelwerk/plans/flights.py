@@ -704,3 +704,30 @@ SELECT 'x', bins.b, 0, (SELECT count(*) FROM lab WHERE lab.xbin = bins.b) FROM b
 UNION ALL
 SELECT 'y', 0, bins.b, (SELECT count(*) FROM lab WHERE lab.ybin = bins.b) FROM bins
 """
+
+
+def row_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per current flight, statistics across its departure and arrival delay
+    (count of known values, sum, min, max, mean, median, sd)."""
+    from tafelwerk.operators.aggregates import row_stats as across
+    return across(current_flights(spark, data_dir), DELAY_COLUMNS, keep=["flight_id"])
+
+
+def pooled_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One set of statistics over every departure and arrival delay cell of
+    the current flights, missing cells skipped."""
+    from tafelwerk.operators.aggregates import pooled_stats as pooled
+    return pooled(current_flights(spark, data_dir), DELAY_COLUMNS,
+                  {"q1": 0.25, "median": 0.5, "q3": 0.75})
+
+
+def slice_rows(spark: SparkSession, data_dir: str, start: int = 1000, stop: int = 2000,
+               step: int = 10) -> DataFrame:
+    """Every tenth current flight among positions 1000-1999 in flight_id
+    order, with its 0-based position; positions come from bucketed running
+    counts, not a single-task window."""
+    from tafelwerk.operators.prepare import slice_rows as take
+    f = current_flights(spark, data_dir).select("flight_id", "carrier", "sched_dep", "arr_delay")
+    return take(f, "flight_id", start, stop, step).select(
+        F.col("position").cast("bigint").alias("position"), "flight_id", "carrier", "sched_dep",
+        "arr_delay")

@@ -514,3 +514,69 @@ SELECT * FROM (
   UNION ALL SELECT 'W2', 1, 1, v1 FROM g UNION ALL SELECT 'W2', 1, 2, v2 FROM g
   UNION ALL SELECT 'W2', 1, 3, v3 FROM g UNION ALL SELECT 'b2', 1, 0, b2 FROM g)
 """
+
+
+def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a linear regression of annual revenue on income, age and visits
+    on the training customers, predict every customer and report RMSE and
+    R² (squared correlation) per dataset, tagged with the model name."""
+    from pyspark.ml.regression import LinearRegression
+    df = read_table(spark, data_dir, "customer_accounts").dropna(
+        subset=["annual_revenue", "income", "age", "visits"])
+    df = df.select(array_to_vector(F.array(*[F.col(c).cast("double") for c in
+                                             ("income", "age", "visits")])).alias("features"),
+                   F.col("annual_revenue").cast("double").alias("label"),
+                   F.when(F.col("customer_id") % 5 == 0, "test").otherwise("train").alias("dataset"))
+    model = LinearRegression(maxIter=100, regParam=0.0).fit(df.where(F.col("dataset") == "train"))
+    pred = model.transform(df)
+    t, e = F.col("label"), F.col("prediction")
+    g = pred.groupBy("dataset").agg(F.count(F.lit(1)).alias("n"),
+                                    F.sqrt(F.avg((t - e) * (t - e))).alias("rmse"),
+                                    F.try_divide(F.regr_sxy(t, e), F.sqrt(F.regr_sxx(t, e) * F.regr_syy(t, e)))
+                                    .alias("r"))
+    rows = F.array(F.struct(F.lit("rmse").alias("metric"), F.col("rmse").alias("value")),
+                   F.struct(F.lit("rsq").alias("metric"), (F.col("r") * F.col("r")).alias("value")))
+    return g.select(F.lit("linear_income_age_visits").alias("model"), "dataset", F.inline(rows), "n")
+
+
+def polynomial_regression(spark: SparkSession, data_dir: str, degrees=(1, 3, 10),
+                          points: int = 300) -> DataFrame:
+    """Least-squares polynomial fits of annual revenue on income and their
+    curves on a 300-point grid over the income range, per degree."""
+    df = read_table(spark, data_dir, "customer_accounts").where(
+        F.col("income").isNotNull() & F.col("annual_revenue").isNotNull()).select(
+        F.col("income").cast("double").alias("x"), F.col("annual_revenue").cast("double").alias("y"))
+    s = df.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"),
+               F.avg("y").alias("my")).first()
+    if not s["n"]:
+        return spark.createDataFrame([], "degree int, point int, x double, fit double")
+    lo, hi, my = s["lo"], s["hi"], s["my"]
+    top = max(degrees)
+    half = (hi - lo) / 2 or 1.0
+    basis_of = lambda u: F.aggregate(
+        F.sequence(F.lit(1), F.lit(max(top - 1, 1))), F.array(F.lit(1.0), u),
+        lambda acc, k: F.concat(acc, F.array(
+            ((2 * k + 1) * u * F.element_at(acc, k + 1) - k * F.element_at(acc, k)) / (k + 1))))
+    u = (F.col("x") - F.lit((hi + lo) / 2)) / F.lit(half)
+    x = df.withColumn("_P", basis_of(u))
+    m = top + 1
+    r = x.agg(*[F.sum(F.col("_P")[i] * F.col("_P")[j]).alias(f"g{i}_{j}")
+                for i in range(m) for j in range(i, m)],
+              *[F.sum(F.col("_P")[i] * (F.col("y") - my)).alias(f"b{i}") for i in range(m)]).first()
+    gram = np.zeros((m, m))
+    for i in range(m):
+        for j in range(i, m):
+            gram[i, j] = gram[j, i] = r[f"g{i}_{j}"]
+    rhs = np.array([r[f"b{i}"] for i in range(m)])
+    grid = spark.range(points).select((F.col("id") + 1).cast("int").alias("point"),
+                                      (F.lit(lo) + F.col("id") * (hi - lo) / (points - 1)).alias("x"))
+    grid = grid.withColumn("_P", basis_of((F.col("x") - F.lit((hi + lo) / 2)) / F.lit(half)))
+    curves = []
+    for d in degrees:
+        beta, *_ = np.linalg.lstsq(gram[:d + 1, :d + 1], rhs[:d + 1], rcond=1e-13)
+        fit = sum((F.lit(float(beta[i])) * F.col("_P")[i] for i in range(d + 1)), F.lit(my))
+        curves.append(grid.select(F.lit(d).alias("degree"), "point", "x", fit.alias("fit")))
+    out = curves[0]
+    for c in curves[1:]:
+        out = out.unionByName(c)
+    return out

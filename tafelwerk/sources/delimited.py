@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 LEVELS_KEY = "levels"
 
@@ -70,3 +70,58 @@ def same_rows(a: DataFrame, b: DataFrame) -> bool:
                                                            for f in b.schema.fields]:
         return False
     return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
+
+
+def write_csv2(df: DataFrame, path: str) -> None:
+    """Semicolon-separated text with a decimal comma in floating columns."""
+    floats = {f.name for f in df.schema.fields if f.dataType.simpleString() in ("double", "float")}
+    out = df.select(*[F.regexp_replace(F.col(c).cast("string"), r"\.", ",").alias(c)
+                      if c in floats else F.col(c) for c in df.columns])
+    write_csv(out, path, sep=";")
+
+
+def read_csv2(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read semicolon-separated text with a decimal comma: floating columns
+    are read as text, the comma becomes a point and the value is cast; text
+    that is not a number gives null."""
+    floats = {f.name for f in schema.fields if f.dataType.simpleString() in ("double", "float")}
+    as_text = StructType([StructField(f.name, StringType(), True) if f.name in floats else f
+                          for f in schema.fields])
+    raw = read_csv(spark, path, as_text, sep=";")
+    return raw.select(*[F.translate(F.col(c), ",", ".").try_cast(schema[c].dataType).alias(c)
+                        if c in floats else F.col(c) for c in schema.fieldNames()])
+
+
+def write_json(df: DataFrame, path: str) -> None:
+    """JSON lines with null fields kept and microsecond timestamps."""
+    (df.write.mode("overwrite").option("ignoreNullFields", "false")
+     .option("timestampNTZFormat", CSV_OPTIONS["timestampNTZFormat"]).json(path))
+
+
+def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return (spark.read.schema(schema)
+            .option("timestampNTZFormat", CSV_OPTIONS["timestampNTZFormat"]).json(path))
+
+
+def write_xml(df: DataFrame, path: str, row_tag: str = "row", root_tag: str = "rows") -> None:
+    df.write.mode("overwrite").option("rowTag", row_tag).option("rootTag", root_tag).xml(path)
+
+
+def read_xml(spark: SparkSession, path: str, schema: StructType, row_tag: str = "row") -> DataFrame:
+    return spark.read.schema(schema).option("rowTag", row_tag).xml(path)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row per line of the text files under ``path`` (column `value`)."""
+    return spark.read.text(path)
+
+
+def sequence_table(spark: SparkSession, start: float, stop: float, step: float | None = None,
+                   n: int | None = None) -> DataFrame:
+    """Numbers from start below stop by step (like arange), or n evenly spaced
+    numbers from start to stop inclusive (like linspace), as column `x`."""
+    if n is not None:
+        width = (stop - start) / (n - 1) if n > 1 else 0.0
+        return spark.range(n).select((F.lit(start) + F.col("id") * width).alias("x"))
+    count = max(int(-(-(stop - start) // step)), 0)
+    return spark.range(count).select((F.lit(start) + F.col("id") * step).alias("x"))
