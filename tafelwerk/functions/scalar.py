@@ -31,28 +31,27 @@ def clip(x: Column, lo: float, hi: float) -> Column:
 
 def py_slice(s: Column, start: int | None = None, stop: int | None = None,
              step: int = 1) -> Column:
-    """Python string slice s[start:stop:step] (0-based, half-open, negative
-    indices from the end; a negative step walks backwards)."""
+    """Python string slice s[start:stop:step]: 0-based, half-open, negative
+    indices count from the end, a negative step walks backwards."""
+    if step == 0:
+        raise ValueError("slice step cannot be zero")
     n = F.length(s)
 
-    def norm(i: int | None, default: Column) -> Column:
+    def bound(i: int | None, default: Column, low: int, high: Column) -> Column:
         if i is None:
             return default
-        return F.greatest(F.least(F.lit(i) + n, n), F.lit(0)) if i < 0 else F.least(F.lit(i), n)
+        v = F.lit(i) + n if i < 0 else F.lit(i)
+        return F.least(F.greatest(v, F.lit(low)), high)
     if step > 0:
-        a, b = norm(start, F.lit(0)), norm(stop, n)
-        chars = F.split(F.substring(s, 1, 1 << 30), "")
-        idx = F.sequence(a, b - 1, F.lit(step))
-        return F.when(b > a, F.array_join(F.transform(idx, lambda i: F.element_at(chars, i + 1)), "")) \
-            .otherwise(F.lit(""))
-    r = F.reverse(s)
-    # s[start:stop:-k] on the reversed string: positions map to n-1-i.
-    a = F.lit(0) if start is None else (n - 1 - norm(start, n - 1))
-    b = n if stop is None else (n - 1 - norm(stop, F.lit(-1)))
-    chars = F.split(r, "")
-    idx = F.sequence(a, b - 1, F.lit(-step))
-    return F.when(b > a, F.array_join(F.transform(idx, lambda i: F.element_at(chars, i + 1)), "")) \
-        .otherwise(F.lit(""))
+        a = bound(start, F.lit(0), 0, n)
+        b = bound(stop, n, 0, n)
+        idx = F.when(b > a, F.sequence(a, b - 1, F.lit(step)))
+    else:
+        a = bound(start, n - 1, -1, n - 1)
+        b = bound(stop, F.lit(-1), -1, n - 1)
+        idx = F.when(a > b, F.sequence(a, b + 1, F.lit(step)))
+    chars = F.transform(idx, lambda i: s.substr(i + 1, F.lit(1)))
+    return F.coalesce(F.array_join(chars, ""), F.when(s.isNotNull(), F.lit("")))
 
 
 def r_substr(s: Column, first: int, last: int) -> Column:

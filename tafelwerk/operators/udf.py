@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType
 def apply_scalar(df: DataFrame, fn: Callable[..., pd.Series], cols: Sequence[str], out: str,
                  return_type: DataType) -> DataFrame:
     """``out`` = fn(series of each col...) evaluated on Arrow batches."""
-    udf = F.pandas_udf(fn, return_type)
+    udf = F.pandas_udf(_hinted_scalar(fn, len(cols)), return_type)
     return df.withColumn(out, udf(*[F.col(c) for c in cols]))
 
 
@@ -27,7 +27,9 @@ def apply_aggregate(df: DataFrame, by: Sequence[str], fn: Callable[[pd.Series],
                     col: str, out: str, return_type: DataType) -> DataFrame:
     """One value per group from a function of the group's values. The whole
     group is passed to the function, so use it for groups of bounded size."""
-    udf = F.pandas_udf(fn, return_type)
+    def reduce(values: pd.Series) -> float:
+        return fn(values)
+    udf = F.pandas_udf(reduce, return_type)
     return df.groupBy(*by).agg(udf(F.col(col)).alias(out))
 
 
@@ -35,3 +37,20 @@ def apply_table(df: DataFrame, by: Sequence[str], fn: Callable[[pd.DataFrame], p
                 schema: str) -> DataFrame:
     """A table per group from a function of the group's rows."""
     return df.groupBy(*by).applyInPandas(fn, schema)
+
+
+def _hinted_scalar(fn: Callable[..., pd.Series], arity: int) -> Callable[..., pd.Series]:
+    """Wrap ``fn`` with pandas type hints so Spark runs it as a scalar
+    (series to series) function."""
+    if arity == 1:
+        def one(a: pd.Series) -> pd.Series:
+            return fn(a)
+        return one
+    if arity == 2:
+        def two(a: pd.Series, b: pd.Series) -> pd.Series:
+            return fn(a, b)
+        return two
+
+    def many(*cols: pd.Series) -> pd.Series:
+        return fn(*cols)
+    return many
