@@ -8,11 +8,14 @@ carrier codes trimmed and upper-cased and NaN delays turned into nulls.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tafelwerk.functions.dates import GERMAN_MONTHS, GERMAN_WEEKDAYS
-from tafelwerk.functions.stats import nan_safe, nan_to_null, t_two_sided_p
+from tafelwerk.functions.stats import nan_safe, nan_to_null, t_two_sided_p, t_two_sided_p_value
+from tafelwerk.operators.association import pearson_r
 from tafelwerk.operators.charts import box_numbers, equal_width_bin, stars
 from tafelwerk.operators.grid import collect_levels, complete_grid
 from tafelwerk.operators.moments import (kurtosis_G2, kurtosis_g2, profile_from_counts,
@@ -152,39 +155,36 @@ PREDICTORS = ["dep_delay", "air_time", "distance", "seats", "plane_age",
 def target_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict lower triangle of the correlation matrix of flight measures,
     target first and predictors by descending signed correlation with it,
-    with two-sided t-test p-values and significance stars. All 28 pair
-    correlations come from one aggregate over the complete rows."""
+    with two-sided t-test p-values and significance stars.
+
+    One aggregate over the complete rows yields all 28 pair correlations in
+    a single row; ordering and testing those 28 numbers happens on the
+    driver, so the data is read and aggregated exactly once."""
     variables = [TARGET] + PREDICTORS
     f = current_flights(spark, data_dir).select(
         *[F.col(c).cast("double").alias(c) for c in variables]).dropna()
     pairs = [(a, b) for i, a in enumerate(variables) for b in variables[i + 1:]]
-    wide = f.agg(F.count(F.lit(1)).alias("n"),
-                 *[F.corr(a, b).alias(f"{a}__{b}") for a, b in pairs])
-    long = wide.select("n", F.inline(F.array(*[
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                 nan_safe(F.col(f"{a}__{b}")).alias("r")) for a, b in pairs])))
-    # Position of every variable: the target first, then by r with the target.
-    with_target = long.where(F.col("a") == TARGET).select(
-        F.col("b").alias("var"), F.col("r").alias("rt"))
-    order = Window.orderBy(F.col("rt").desc_nulls_last(), F.col("var"))
-    pos = (with_target.withColumn("pos", F.row_number().over(order) + 1)
-           .select("var", "pos")
-           .unionByName(spark.range(1).select(F.lit(TARGET).alias("var"), F.lit(1).alias("pos"))))
-    pa = pos.select(F.col("var").alias("a"), F.col("pos").alias("pa"))
-    pb = pos.select(F.col("var").alias("b"), F.col("pos").alias("pb"))
-    x = long.join(F.broadcast(pa), "a").join(F.broadcast(pb), "b")
-    row_var = F.when(F.col("pa") > F.col("pb"), F.col("a")).otherwise(F.col("b"))
-    col_var = F.when(F.col("pa") > F.col("pb"), F.col("b")).otherwise(F.col("a"))
-    row_pos = F.greatest("pa", "pb")
-    col_pos = F.least("pa", "pb")
-    n = F.col("n").cast("double")
-    t = F.col("r") * F.sqrt((n - 2) / (1 - F.col("r") * F.col("r")))
-    p = nan_safe(t_two_sided_p(F.when(F.abs(F.col("r")) < 1, t), n - 2))
-    p = F.when(F.abs(F.col("r")) == 1, F.lit(0.0)).otherwise(p)
-    return (x.select(row_var.alias("row_var"), col_var.alias("col_var"),
-                     row_pos.cast("int").alias("row_pos"), col_pos.cast("int").alias("col_pos"),
-                     F.col("n").cast("bigint").alias("n"), "r", p.alias("p"))
-            .withColumn("stars", stars(F.col("p"))))
+    row = f.agg(F.count(F.lit(1)).alias("n"),
+                *[pearson_r(F.col(a), F.col(b)).alias(f"{a}__{b}") for a, b in pairs]).first()
+    n = int(row["n"])
+    r = {(a, b): row[f"{a}__{b}"] for a, b in pairs}
+    with_target = sorted(PREDICTORS, key=lambda v: (r[(TARGET, v)] is None,
+                                                    -(r[(TARGET, v)] or 0.0), v))
+    pos = {TARGET: 1, **{v: i + 2 for i, v in enumerate(with_target)}}
+    out = []
+    for (a, b), value in r.items():
+        hi, lo = (a, b) if pos[a] > pos[b] else (b, a)
+        p = None
+        if value is not None and n > 2:
+            if abs(value) >= 1:
+                p = 0.0
+            else:
+                p = t_two_sided_p_value(value * math.sqrt((n - 2) / (1 - value * value)), n - 2)
+        out.append((hi, lo, pos[hi], pos[lo], n, value, p,
+                    "" if p is None else "***" if p < 0.001 else "**" if p < 0.01
+                    else "*" if p < 0.05 else ""))
+    return spark.createDataFrame(out, "row_var string, col_var string, row_pos int, col_pos int, "
+                                      "n bigint, r double, p double, stars string")
 
 
 def _arr_delay_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,24 +88,25 @@ PHONE = r"\+?[0-9][0-9 /-]{6,}[0-9]"
 def extract_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of URLs, e-mail addresses, mentions, hashtags and phone numbers;
     each kind is removed from the text before the next is sought."""
-    n = notes_once(spark, data_dir).where(F.col("note").isNotNull()).select("note_id", "note")
-    t0 = F.col("note")
-    t1 = F.regexp_replace(t0, URL, "")
-    t2 = F.regexp_replace(t1, EMAIL, "")
-    t3 = F.regexp_replace(t2, MENTION, "")
-    t4 = F.regexp_replace(t3, HASHTAG, "")
+    n = notes_once(spark, data_dir).where(F.col("note").isNotNull()).select(
+        "note_id", F.col("note").alias("t0"))
+    # One projection per removal step, so each pattern runs once per note.
+    n = n.withColumn("t1", F.regexp_replace("t0", URL, ""))
+    n = n.withColumn("t2", F.regexp_replace("t1", EMAIL, ""))
+    n = n.withColumn("t3", F.regexp_replace("t2", MENTION, ""))
+    n = n.withColumn("t4", F.regexp_replace("t3", HASHTAG, ""))
     found = F.array(
         F.struct(F.lit("url").alias("kind"), F.transform(
-            F.regexp_extract_all(t0, F.lit(URL), 0),
+            F.regexp_extract_all("t0", F.lit(URL), 0),
             lambda u: F.regexp_replace(u, r"[.,;:!?)]+$", "")).alias("items")),
         F.struct(F.lit("email").alias("kind"), F.transform(
-            F.regexp_extract_all(t1, F.lit(EMAIL), 0), lambda u: F.lower(u)).alias("items")),
+            F.regexp_extract_all("t1", F.lit(EMAIL), 0), lambda u: F.lower(u)).alias("items")),
         F.struct(F.lit("mention").alias("kind"), F.transform(
-            F.regexp_extract_all(t2, F.lit(MENTION), 0), lambda u: F.lower(u)).alias("items")),
+            F.regexp_extract_all("t2", F.lit(MENTION), 0), lambda u: F.lower(u)).alias("items")),
         F.struct(F.lit("hashtag").alias("kind"), F.transform(
-            F.regexp_extract_all(t3, F.lit(HASHTAG), 0), lambda u: F.lower(u)).alias("items")),
+            F.regexp_extract_all("t3", F.lit(HASHTAG), 0), lambda u: F.lower(u)).alias("items")),
         F.struct(F.lit("phone").alias("kind"), F.transform(
-            F.regexp_extract_all(t4, F.lit(PHONE), 0),
+            F.regexp_extract_all("t4", F.lit(PHONE), 0),
             lambda u: F.regexp_replace(u, r"[^+0-9]", "")).alias("items")))
     ents = n.select("note_id", F.inline(found)).select(
         "note_id", "kind", F.explode("items").alias("entity"))

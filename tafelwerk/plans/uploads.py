@@ -76,7 +76,8 @@ def load_listing_uploads(spark: SparkSession, data_dir: str,
               .when(~price_ok, "bad Preis")
               .when(~integer_ok(get(4)), "bad Alter")
               .when(~integer_ok(get(6)), "bad Kilometer"))
-    checked = x.withColumn("reason", reason)
+    # Both outputs come from one parse: keep it for the two writes.
+    checked = x.withColumn("reason", reason).persist()
     as_int = lambda c: F.when(~_missing(c), c.try_cast("int"))
     brand = F.trim(get(1))
     parsed = checked.where(F.col("reason").isNull()).select(
@@ -91,8 +92,11 @@ def load_listing_uploads(spark: SparkSession, data_dir: str,
         "upload_id", "line_no", "line", "reason")
     out = output_path or scratch_path(spark, "listing_uploads_parsed")
     bad = quarantine_path or scratch_path(spark, "listing_uploads_quarantine")
-    parsed.write.mode("overwrite").parquet(out)
-    quarantine.write.mode("overwrite").parquet(bad)
+    try:
+        parsed.write.mode("overwrite").parquet(out)
+        quarantine.write.mode("overwrite").parquet(bad)
+    finally:
+        checked.unpersist()
     return spark.read.parquet(out)
 
 
