@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tafelwerk.operators.records import join_null_safe
+
 DEFAULT_BUCKETS = 64
 
 
@@ -30,7 +32,7 @@ def prefix_totals(df: DataFrame, by: Sequence[str], order: str, cols: Sequence[s
     approx = F.percentile_approx(F.col(order).cast("double"), probs, 10000)
     if by:
         splits = df.groupBy(*by).agg(approx.alias("_splits"))
-        x = df.join(splits, by)
+        x = join_null_safe(df, splits, by)
     else:
         # One bounded array of split points for the whole table.
         row = df.agg(approx.alias("_splits")).first()
@@ -48,7 +50,7 @@ def prefix_totals(df: DataFrame, by: Sequence[str], order: str, cols: Sequence[s
     w_b = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(*by, "_bucket", *[
         F.coalesce(F.sum(f"_{c}_bt").over(w_b), F.lit(0)).alias(f"_{c}_off") for c in cols])
-    x = x.join(totals, by + ["_bucket"])
+    x = join_null_safe(x, totals, by + ["_bucket"])
     for c in cols:
         x = x.withColumn(f"{c}_before", F.col(f"_{c}_off") + F.col(f"_{c}_in"))
     return x.drop("_bucket", *[f"_{c}_in" for c in cols], *[f"_{c}_off" for c in cols])

@@ -38,13 +38,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the configured checkpoint folder; only when none is set (local
-    runs and tests) create a fresh private one under the system temp folder."""
+    """Return the configured checkpoint folder (``spark.checkpoint.dir``).
+    Only a local-mode session without one (tests, a laptop) gets a fresh
+    private folder under the system temp folder; a cluster must name a
+    shared folder."""
     current = checkpoint_dir(spark)
     if current:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(current)
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="tafelwerk-ckpt-")
     spark.conf.set(CHECKPOINT_KEY, local)
     spark.sparkContext.setCheckpointDir(local)
@@ -60,3 +64,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
         return f"{base.rstrip('/')}/{name}-{os.getpid()}-{os.urandom(4).hex()}"
     os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and continue from the written
+    copy: later reads do not recompute its lineage, and a lost executor only
+    costs a re-read."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
