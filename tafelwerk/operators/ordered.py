@@ -54,3 +54,40 @@ def prefix_totals(df: DataFrame, by: Sequence[str], order: str, cols: Sequence[s
     for c in cols:
         x = x.withColumn(f"{c}_before", F.col(f"_{c}_off") + F.col(f"_{c}_in"))
     return x.drop("_bucket", *[f"_{c}_in" for c in cols], *[f"_{c}_off" for c in cols])
+
+
+def previous_row(df: DataFrame, by: Sequence[str], order: Sequence[str], carry: Sequence[str],
+                 n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add ``prev_<c>`` for each ``carry`` column: the value in the previous
+    row of the same group in ``order`` (the first order column numeric or a
+    timestamp; the order columns together unique within a group).
+
+    Rows are bucketed at approximate quantiles of the first order column per
+    group; ``lag`` runs inside each bucket, and the first row of a bucket
+    takes the last row of the nearest earlier non-empty bucket from a small
+    per-bucket table. A group holding a large share of all rows is therefore
+    spread over many tasks."""
+    by, order, carry = list(by), list(order), list(carry)
+    key = F.col(order[0])
+    if dict(df.dtypes)[order[0]].startswith("timestamp"):
+        key = F.unix_micros(key.cast("timestamp"))
+    x = df.withColumn("_key", key.cast("double"))
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    splits = x.groupBy(*by).agg(F.percentile_approx("_key", probs, 10000).alias("_splits"))
+    x = join_null_safe(x, splits, by)
+    x = x.withColumn("_bucket", F.size(F.filter("_splits", lambda s: s < F.col("_key")))).drop(
+        "_splits")
+    w = Window.partitionBy(*by, "_bucket").orderBy(*order)
+    for c in carry:
+        x = x.withColumn(f"_lag_{c}", F.lag(c).over(w))
+    x = x.withColumn("_first", F.row_number().over(w) == 1)
+    ordering = F.struct(*[F.col(o) for o in order])
+    last = x.groupBy(*by, "_bucket").agg(
+        F.max_by(F.struct(*[F.col(c).alias(c) for c in carry]), ordering).alias("_last"))
+    wb = Window.partitionBy(*by).orderBy("_bucket")
+    last = last.select(*by, "_bucket", F.lag("_last").over(wb).alias("_before"))
+    x = join_null_safe(x, last, by + ["_bucket"])
+    for c in carry:
+        x = x.withColumn(f"prev_{c}", F.when(F.col("_first"), F.col("_before")[c])
+                         .otherwise(F.col(f"_lag_{c}")))
+    return x.drop("_key", "_bucket", "_first", "_before", *[f"_lag_{c}" for c in carry])

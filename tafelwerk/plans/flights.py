@@ -20,6 +20,7 @@ from tafelwerk.operators.charts import box_numbers, equal_width_bin, stars
 from tafelwerk.operators.grid import collect_levels, complete_grid
 from tafelwerk.operators.moments import (kurtosis_G2, kurtosis_g2, profile_from_counts,
                                          skewness_G1, skewness_g1, value_counts)
+from tafelwerk.operators.ordered import previous_row
 from tafelwerk.operators.records import attach, latest_per_key
 from tafelwerk.sources.tables import read_table
 
@@ -422,15 +423,15 @@ def flights_with_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def successive_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Change in arrival delay from the aircraft's previous flight."""
-    f = current_flights(spark, data_dir).where(F.col("tailnum").isNotNull())
-    w = Window.partitionBy("tailnum").orderBy("sched_dep", "flight_id")
-    x = f.select("flight_id", "tailnum", "arr_delay",
-                 F.lag("flight_id").over(w).alias("prev_flight_id"),
-                 F.lag("arr_delay").over(w).alias("prev_delay"))
+    """Change in arrival delay from the aircraft's previous flight (ordered
+    by scheduled departure, then flight_id). Previous rows come from
+    bucketed windows, so a very busy aircraft is not one task."""
+    f = current_flights(spark, data_dir).where(F.col("tailnum").isNotNull()).select(
+        "flight_id", "tailnum", "sched_dep", "arr_delay")
+    x = previous_row(f, ["tailnum"], ["sched_dep", "flight_id"], ["flight_id", "arr_delay"])
     return x.where(F.col("prev_flight_id").isNotNull()).select(
         "flight_id", "tailnum", "prev_flight_id",
-        (F.col("arr_delay") - F.col("prev_delay")).alias("diff"))
+        (F.col("arr_delay") - F.col("prev_arr_delay")).alias("diff"))
 
 
 def summarize_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -185,3 +185,18 @@ def test_distributed_quantiles_equal_percentile(spark):
         for k, p in q.items():
             assert b[g][k] == pytest.approx(np.quantile(vals, p), abs=1e-9)
             assert a[g][k] == pytest.approx(b[g][k], abs=1e-9)
+
+
+def test_previous_row_matches_lag(spark):
+    from pyspark.sql import Window
+    from tafelwerk.operators.ordered import previous_row
+    rng = np.random.default_rng(17)
+    rows = [("hot", int(t), i, float(rng.integers(0, 50))) for i, t in enumerate(rng.integers(0, 400, 3000))]
+    rows += [("b", 5, 10_000, 1.0), ("b", 5, 10_001, None), (None, 1, 10_002, 3.0), (None, 2, 10_003, 4.0)]
+    df = spark.createDataFrame(rows, "g string, t long, id long, v double")
+    got = {r["id"]: (r["prev_id"], r["prev_v"]) for r in
+           previous_row(df, ["g"], ["t", "id"], ["id", "v"], n_buckets=8).collect()}
+    w = Window.partitionBy("g").orderBy("t", "id")
+    want = {r["id"]: (r["p_id"], r["p_v"]) for r in
+            df.select("id", F.lag("id").over(w).alias("p_id"), F.lag("v").over(w).alias("p_v")).collect()}
+    assert got == want
