@@ -7,9 +7,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tafelwerk.operators.moments import exact_quantiles, value_counts
 from tafelwerk.operators.prepare import numeric_columns
+from tafelwerk.operators.records import attach
 
-# Named aggregate functions usable in summarise_across.
+# Named aggregate functions usable in summarise_across (quantiles come from
+# tafelwerk.operators.moments.exact_quantiles, which bounds per-task memory).
 AGGREGATES: dict[str, Callable[[Column], Column]] = {
     "n": F.count,
     "sum": F.sum,
@@ -17,7 +20,6 @@ AGGREGATES: dict[str, Callable[[Column], Column]] = {
     "min": F.min,
     "max": F.max,
     "sd": F.stddev_samp,
-    "median": lambda c: F.percentile(c, F.lit(0.5)),
     "missing": lambda c: F.count_if(c.isNull()),
 }
 
@@ -64,8 +66,7 @@ def pooled_stats(df: DataFrame, cols: Sequence[str], quantiles: Mapping[str, flo
         [], list(cols), "column_name", "v")
     aggs = [F.count("v").alias("n"), F.count_if(F.col("v").isNull()).alias("n_missing"),
             F.avg("v").alias("mean"), F.min("v").alias("min"), F.max("v").alias("max")]
-    aggs += [F.percentile(F.col("v"), F.lit(p)).alias(name) for name, p in quantiles.items()]
-    out = long.agg(*aggs)
+    out = attach(long.agg(*aggs), exact_quantiles(value_counts(long, "v"), [], quantiles))
     if not skip_missing:
         out = out.withColumns({name: F.when(F.col("n_missing") == 0, F.col(name))
                                for name in quantiles})

@@ -115,7 +115,9 @@ def impute_missing(df: DataFrame, col: str, method: str = "mean", digits: int |
     if method == "mean":
         stat = F.avg(v)
     elif method == "median":
-        stat = F.percentile(v, F.lit(0.5))
+        from tafelwerk.operators.moments import exact_quantiles, value_counts
+        fill = exact_quantiles(value_counts(df, col), [], {"_fill": 0.5})
+        stat = None
     elif method == "mode":
         counts = df.where(v.isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
         fill = counts.agg(F.min_by(F.col(col), F.struct(-F.col("_n"), F.col(col))).alias("_fill"))

@@ -18,8 +18,9 @@ from tafelwerk.functions.stats import nan_safe, nan_to_null, t_two_sided_p, t_tw
 from tafelwerk.operators.association import pearson_r
 from tafelwerk.operators.charts import box_numbers, equal_width_bin, stars
 from tafelwerk.operators.grid import collect_levels, complete_grid
-from tafelwerk.operators.moments import (kurtosis_G2, kurtosis_g2, profile_from_counts,
-                                         skewness_G1, skewness_g1, value_counts)
+from tafelwerk.operators.moments import (exact_quantiles, kurtosis_G2, kurtosis_g2,
+                                         profile_from_counts, skewness_G1, skewness_g1,
+                                         value_counts)
 from tafelwerk.operators.ordered import previous_row
 from tafelwerk.operators.records import attach, latest_per_key
 from tafelwerk.sources.tables import read_table
@@ -104,12 +105,11 @@ def column_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quantiles (linear interpolation at p(n-1)) of delays and air time."""
     f = current_flights(spark, data_dir)
     vc = value_counts(_long_measures(f, QUANTILE_COLUMNS), "value", ["column_name"])
-    probs = F.array(*[F.lit(p) for p in DECILES_AND_QUARTILES])
-    q = vc.groupBy("column_name").agg(F.percentile("v", probs, F.col("cnt")).alias("q"))
-    return q.select("column_name", F.posexplode("q").alias("i", "value")).select(
-        "column_name",
-        F.element_at(probs, F.col("i") + 1).alias("p"),
-        F.col("value").cast("double").alias("value"))
+    names = {f"p{i}": p for i, p in enumerate(DECILES_AND_QUARTILES)}
+    q = exact_quantiles(vc, ["column_name"], names)
+    rows = F.array(*[F.struct(F.lit(p).alias("p"), F.col(k).cast("double").alias("value"))
+                     for k, p in names.items()])
+    return q.select("column_name", F.inline(rows))
 
 
 def approx_column_quantiles(spark: SparkSession, data_dir: str,

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tafelwerk.functions.dates import parse_german_date
 from tafelwerk.operators.charts import box_numbers
 from tafelwerk.operators.grid import complete_grid
-from tafelwerk.operators.moments import (kurtosis_b2, kurtosis_g2, profile_from_counts,
-                                         skewness_b1, skewness_g1, value_counts)
+from tafelwerk.operators.moments import (exact_quantiles, kurtosis_b2, kurtosis_g2,
+                                         profile_from_counts, skewness_b1, skewness_g1,
+                                         value_counts)
 from tafelwerk.operators.records import attach, join_null_safe, latest_per_key
 from tafelwerk.session import scratch_path
 from tafelwerk.sources.tables import read_table
@@ -235,7 +236,8 @@ def box_by_median(spark: SparkSession, data_dir: str) -> DataFrame:
                                                  & F.col("hp").isNotNull())
     vc = value_counts(df, "hp", ["brand"])
     box = box_numbers(vc, ["brand"])
-    overall = vc.groupBy().agg(F.percentile("v", F.lit(0.5), F.col("cnt")).alias("overall_median"))
+    overall = exact_quantiles(vc.groupBy("v").agg(F.sum("cnt").alias("cnt")), [],
+                              {"overall_median": 0.5})
     box = attach(box, overall)
     return box.select("brand", F.col("n").cast("bigint").alias("n"), "q1", "median", "q3",
                       "whisker_low", "whisker_high", "n_outliers",
@@ -252,8 +254,9 @@ def binned_counts(spark: SparkSession, data_dir: str, top: int = 10, bins: int =
     kept = df.join(F.broadcast(fuels), "fuel")
     probs = [i / bins for i in range(bins + 1)]
     vc = value_counts(kept, "hp")
-    breaks = vc.agg(F.array_distinct(F.percentile("v", F.array(*[F.lit(p) for p in probs]),
-                                                  F.col("cnt"))).alias("breaks"))
+    qs = exact_quantiles(vc, [], {f"b{i}": p for i, p in enumerate(probs)})
+    breaks = qs.select(F.array_distinct(F.array(*[F.col(f"b{i}") for i in range(len(probs))]))
+                       .alias("breaks"))
     x = attach(kept.select("fuel", F.col("hp").cast("double").alias("hp")), breaks)
     upper = F.slice("breaks", 2, F.size("breaks") - 1)
     x = x.withColumn("bin", (F.size(F.filter(upper, lambda b: b < F.col("hp"))) + 1).cast("int"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tafelwerk.operators.charts import box_numbers, equal_width_bin
-from tafelwerk.operators.moments import profile_from_counts, value_counts
+from tafelwerk.operators.moments import exact_quantiles, profile_from_counts, value_counts
 from tafelwerk.operators.records import attach
 from tafelwerk.plans.customers import accounts, top_levels
 
@@ -65,8 +65,9 @@ def _boxes(df: DataFrame, measure: str, cat: str, each_side: int = 5) -> DataFra
 
 def _binned(df: DataFrame, measure: str, cat: str, bins: int = 5) -> DataFrame:
     vc = value_counts(df, measure)
-    probs = F.array(*[F.lit(i / bins) for i in range(bins + 1)])
-    breaks = vc.agg(F.array_distinct(F.percentile("v", probs, F.col("cnt"))).alias("breaks"))
+    qs = exact_quantiles(vc, [], {f"b{i}": i / bins for i in range(bins + 1)})
+    breaks = qs.select(F.array_distinct(F.array(*[F.col(f"b{i}") for i in range(bins + 1)]))
+                       .alias("breaks"))
     x = attach(df.select(cat, F.col(measure).cast("double").alias("v")), breaks)
     upper = F.slice("breaks", 2, F.size("breaks") - 1)
     x = x.withColumn("bin", F.size(F.filter(upper, lambda b: b < F.col("v"))) + 1)
