@@ -13,10 +13,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tafelwerk.functions.stats import nan_safe, normal_quantile
+from tafelwerk.functions.stats import normal_quantile
 from tafelwerk.operators.association import (kendall_tau_b, pair_correlations, pearson_r,
                                              spearman, t_statistic, t_test_p)
-from tafelwerk.operators.charts import box_numbers, equal_width_bin
+from tafelwerk.operators.charts import equal_width_bin
 from tafelwerk.operators.grid import collect_levels, complete_grid
 from tafelwerk.operators.moments import kurtosis_g2, profile_from_counts, value_counts
 from tafelwerk.operators.normality import normality_tests

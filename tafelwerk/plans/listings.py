@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tafelwerk.functions.dates import parse_german_date
 from tafelwerk.operators.charts import box_numbers
-from tafelwerk.operators.grid import complete_grid
 from tafelwerk.operators.moments import (exact_quantiles, kurtosis_b2, kurtosis_g2,
                                          profile_from_counts, skewness_b1, skewness_g1,
                                          value_counts)
