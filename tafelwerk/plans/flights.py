@@ -506,7 +506,7 @@ FROM s JOIN m USING (column_name)
 COLUMN_QUANTILES_SQL = CURRENT_FLIGHTS_CTE + """
 , long AS (UNPIVOT (SELECT dep_delay, arr_delay, air_time FROM cur)
            ON dep_delay, arr_delay, air_time INTO NAME column_name VALUE v)
-SELECT column_name, unnest([0.1, 0.25, 0.5, 0.75, 0.9]) AS p,
+SELECT column_name, unnest([0.1, 0.25, 0.5, 0.75, 0.9]::DOUBLE[]) AS p,
        unnest(quantile_cont(v, [0.1, 0.25, 0.5, 0.75, 0.9])) AS value
 FROM long GROUP BY column_name
 """
