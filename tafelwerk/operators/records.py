@@ -13,9 +13,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
 
     Written as ``row_number() = 1`` so Spark plans a WindowGroupLimit on both
     sides of the shuffle: each map task keeps only its best row per key before
-    the exchange, so repeated deliveries never cross the network twice. Rows
-    that tie on keys and order are exact copies by contract of the inputs this
-    is used on, so which copy survives does not matter.
+    the exchange, so repeated deliveries never cross the network twice. In the
+    tables this is used on, rows that tie on keys and order are exact copies,
+    so which copy survives does not matter.
     """
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order_by])
     return (df.withColumn("_rn", F.row_number().over(w))
