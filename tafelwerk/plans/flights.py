@@ -18,9 +18,8 @@ from tafelwerk.functions.stats import nan_safe, nan_to_null, t_two_sided_p, t_tw
 from tafelwerk.operators.association import pearson_r
 from tafelwerk.operators.charts import box_numbers, equal_width_bin
 from tafelwerk.operators.grid import collect_levels, complete_grid
-from tafelwerk.operators.moments import (exact_quantiles, kurtosis_G2, kurtosis_g2,
-                                         profile_from_counts, skewness_G1, skewness_g1,
-                                         value_counts)
+from tafelwerk.operators.moments import (exact_quantiles, kurtosis_G2, profile_from_counts,
+                                         skewness_G1, value_counts)
 from tafelwerk.operators.ordered import previous_row
 from tafelwerk.operators.records import attach, latest_per_key
 from tafelwerk.sources.tables import read_table
@@ -437,27 +436,11 @@ def successive_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def summarize_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric profile of arrival delay per carrier (the summary's conventions:
     sample sd, skewness g1, kurtosis g2 + 3, fences at 1.5 IQR)."""
-    f = current_flights(spark, data_dir)
-    counts = f.groupBy("carrier").agg(
-        F.count(F.lit(1)).alias("n_total"),
-        F.count("arr_delay").alias("n_valid"))
-    prof = profile_from_counts(value_counts(f, "arr_delay", ["carrier"]), ["carrier"],
-                               {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    out = counts.join(prof, "carrier", "left")
-    iqr = F.col("q3") - F.col("q1")
-    skew = skewness_g1(F.col("m2"), F.col("m3"))
-    kurt = kurtosis_g2(F.col("m2"), F.col("m4")) + 3
-    out = out.select(
-        "carrier", "n_total", "n_valid", (F.col("n_total") - F.col("n_valid")).alias("n_missing"),
-        "mode", "median", "mean", "min", "max", F.col("sd_sample").alias("sd"), "q1", "q3",
-        iqr.alias("iqr"), (F.col("q1") - 1.5 * iqr).alias("fence_low"),
-        (F.col("q3") + 1.5 * iqr).alias("fence_high"), skew.alias("skewness"),
-        kurt.alias("kurtosis"))
-    return out.withColumn(
-        "skew_label", F.when(F.col("skewness") > 0, "right").when(F.col("skewness") < 0, "left")
-        .when(F.col("skewness") == 0, "symmetric")).withColumn(
-        "kurtosis_label", F.when(F.col("kurtosis") > 3, "leptokurtic")
-        .when(F.col("kurtosis").isNotNull(), "platykurtic"))
+    from tafelwerk.operators.profile import numeric_summary
+    out = numeric_summary(current_flights(spark, data_dir), "arr_delay", ["carrier"])
+    return out.select("carrier", "n_total", "n_valid", "n_missing", "mode", "median", "mean", "min",
+                      "max", "sd", "q1", "q3", "iqr", "fence_low", "fence_high", "skewness",
+                      "kurtosis", "skew_label", "kurtosis_label")
 
 
 # Reference SQL (DuckDB, tables as views under their names) stating what the

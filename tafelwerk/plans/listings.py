@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 
 from tafelwerk.functions.dates import parse_german_date
 from tafelwerk.operators.charts import box_numbers
-from tafelwerk.operators.moments import (exact_quantiles, kurtosis_b2, kurtosis_g2,
-                                         profile_from_counts, skewness_b1, skewness_g1,
-                                         value_counts)
+from tafelwerk.operators.moments import exact_quantiles, profile_from_counts, value_counts
 from tafelwerk.operators.records import attach, join_null_safe, latest_per_key
 from tafelwerk.session import scratch_path
 from tafelwerk.sources.tables import read_table
@@ -287,48 +285,17 @@ def top_bottom_levels(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
 def summarize_brand_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency table of brands as written with percents of the valid rows
     and the column's total, valid, missing and distinct counts."""
-    df = listings(spark, data_dir)
-    counts = df.where(F.col("brand").isNotNull()).groupBy("brand").agg(
-        F.count(F.lit(1)).alias("n"))
-    totals = df.agg(F.count(F.lit(1)).alias("n_total"), F.count("brand").alias("n_valid"))
-    distinct = counts.agg(F.count(F.lit(1)).alias("n_distinct"))
-    x = attach(attach(counts, totals), distinct)
-    return x.select("brand", "n", F.bround(100.0 * F.col("n") / F.col("n_valid"), 2).alias("percent"),
-                    F.row_number().over(Window.orderBy(F.col("n").desc(), "brand")).cast("int")
-                    .alias("rank"),
-                    "n_total", "n_valid", (F.col("n_total") - F.col("n_valid")).alias("n_missing"),
-                    "n_distinct")
+    from tafelwerk.operators.profile import frequency_table
+    return frequency_table(listings(spark, data_dir), "brand").withColumnRenamed("value", "brand")
 
 
 def summarize_hp_rounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Horsepower profile per fuel in the rounded convention: quartiles to one
     place before IQR and fences, mean, sd and b1/b2 moments to two places
     (half to even), and every mode."""
-    df = listings(spark, data_dir)
-    groups = df.groupBy("fuel").agg(F.count(F.lit(1)).alias("n"),
-                                    F.count_if(F.col("hp").isNull()).alias("n_missing"))
-    vc = value_counts(df, "hp", ["fuel"])
-    prof = profile_from_counts(vc, ["fuel"], {"median": 0.5, "q1r": 0.25, "q3r": 0.75})
-    top = vc.groupBy("fuel").agg(F.max("cnt").alias("_top"))
-    modes = (join_null_safe(vc, top, ["fuel"]).where(F.col("cnt") == F.col("_top"))
-             .groupBy("fuel").agg(F.sort_array(F.collect_list(F.col("v").cast("int")))
-                                  .alias("modes")))
-    nv = prof["n"].cast("double")
-    prof = prof.select(
-        "fuel", "median", F.bround("q1r", 1).alias("q1"), F.bround("q3r", 1).alias("q3"),
-        F.bround("mean", 2).alias("mean"), F.bround("sd_sample", 2).alias("sd"),
-        F.bround(skewness_b1(skewness_g1(F.col("m2"), F.col("m3")), nv), 2).alias("skewness"),
-        F.bround(kurtosis_b2(kurtosis_g2(F.col("m2"), F.col("m4")), nv), 2).alias("kurtosis"))
-    prof = join_null_safe(prof, modes, ["fuel"])
-    out = join_null_safe(groups, prof, ["fuel"], "left")
-    iqr = F.col("q3") - F.col("q1")
-    sign = lambda c, pos, neg: (F.when(F.col(c) > 0, pos).when(F.col(c) < 0, neg)
-                                .when(F.col(c) == 0, "none"))
-    return out.select("fuel", "n", "n_missing", "median", "q1", "q3", iqr.alias("iqr"),
-                      (F.col("q1") - 1.5 * iqr).alias("fence_low"),
-                      (F.col("q3") + 1.5 * iqr).alias("fence_high"), "mean", "sd", "skewness",
-                      "kurtosis", "modes", sign("skewness", "right", "left").alias("skew_label"),
-                      sign("kurtosis", "peaked", "flat").alias("kurtosis_label"))
+    from tafelwerk.operators.profile import numeric_summary_rounded
+    out = numeric_summary_rounded(listings(spark, data_dir), "hp", ["fuel"])
+    return out.withColumn("modes", F.col("modes").cast("array<int>"))
 
 
 # Reference SQL (DuckDB, tables as views under their names) stating what the
