@@ -26,13 +26,16 @@ MAX_VALUES_PER_GROUP = 1_000_000
 
 
 def value_counts(df: DataFrame, value: Column | str, by: Sequence[str] = (),
-                 keep: bool = True) -> DataFrame:
-    """(by..., v, cnt) for non-null values. With ``keep`` the (small) result
-    is written to the checkpoint folder once, so the several statistics
-    derived from it never recompute the input's lineage."""
+                 keep: bool = True, with_nulls: bool = False) -> DataFrame:
+    """(by..., v, cnt) for non-null values (and one null row per group with
+    ``with_nulls``). With ``keep`` the (small) result is written to the
+    checkpoint folder once, so the several statistics derived from it never
+    recompute the input's lineage."""
     v = F.col(value) if isinstance(value, str) else value
-    vc = (df.select(*by, v.cast("double").alias("v")).where(F.col("v").isNotNull())
-          .groupBy(*by, "v").agg(F.count(F.lit(1)).alias("cnt")))
+    x = df.select(*by, v.cast("double").alias("v"))
+    if not with_nulls:
+        x = x.where(F.col("v").isNotNull())
+    vc = x.groupBy(*by, "v").agg(F.count(F.lit(1)).alias("cnt"))
     return materialize(vc) if keep else vc
 
 

@@ -34,11 +34,15 @@ def _value(df: DataFrame, value: str) -> Column:
 
 
 def numeric_summary(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Numeric profile of ``value`` per group (NaN counts as missing)."""
     by = list(by)
-    x = df.select(*by, _value(df, value).alias("_x"))
-    counts = x.groupBy(*by).agg(F.count(F.lit(1)).alias("n_total"),
-                                F.count("_x").alias("n_valid"))
-    prof = profile_from_counts(value_counts(x, "_x", by), by,
+    # One pass over the input: value counts with a null row per group give
+    # both the row counts and every statistic.
+    vc = value_counts(df.select(*by, _value(df, value).alias("_x")), "_x", by, with_nulls=True)
+    counts = vc.groupBy(*by).agg(F.sum("cnt").alias("n_total"),
+                                 F.sum(F.when(F.col("v").isNotNull(), F.col("cnt"))).alias("_nv"))
+    counts = counts.withColumn("n_valid", F.coalesce("_nv", F.lit(0)).cast("bigint")).drop("_nv")
+    prof = profile_from_counts(vc.where(F.col("v").isNotNull()), by,
                                {"q1": 0.25, "median": 0.5, "q3": 0.75})
     out = join_null_safe(counts, prof, by, "left")
     iqr = F.col("q3") - F.col("q1")
@@ -58,11 +62,14 @@ def numeric_summary(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFr
 
 
 def numeric_summary_rounded(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Numeric profile of ``value`` per group in the rounded convention."""
     by = list(by)
-    x = df.select(*by, _value(df, value).alias("_x"))
-    groups = x.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
-                                F.count_if(F.col("_x").isNull()).alias("n_missing"))
-    vc = value_counts(x, "_x", by)
+    every = value_counts(df.select(*by, _value(df, value).alias("_x")), "_x", by, with_nulls=True)
+    groups = every.groupBy(*by).agg(
+        F.sum("cnt").alias("n"),
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("cnt"))), F.lit(0)).cast("bigint")
+        .alias("n_missing"))
+    vc = every.where(F.col("v").isNotNull())
     prof = profile_from_counts(vc, by, {"median": 0.5, "_q1": 0.25, "_q3": 0.75})
     top = vc.groupBy(*by).agg(F.max("cnt").alias("_top"))
     modes = (join_null_safe(vc, top, by).where(F.col("cnt") == F.col("_top"))
