@@ -69,23 +69,29 @@ def loss_and_gradient(df: DataFrame, net: Network, inputs: list[str], label: str
     B1 = lambda k: wc(hidden * n_in + k)
     W2 = lambda k: wc(hidden * n_in + hidden + k)
     B2 = wc(hidden * n_in + 2 * hidden)
+    # The forward pass is staged as successive projections, so each
+    # expression stays small instead of repeating the whole network inside
+    # every gradient term.
     x = [F.col(c) for c in inputs]
-    pre = [sum((W1(k, j) * x[j] for j in range(n_in)), F.lit(0.0)) + B1(k) for k in range(hidden)]
-    h = [F.greatest(a, F.lit(0.0)) for a in pre]
-    z = sum((W2(k) * h[k] for k in range(hidden)), F.lit(0.0)) + B2
-    p = 1 / (1 + F.exp(-z))
-    y = F.col(label).cast("double")
+    x_df = x_df.select(*inputs, F.col(label).cast("double").alias("_y"), *[
+        (sum((W1(k, j) * x[j] for j in range(n_in)), F.lit(0.0)) + B1(k)).alias(f"_a{k}")
+        for k in range(hidden)], *[W2(k).alias(f"_v{k}") for k in range(hidden)], B2.alias("_b2"))
+    x_df = x_df.select("*", *[F.greatest(F.col(f"_a{k}"), F.lit(0.0)).alias(f"_h{k}")
+                              for k in range(hidden)])
+    x_df = x_df.withColumn("_z", sum((F.col(f"_v{k}") * F.col(f"_h{k}") for k in range(hidden)),
+                                     F.lit(0.0)) + F.col("_b2"))
+    x_df = x_df.withColumn("_p", 1 / (1 + F.exp(-F.col("_z"))))
+    x_df = x_df.withColumn("_d", F.col("_p") - F.col("_y"))
+    x_df = x_df.select("*", *[(F.col("_d") * F.col(f"_v{k}")
+                               * F.when(F.col(f"_a{k}") > 0, 1.0).otherwise(0.0)).alias(f"_dh{k}")
+                              for k in range(hidden)])
     # log(p) and log(1-p) written stably through softplus of z.
     softplus = lambda t: F.greatest(t, F.lit(0.0)) + F.log1p(F.exp(-F.abs(t)))
+    z, y, d = F.col("_z"), F.col("_y"), F.col("_d")
     loss = y * softplus(-z) + (1 - y) * softplus(z)
-    d = p - y
-    grads = []
-    dh = [d * W2(k) * F.when(pre[k] > 0, 1.0).otherwise(0.0) for k in range(hidden)]
-    for k in range(hidden):
-        for j in range(n_in):
-            grads.append(dh[k] * x[j])
-    grads += dh
-    grads += [d * h[k] for k in range(hidden)]
+    grads = [F.col(f"_dh{k}") * x[j] for k in range(hidden) for j in range(n_in)]
+    grads += [F.col(f"_dh{k}") for k in range(hidden)]
+    grads += [d * F.col(f"_h{k}") for k in range(hidden)]
     grads.append(d)
     row = x_df.agg(F.avg(loss).alias("loss"),
                    *[F.avg(g).alias(f"g{i}") for i, g in enumerate(grads)]).first()
