@@ -646,3 +646,20 @@ def summarise_across(spark: SparkSession, data_dir: str) -> DataFrame:
     from tafelwerk.operators.aggregates import summarise_across as across
     df = accounts(spark, data_dir).select("segment", *MEASURES)
     return across(df, ["segment"], ["mean", "sd", "min", "max", "missing"], MEASURES)
+
+
+def all_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value tied for the highest count of visits, per segment, with
+    that count."""
+    df = accounts(spark, data_dir).where(F.col("visits").isNotNull())
+    counts = df.groupBy("segment", "visits").agg(F.count(F.lit(1)).alias("n"))
+    top = counts.groupBy("segment").agg(F.max("n").alias("_top"))
+    x = attach(counts, top, ["segment"]).where(F.col("n") == F.col("_top"))
+    return x.select("segment", "visits", "n")
+
+
+ALL_MODES_SQL = ACCOUNTS_CTE + """
+, c AS (SELECT segment, visits, count(*) AS n FROM acc WHERE visits IS NOT NULL GROUP BY segment, visits)
+SELECT segment, visits, n FROM c
+WHERE n = (SELECT max(n) FROM c c2 WHERE c2.segment IS NOT DISTINCT FROM c.segment)
+"""

@@ -494,3 +494,20 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     code = F.array_position(F.array(*[F.lit(v) for v in levels]), F.col("fuel")) - 1
     return df.select("listing_id", "crawled_at", "fuel",
                      indicators(code, len(levels)).alias("fuel_vector"))
+
+
+def frequency_table(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
+    """The ten most frequent car models with percents of all valid rows
+    (computed before the cut) and the column's counts."""
+    from tafelwerk.operators.profile import frequency_table as table
+    return table(listings(spark, data_dir), "model", top_n=top_n).withColumnRenamed("value", "model")
+
+
+FREQUENCY_TABLE_SQL = """
+WITH c AS (SELECT model, count(*) AS n FROM car_listings WHERE model IS NOT NULL GROUP BY model)
+, t AS (SELECT count(*) AS n_total, count(model) AS n_valid FROM car_listings)
+SELECT model, n, round_even(100.0 * n / n_valid, 2) AS percent,
+       CAST(row_number() OVER (ORDER BY n DESC, model) AS INTEGER) AS rank, n_total, n_valid,
+       n_total - n_valid AS n_missing, (SELECT count(*) FROM c) AS n_distinct
+FROM c, t QUALIFY rank <= 10
+"""

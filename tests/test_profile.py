@@ -55,3 +55,14 @@ def test_frequency_table(spark):
     assert got["x"]["n_total"] == 6 and got["x"]["n_missing"] == 1 and got["x"]["n_distinct"] == 4
     top = frequency_table(t, "b", top_n=2).collect()
     assert len(top) == 2 and math.isclose(sum(r["percent"] for r in top), 60.0)
+
+
+def test_top_models_and_modes(spark, sf001):
+    from tafelwerk.plans import customers, listings
+    top = listings.frequency_table(spark, sf001).orderBy("rank").collect()
+    assert len(top) == 10 and top[0]["rank"] == 1 and top[0]["n"] >= top[-1]["n"]
+    modes = customers.all_modes(spark, sf001).collect()
+    by_seg = {}
+    for r in modes:
+        by_seg.setdefault(r["segment"], set()).add(r["n"])
+    assert all(len(v) == 1 for v in by_seg.values())
