@@ -354,7 +354,7 @@ def _hash_rank(df: DataFrame, by: list[str], seed: int) -> DataFrame:
     """0-based rank of each row within its group by a seeded hash of
     customer_id (a function of id and seed only), computed with bucketed
     running counts so that a large class is not ranked in one task."""
-    h = df.withColumn("_h", F.xxhash64(F.col("customer_id"), F.lit(seed)).cast("double")) \
+    h = df.withColumn("_h", F.xxhash64(F.col("customer_id"), F.lit(seed))) \
         .withColumn("_one", F.lit(1))
     ranked = prefix_totals(h, by, "_h", ["_one"])
     return ranked.withColumnRenamed("_one_before", "_rank").drop("_one")
