@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tafelwerk.functions.dates import GERMAN_MONTHS, GERMAN_WEEKDAYS
 from tafelwerk.functions.stats import nan_safe, nan_to_null, t_two_sided_p, t_two_sided_p_value
-from tafelwerk.operators.association import pearson_r
 from tafelwerk.operators.charts import box_numbers, equal_width_bin
 from tafelwerk.operators.grid import collect_levels, complete_grid
 from tafelwerk.operators.moments import (exact_quantiles, kurtosis_G2, profile_from_counts,
@@ -164,10 +163,17 @@ def target_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     f = current_flights(spark, data_dir).select(
         *[F.col(c).cast("double").alias(c) for c in variables]).dropna()
     pairs = [(a, b) for i, a in enumerate(variables) for b in variables[i + 1:]]
+    # Rows are complete, so every pair shares the per-variable variances:
+    # 28 covariances and 8 variances in one pass instead of 84 pair moments.
     row = f.agg(F.count(F.lit(1)).alias("n"),
-                *[pearson_r(F.col(a), F.col(b)).alias(f"{a}__{b}") for a, b in pairs]).first()
+                *[F.var_pop(v).alias(f"var__{v}") for v in variables],
+                *[F.covar_pop(a, b).alias(f"{a}__{b}") for a, b in pairs]).first()
     n = int(row["n"])
-    r = {(a, b): row[f"{a}__{b}"] for a, b in pairs}
+    r = {}
+    for a, b in pairs:
+        va, vb, cov = row[f"var__{a}"], row[f"var__{b}"], row[f"{a}__{b}"]
+        r[(a, b)] = (None if va is None or vb is None or cov is None or va <= 0 or vb <= 0
+                     else max(-1.0, min(1.0, cov / math.sqrt(va * vb))))
     with_target = sorted(PREDICTORS, key=lambda v: (r[(TARGET, v)] is None,
                                                     -(r[(TARGET, v)] or 0.0), v))
     pos = {TARGET: 1, **{v: i + 2 for i, v in enumerate(with_target)}}
