@@ -79,7 +79,9 @@ def response_by_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Entity patterns, in the order they are taken out of a note.
 URL = r"https?://\S+"
-EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+# The lookbehind starts an e-mail match only where a run of local-part
+# characters starts: the same matches, without retrying inside every word.
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 MENTION = r"(?<!\S)@[A-Za-z0-9_]+"
 HASHTAG = r"#[\p{L}0-9_]+"
 PHONE = r"\+?[0-9][0-9 /-]{6,}[0-9]"
