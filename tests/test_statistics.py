@@ -200,3 +200,16 @@ def test_previous_row_matches_lag(spark):
     want = {r["id"]: (r["p_id"], r["p_v"]) for r in
             df.select("id", F.lag("id").over(w).alias("p_id"), F.lag("v").over(w).alias("p_v")).collect()}
     assert got == want
+
+
+def test_prefix_totals_whole_table_bucketed(spark, monkeypatch):
+    from tafelwerk.operators import ordered
+    monkeypatch.setattr(ordered, "SMALL_TABLE_ROWS", 0)
+    rng = np.random.default_rng(19)
+    keys = rng.choice(np.arange(20000), size=2500, replace=False)
+    df = spark.createDataFrame([(int(k), float(k % 7)) for k in keys], "k long, w double")
+    got = {r["k"]: r["w_before"] for r in ordered.prefix_totals(df, [], "k", ["w"], 16).collect()}
+    run = 0.0
+    for k in sorted(keys):
+        assert got[int(k)] == pytest.approx(run)
+        run += float(k % 7)
