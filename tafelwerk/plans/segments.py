@@ -125,7 +125,7 @@ def kmeans_segment_sweep(spark: SparkSession, data_dir: str, k_min: int = 2, k_m
         out = []
         for k in range(k_min, k_max + 1):
             def fit(seed: int, k=k):
-                m = KMeans(k=k, seed=seed, maxIter=50, tol=1e-6, initMode="k-means||").fit(data)
+                m = KMeans(k=k, seed=seed, maxIter=30, tol=1e-4, initMode="k-means||").fit(data)
                 return m.summary.trainingCost, seed, m
             with ThreadPoolExecutor(max_workers=min(starts, 8)) as ex:
                 fits = list(ex.map(fit, range(1, starts + 1)))
@@ -416,7 +416,7 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, folds: int = 5,
             n = max(int(n_total * (folds - 1) / folds), 1)
             t0 = time.time()
             model = LogisticRegression(regParam=1.0 / (cval * n), standardization=False,
-                                       maxIter=200).fit(train)
+                                       maxIter=100, tol=1e-6).fit(train)
             fit_s = time.time() - t0
             scored = model.transform(data).select(
                 "fold", "label", vector_to_array("probability")[1].alias("p"), "prediction")
