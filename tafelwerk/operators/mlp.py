@@ -1,10 +1,9 @@
-"""A small fully connected network (one ReLU hidden layer, sigmoid output)
-written as column expressions.
+"""A small fully connected network (one ReLU hidden layer, sigmoid output).
 
-The weights are a handful of numbers held on the driver; forward pass, loss
-and the analytic gradient of the mean binary cross-entropy are JVM
-expressions inside one aggregate, so a training step is one distributed
-pass over the data with partial sums per task.
+The weights are a handful of numbers held on the driver. Scoring is a
+column expression; the loss and the analytic gradient of the mean binary
+cross-entropy are summed per partition over Arrow batches, so a training
+step is one distributed pass over the data.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,54 +48,42 @@ def forward(net: Network, inputs: list[Column]) -> tuple[list[Column], Column]:
     return h, 1 / (1 + F.exp(-z))
 
 
-def weight_frame(spark, net: Network) -> DataFrame:
-    """The weights as one row of columns w0..wK (Network.flat order)."""
-    v = [float(x) for x in net.flat()]
-    return spark.createDataFrame([tuple(v)], ", ".join(f"w{i} double" for i in range(len(v))))
-
-
 def loss_and_gradient(df: DataFrame, net: Network, inputs: list[str], label: str) -> tuple[float, np.ndarray]:
     """Mean binary cross-entropy and its gradient (ordered as Network.flat)
-    over all rows of ``df``, in one aggregate.
+    over all rows of ``df``.
 
-    The weights enter as columns of a broadcast one-row frame rather than as
-    literals, so every training step reuses the same generated code."""
+    Each partition runs the forward and backward pass vectorised over its
+    Arrow batches and emits one row of partial sums (rows, loss, gradient);
+    only those rows, one per partition, reach the driver. A training step is
+    therefore a single stage without a shuffle."""
     hidden, n_in = net.w1.shape
-    weights = weight_frame(df.sparkSession, net)
-    x_df = (df.withColumn("_one", F.lit(1))
-            .join(F.broadcast(weights.withColumn("_one", F.lit(1))), "_one"))
-    wc = lambda i: F.col(f"w{i}")
-    W1 = lambda k, j: wc(k * n_in + j)
-    B1 = lambda k: wc(hidden * n_in + k)
-    W2 = lambda k: wc(hidden * n_in + hidden + k)
-    B2 = wc(hidden * n_in + 2 * hidden)
-    # The forward pass is staged as successive projections, so each
-    # expression stays small instead of repeating the whole network inside
-    # every gradient term.
-    x = [F.col(c) for c in inputs]
-    x_df = x_df.select(*inputs, F.col(label).cast("double").alias("_y"), *[
-        (sum((W1(k, j) * x[j] for j in range(n_in)), F.lit(0.0)) + B1(k)).alias(f"_a{k}")
-        for k in range(hidden)], *[W2(k).alias(f"_v{k}") for k in range(hidden)], B2.alias("_b2"))
-    x_df = x_df.select("*", *[F.greatest(F.col(f"_a{k}"), F.lit(0.0)).alias(f"_h{k}")
-                              for k in range(hidden)])
-    x_df = x_df.withColumn("_z", sum((F.col(f"_v{k}") * F.col(f"_h{k}") for k in range(hidden)),
-                                     F.lit(0.0)) + F.col("_b2"))
-    x_df = x_df.withColumn("_p", 1 / (1 + F.exp(-F.col("_z"))))
-    x_df = x_df.withColumn("_d", F.col("_p") - F.col("_y"))
-    x_df = x_df.select("*", *[(F.col("_d") * F.col(f"_v{k}")
-                               * F.when(F.col(f"_a{k}") > 0, 1.0).otherwise(0.0)).alias(f"_dh{k}")
-                              for k in range(hidden)])
-    # log(p) and log(1-p) written stably through softplus of z.
-    softplus = lambda t: F.greatest(t, F.lit(0.0)) + F.log1p(F.exp(-F.abs(t)))
-    z, y, d = F.col("_z"), F.col("_y"), F.col("_d")
-    loss = y * softplus(-z) + (1 - y) * softplus(z)
-    grads = [F.col(f"_dh{k}") * x[j] for k in range(hidden) for j in range(n_in)]
-    grads += [F.col(f"_dh{k}") for k in range(hidden)]
-    grads += [d * F.col(f"_h{k}") for k in range(hidden)]
-    grads.append(d)
-    row = x_df.agg(F.avg(loss).alias("loss"),
-                   *[F.avg(g).alias(f"g{i}") for i, g in enumerate(grads)]).first()
-    return float(row["loss"]), np.array([row[f"g{i}"] for i in range(len(grads))], dtype=float)
+    w1, b1, w2, b2 = net.w1.copy(), net.b1.copy(), net.w2.copy(), float(net.b2)
+    size = hidden * n_in + 2 * hidden + 1
+    names = ["_rows", "_loss"] + [f"_g{i}" for i in range(size)]
+
+    def partial_sums(batches):
+        acc = np.zeros(size + 2)
+        for pdf in batches:
+            x = pdf[list(inputs)].to_numpy(dtype=float)
+            y = pdf[label].to_numpy(dtype=float)
+            a = x @ w1.T + b1
+            h = np.maximum(a, 0.0)
+            z = h @ w2 + b2
+            d = 1.0 / (1.0 + np.exp(-z)) - y
+            # log(p) and log(1 - p) through softplus of z, stable for large |z|.
+            loss = y * np.logaddexp(0.0, -z) + (1.0 - y) * np.logaddexp(0.0, z)
+            dh = d[:, None] * w2[None, :] * (a > 0)
+            grad = np.concatenate([(dh[:, :, None] * x[:, None, :]).sum(0).ravel(), dh.sum(0),
+                                   (d[:, None] * h).sum(0), [d.sum()]])
+            acc += np.concatenate([[len(y), loss.sum()], grad])
+        yield pd.DataFrame([acc], columns=names)
+
+    schema = ", ".join(f"{c} double" for c in names)
+    rows = df.select(*inputs, F.col(label).cast("double").alias(label)).mapInPandas(
+        partial_sums, schema).collect()
+    total = np.sum([[r[c] for c in names] for r in rows], axis=0) if rows else np.zeros(size + 2)
+    n = total[0] or float("nan")
+    return float(total[1] / n), total[2:] / n
 
 
 @dataclass
