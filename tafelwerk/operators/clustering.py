@@ -1,8 +1,9 @@
 """Centre-based clustering operators.
 
 Centres are few (k small), so assignment is a JVM expression over literal
-centres: no join, no Python. Lloyd iterations keep only the k centres on the
-driver between jobs, so lineage never grows. The Euclidean silhouette, which
+centres. Lloyd iterations keep only the k centres on the driver between
+passes, so lineage never grows; each pass sums per partition over Arrow
+batches in a single stage. The Euclidean silhouette, which
 is quadratic in the number of points, is computed on a fine grid: points are
 summarised per (cluster, cell) and each cell's mean distance to every
 cluster is a weighted sum over occupied cells, whose number is bounded by
@@ -13,6 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,35 +31,44 @@ def nearest_centre(x: Column, y: Column, centres: Sequence[tuple[float, float]])
     return F.array_min(F.array(*cands))
 
 
-def nearest_centre_cols(x: Column, y: Column, k: int, prefix: str) -> Column:
-    """Like :func:`nearest_centre` with centre i at columns {prefix}x{i},
-    {prefix}y{i} (so changing centres does not change generated code)."""
-    cands = [F.struct(F.sqrt((x - F.col(f"{prefix}x{i}")) ** 2 + (y - F.col(f"{prefix}y{i}")) ** 2)
-                      .alias("distance"), F.lit(i + 1).alias("centre")) for i in range(k)]
-    return F.array_min(F.array(*cands))
-
-
 def lloyd_step(points: DataFrame, centres: Sequence[tuple[float, float]],
                previous: Sequence[tuple[float, float]] | None) -> list:
-    """One Lloyd pass: per centre the size and coordinate sums of its points,
-    and the number of points whose nearest centre differs from the one under
-    ``previous`` centres. One aggregate job over the points; the centres
-    arrive as a broadcast one-row frame and only a few rows come back."""
+    """One Lloyd pass over points ``(x, y)``: per centre (1-based ``c``) the
+    size and coordinate sums of its points and the number of points whose
+    nearest centre differs from the one under ``previous`` centres.
+
+    Each partition assigns its Arrow batches with numpy (lowest centre
+    number on ties) and emits one row of partial sums per centre; only those
+    rows reach the driver, so a pass is a single stage without a shuffle."""
+    now_c = np.asarray(centres, dtype=float)
+    prev_c = np.asarray(previous if previous is not None else centres, dtype=float)
     k = len(centres)
-    prev = previous if previous is not None else centres
-    vals = [float(v) for c in centres for v in c] + [float(v) for c in prev for v in c]
-    names = [f"c{a}{i}" for i in range(k) for a in "xy"] + [f"p{a}{i}" for i in range(k) for a in "xy"]
-    spark = points.sparkSession
-    cfr = spark.createDataFrame([tuple(vals)], ", ".join(f"{n} double" for n in names))
-    x = (points.withColumn("_one", F.lit(1))
-         .join(F.broadcast(cfr.withColumn("_one", F.lit(1))), "_one"))
-    now = nearest_centre_cols(F.col("x"), F.col("y"), k, "c")["centre"]
-    before = nearest_centre_cols(F.col("x"), F.col("y"), k, "p")["centre"]
-    moved = (now != before).cast("int")
-    g = x.select(now.alias("c"), "x", "y", moved.alias("moved")).groupBy("c").agg(
-        F.count(F.lit(1)).alias("size"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum("moved").alias("moved"))
-    return g.collect()
+
+    def nearest(xy: np.ndarray, c: np.ndarray) -> np.ndarray:
+        d = np.sqrt(((xy[:, None, :] - c[None, :, :]) ** 2).sum(-1))
+        return d.argmin(1)             # first minimum: the lowest centre number
+
+    def partial_sums(batches):
+        acc = np.zeros((k, 4))
+        for pdf in batches:
+            xy = pdf[["x", "y"]].to_numpy(dtype=float)
+            lab = nearest(xy, now_c)
+            moved = (lab != nearest(xy, prev_c)).astype(float)
+            for c in range(k):
+                m = lab == c
+                acc[c] += [m.sum(), xy[m, 0].sum(), xy[m, 1].sum(), moved[m].sum()]
+        yield pd.DataFrame({"c": np.arange(1, k + 1), "size": acc[:, 0], "sx": acc[:, 1],
+                            "sy": acc[:, 2], "moved": acc[:, 3]})
+
+    parts = points.select("x", "y").mapInPandas(
+        partial_sums, "c int, size double, sx double, sy double, moved double").collect()
+    totals: dict[int, list[float]] = {}
+    for r in parts:
+        t = totals.setdefault(r["c"], [0.0, 0.0, 0.0, 0.0])
+        for i, name in enumerate(("size", "sx", "sy", "moved")):
+            t[i] += r[name]
+    return [{"c": c, "size": int(t[0]), "sx": t[1], "sy": t[2], "moved": int(t[3])}
+            for c, t in sorted(totals.items()) if t[0] > 0]
 
 
 def grid_silhouette(points: DataFrame, bins: int = 64, max_cells: int = 200_000) -> DataFrame:
