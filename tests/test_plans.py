@@ -24,10 +24,19 @@ def test_relational_jobs_have_no_python_stage(spark, sf001, job):
     assert "ArrowEvalPython" not in p and "BatchEvalPython" not in p
 
 
+def _read_schema(p: str, table: str) -> set[str]:
+    import re
+    line = [ln for ln in p.splitlines() if "FileScan parquet" in ln and f"{table}.parquet" in ln][0]
+    attrs = re.search(r"FileScan parquet \[([^\]]*)\]", line).group(1)
+    return {a.split("#")[0] for a in attrs.split(",")}
+
+
 def test_scan_reads_only_needed_columns(spark, sf001):
     p = plan(flights.flights_with_carrier(spark, sf001))
-    scan = [line for line in p.splitlines() if "FileScan parquet" in line and "flights" in line][0]
-    assert "dep_delay" not in scan.split("ReadSchema")[1].split(",")[0] or "tailnum" not in scan
+    assert _read_schema(p, "flights") == {"flight_id", "carrier", "loaded_at"}
+    p = plan(flights.group_delay_summary(spark, sf001))
+    assert _read_schema(p, "flights") == {"flight_id", "carrier", "sched_dep", "dep_delay",
+                                          "arr_delay", "distance", "status", "loaded_at"}
 
 
 def test_filters_pushed_to_scan(spark, sf001):
