@@ -64,10 +64,14 @@ class RollingHash:
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(terms, out=self.sums[1:])
 
-    def of(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+    def raw(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        """Equal for equal stretches, but only the high bits are well spread."""
         found = self.sums[ends] - self.sums[starts]
         found *= powers(INVERSE, self.size)[starts][:len(found)]
-        return mixed(found)
+        return found
+
+    def of(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        return mixed(self.raw(starts, ends))
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 32 << 20
 
 
-def broadcast_if_small(df: DataFrame, row_bytes: int) -> DataFrame:
-    """``df`` with a broadcast hint when its counted rows fit ``BROADCAST_BYTES``;
-    otherwise ``df`` as it is, which Spark joins by shuffling both sides.
-    Call it on a checkpointed table, so that counting does not compute it again."""
-    return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
+def broadcast_if_small(df: DataFrame, row_bytes: int, items: str | None = None, item_bytes: int = 16) -> DataFrame:
+    """``df`` with a broadcast hint when its rows, and the elements of the array column
+    ``items``, fit ``BROADCAST_BYTES``; otherwise ``df`` as it is, which Spark joins by
+    shuffling both sides. Call it on a checkpointed table: it counts the rows."""
+    elements = F.sum(F.size(items)) if items else F.lit(0)
+    rows, elements = df.agg(F.count(F.lit(1)), elements).first()
+    return F.broadcast(df) if rows * row_bytes + (elements or 0) * item_bytes <= BROADCAST_BYTES else df
 
 
 def without_rows(df: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
