@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes worked on at once; a longer text is worked on alone and whole.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 18
 #: Odd base of the rolling hash and its inverse modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)

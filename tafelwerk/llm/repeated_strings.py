@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tafelwerk.llm.byte_arrays import RollingHash, mixed, slim_texts, text_slices
 from tafelwerk.llm.frames import broadcast_if_small
-from tafelwerk.session import materialize
+from tafelwerk.session import materialize, temporary_table
 from tafelwerk.sources.tables import read_table
 
 #: Bytes of a repeated string, and of the grams that are ranked first.
@@ -105,12 +105,15 @@ def string_ranks(texts: DataFrame, places: DataFrame) -> DataFrame:
 
 def repeated_stretches(texts: DataFrame) -> DataFrame:
     """``id`` and ``stretches``: (start, strings) of runs of repeated strings, in any order."""
-    alike = materialize(repeated(sampled_positions(texts), "gram"))
+    with temporary_table(sampled_positions(texts), "sampled_positions") as positions:
+        alike = materialize(repeated(positions, "gram"))
     kinds = materialize(alike.groupBy("gram", "reach").agg(
         F.count(F.lit(1)).alias("n"), *(F.first(c).alias(c) for c in ("id", "start", "strings"))))
     whole = alike.join(kinds.filter("n > 1").select("gram", "reach"), ["gram", "reach"]).select("id", "start", "strings")
     # Text that differs around a repeated gram: one example of each kind is looked at closely.
-    single = repeated(string_ranks(texts, repeated(kinds, "gram").select("id", "start", "strings")), "rank")
+    differing = repeated(kinds, "gram").select("id", "start", "strings")
+    with temporary_table(string_ranks(texts, differing), "string_ranks") as ranks:
+        single = materialize(repeated(ranks, "rank").select("id", "start"))
     return whole.union(single.select("id", "start", F.lit(1))).groupBy("id").agg(
         F.collect_list(F.struct("start", "strings")).alias("stretches"))
 
