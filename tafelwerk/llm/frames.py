@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Largest table, in bytes, that the operators hint for broadcasting.
@@ -22,3 +22,9 @@ def without_rows(df: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` is not in the checkpointed table ``dropped``.
     Rows with a null key stay."""
     return df.join(broadcast_if_small(dropped.select(key), 16), key, "left_anti").select(df.columns)
+
+
+def draw(column: str) -> Column:
+    """A number from 0 to 1 that depends on the value of ``column`` alone. Keeping rows below
+    n / count gives about n rows, whichever tasks they are in."""
+    return F.shiftrightunsigned(F.xxhash64(column), 11) / float(1 << 53)

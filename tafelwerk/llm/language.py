@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tafelwerk.llm.byte_arrays import KINDS, slim_texts, text_slices
+from tafelwerk.llm.frames import draw
 from tafelwerk.session import materialize
 from tafelwerk.sources.tables import read_table
 
@@ -129,8 +130,7 @@ def learning_sample(docs: DataFrame, id_col: str, lang_col: str, per_language: i
     """About ``per_language`` documents of each language, chosen by a hash of the id."""
     known = docs.filter(F.col(lang_col).isNotNull())
     shares = known.groupBy(lang_col).agg((F.lit(float(per_language)) / F.count(F.lit(1))).alias("share"))
-    chance = F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 30)) / (1 << 30)
-    return known.join(F.broadcast(materialize(shares)), lang_col).filter(chance < F.col("share"))
+    return known.join(F.broadcast(materialize(shares)), lang_col).filter(draw(id_col) < F.col("share"))
 
 
 def identify_languages(docs: DataFrame, learn: DataFrame, id_col: str = "doc_id", text_col: str = "text",

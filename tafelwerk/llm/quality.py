@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tafelwerk.llm.byte_arrays import RollingHash, slim_texts, text_slices, tokens
-from tafelwerk.llm.frames import without_rows
+from tafelwerk.llm.frames import draw, without_rows
 from tafelwerk.session import materialize
 from tafelwerk.sources.tables import read_table
 
 #: Word buckets, dimensions of a word vector, and its non-zero index entries.
 BUCKETS, DIMENSIONS, ENTRIES = 2048, 64, 4
-#: Most labelled documents that the network is fitted and calibrated on.
+#: Labelled documents, about, that the network is fitted and calibrated on.
 LABELLED_ROWS = 12_000
 HIDDEN, STEPS, RATE = 32, 250, 0.02
 
@@ -142,16 +142,16 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                    label_col: str = "quality", labelled_rows: int = LABELLED_ROWS) -> DataFrame:
     """The id and ``score``, the probability of label 1, of every document.
 
-    ``labels`` holds ids and 0/1 labels; at most ``labelled_rows`` of them, chosen by a
-    hash of the id, are fitted on, and rows with a null label or id are not. Without any
+    ``labels`` holds ids and 0/1 labels; about ``labelled_rows`` of them at most, chosen by
+    a hash of the id, are fitted on, and rows with a null label or id are not. Without any
     label all scores are 0.5. Null texts are scored as empty ones. Other columns are
     ignored, and repeated rows are scored alike.
     """
     vectors = word_vectors(docs, text_col)
     pooled = materialize(document_vectors(docs, vectors, id_col, text_col))
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label")).dropna()
-    sample = (pooled.join(known, "id").orderBy(F.xxhash64("id"), "id").limit(labelled_rows)
-              .select("vector", "label").toPandas())
+    share = labelled_rows / max(1, known.count())
+    sample = pooled.join(known.filter(draw("id") < share), "id").select("vector", "label").toPandas()
     x = np.array(sample["vector"].tolist(), np.float64).reshape(-1, DIMENSIONS)
     network = Network(x, sample["label"].to_numpy(np.float64))
 

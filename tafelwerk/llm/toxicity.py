@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tafelwerk.llm.byte_arrays import RollingHash, mixed, slim_texts, text_slices, tokens
+from tafelwerk.llm.frames import draw
 from tafelwerk.session import materialize
 from tafelwerk.sources.tables import read_table
 
-#: Most labelled documents of each class that are learned from, terms that the field
+#: Labelled documents of each class, about, that are learned from, most terms that the field
 #: weighs, and sentences that it is fitted on.
 LABELLED_PER_CLASS, TERMS, SENTENCES = 5_000, 4_000, 20_000
 #: A term is toxic evidence from this many standard deviations and this ratio on.
@@ -163,11 +164,13 @@ def most_toxic(chain: Chain, data: np.ndarray, bounds: np.ndarray) -> tuple[np.n
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str,
                        per_class: int) -> DataFrame:
-    """``id`` (the label, 0 or 1) and ``text`` of at most ``per_class`` documents of each
-    class, chosen by a hash of the id."""
+    """``id`` (the label, 0 or 1) and ``text`` of about ``per_class`` documents of each class
+    at most, chosen by a hash of the id."""
     known = labels.select(F.col(id_col).alias("key"), F.col(label_col).cast("long").alias("label")).dropna()
-    picked = [known.filter(F.col("label") == c).orderBy(F.xxhash64("key"), "key").limit(per_class) for c in (0, 1)]
-    chosen = F.broadcast(materialize(picked[0].union(picked[1])))  # at most 2 * per_class rows of two numbers
+    sizes = {r["label"]: r["count"] for r in known.filter("label in (0, 1)").groupBy("label").count().collect()}
+    share = F.when(F.col("label") == 1, per_class / sizes.get(1, 1)).otherwise(per_class / sizes.get(0, 1))
+    chosen = known.filter(F.col("label").isin(0, 1) & (draw("key") < share))
+    chosen = F.broadcast(materialize(chosen))  # about 2 * per_class rows of two numbers at most
     return materialize(slim_texts(docs, id_col, text_col).withColumnRenamed("id", "key").join(chosen, "key")
                        .select(F.col("label").alias("id"), "text"))
 
@@ -257,8 +260,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     """The id, ``score`` (0 to 1) and ``spans`` of every document.
 
     ``spans`` lists the byte offsets (start, end) in the UTF-8 text of words that are
-    toxic rather than not. ``labels`` holds ids and 0/1 labels; at most ``per_class`` of
-    each class are learned from, and null ids or labels are not. With labels of one
+    toxic rather than not. ``labels`` holds ids and 0/1 labels; about ``per_class`` of each
+    class are learned from, and null ids or labels are not. With labels of one
     class or none nothing is learned and all scores are 0. Null texts are scored as empty
     ones, repeated rows alike, and other columns are ignored.
     """
