@@ -77,7 +77,8 @@ def sampled_positions(texts: DataFrame) -> DataFrame:
 
 def repeated(rows: DataFrame, rank: str) -> DataFrame:
     """Rows whose ``rank`` another row has too."""
-    return rows.join(rows.groupBy(rank).count().filter("count > 1").select(rank), rank)
+    shared = materialize(rows.groupBy(rank).count().filter("count > 1").select(rank))
+    return rows.join(broadcast_if_small(shared, 16), rank)
 
 
 def string_ranks(texts: DataFrame, places: DataFrame) -> DataFrame:
@@ -112,8 +113,7 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
     whole = alike.join(kinds.filter("n > 1").select("gram", "reach"), ["gram", "reach"]).select("id", "start", "strings")
     # Text that differs around a repeated gram: one example of each kind is looked at closely.
     differing = repeated(kinds, "gram").select("id", "start", "strings")
-    with temporary_table(string_ranks(texts, differing), "string_ranks") as ranks:
-        single = materialize(repeated(ranks, "rank").select("id", "start"))
+    single = repeated(string_ranks(texts, differing), "rank")
     return whole.union(single.select("id", "start", F.lit(1))).groupBy("id").agg(
         F.collect_list(F.struct("start", "strings")).alias("stretches"))
 
