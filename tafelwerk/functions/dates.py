@@ -1,4 +1,4 @@
-"""Calendar conventions of German-language course material."""
+"""German calendar names and dates."""
 
 from __future__ import annotations
 
@@ -25,10 +25,10 @@ def parse_german_date(text: Column) -> Column:
     """Date from `D. Monatsname YYYY`, `DD.MM.YYYY` or `YYYY-MM-DD`; null for
     anything else or an impossible date."""
     t = F.trim(text)
-    long_form = F.regexp_extract(t, r"^(\d{1,2})\.\s*(\p{L}+)\s+(\d{4})$", 0) != ""
-    day_l = F.regexp_extract(t, r"^(\d{1,2})\.\s*(\p{L}+)\s+(\d{4})$", 1)
-    mon_l = german_month_number(F.regexp_extract(t, r"^(\d{1,2})\.\s*(\p{L}+)\s+(\d{4})$", 2))
-    year_l = F.regexp_extract(t, r"^(\d{1,2})\.\s*(\p{L}+)\s+(\d{4})$", 3)
+    long_form = F.regexp_extract(t, r"^(\d{1,2})\.\s+(\p{L}+)\s+(\d{4})$", 0) != ""
+    day_l = F.regexp_extract(t, r"^(\d{1,2})\.\s+(\p{L}+)\s+(\d{4})$", 1)
+    mon_l = german_month_number(F.regexp_extract(t, r"^(\d{1,2})\.\s+(\p{L}+)\s+(\d{4})$", 2))
+    year_l = F.regexp_extract(t, r"^(\d{1,2})\.\s+(\p{L}+)\s+(\d{4})$", 3)
     dotted = t.rlike(r"^\d{2}\.\d{2}\.\d{4}$")
     iso = t.rlike(r"^\d{4}-\d{2}-\d{2}$")
     return (F.when(long_form & mon_l.isNotNull(),

@@ -22,7 +22,7 @@ def round_half_even(x: Column, digits: int = 0) -> Column:
 
 def py_mod(a: Column, b: Column) -> Column:
     """Python's `%`: the result takes the divisor's sign."""
-    return F.pmod(a, b)
+    return (a % b + b) % b
 
 
 def clip(x: Column, lo: float, hi: float) -> Column:

@@ -91,7 +91,7 @@ def kendall_tau_b(df: DataFrame, x: str, y: str, max_x_levels: int = 100) -> Dat
     ranked = ranked.withColumn("src_total", src_total)
     below = F.col("src_before")
     above = F.col("src_total") - F.col("src_before") - F.col("src")
-    s_part = ranked.agg(F.sum(F.col("tgt") * (below - above)).cast("double").alias("S"))
+    s_part = ranked.agg(F.sum(F.col("tgt").cast("double") * (below - above)).alias("S"))
     tx = cells.groupBy(x).agg(F.sum("c").cast("double").alias("t"))
     uy = cells.groupBy(y).agg(F.sum("c").cast("double").alias("t"))
 

@@ -259,7 +259,8 @@ def binned_counts(spark: SparkSession, data_dir: str, top: int = 10, bins: int =
     x = x.withColumn("bin", (F.size(F.filter(upper, lambda b: b < F.col("hp"))) + 1).cast("int"))
     counts = x.groupBy("fuel", "bin").agg(F.count(F.lit(1)).alias("n"))
     grid = attach(fuels, breaks).select(
-        "fuel", "breaks", F.explode(F.sequence(F.lit(1), F.size("breaks") - 1)).alias("bin"))
+        "fuel", "breaks", F.explode(
+            F.slice(F.sequence(F.lit(1), F.size("breaks")), 1, F.size("breaks") - 1)).alias("bin"))
     out = grid.join(counts, ["fuel", "bin"], "left")
     return out.select(F.col("bin").cast("int").alias("bin"),
                       F.element_at("breaks", F.col("bin")).alias("lo"),

@@ -21,9 +21,10 @@ UPLOAD_COLUMNS = ["Marke", "PS", "Preis", "Alter", "Kategorie", "Kilometer"]
 
 def _fields(line: Column, delim: str) -> Column:
     """Fields of a delimited line; a field wrapped in double quotes may hold
-    the delimiter and loses its quotes."""
+    the delimiter and loses its quotes. With one delimiter put before the line,
+    every field, an empty first one too, consumes exactly one."""
     d = "\\" + delim if delim in ".^$|?*+()[]{}" else delim
-    parts = F.regexp_extract_all(line, F.lit(f'(?:^|{d})("[^"]*"|[^{d}]*)'), 1)
+    parts = F.regexp_extract_all(F.concat(F.lit(delim), line), F.lit(f'{d}("[^"]*"|[^{d}]*)'), 1)
     return F.transform(parts, lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
 
 
