@@ -1,18 +1,15 @@
-"""Text column functions: tokens, sentences, dictionary lookups.
+"""Text column functions: tokens and sentences.
 
-Dictionaries (stop words, abbreviations, emoji, sentiment scores) come from a
-lexicon table. They are collected once after a size check and used as literal
-sets and maps inside JVM expressions, so every note is processed where it
-lies, without a shuffle or a Python worker.
+Dictionaries (stop words, abbreviations, emoji, sentiment scores) are tables;
+jobs join words to them and leave the join strategy to Spark, so a dictionary
+may grow without bound.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_DICTIONARY = 200_000
-
 LETTER_RUN = r"\p{L}+"
 WORD_RUN = r"[\p{L}\p{Nd}]+"
 
@@ -37,24 +34,3 @@ def sentence_count(text: Column) -> Column:
     followed by white space or the end, counting pieces with a token."""
     pieces = F.split(text, r"(?<=[.!?])(?=\s|$)")
     return F.size(F.filter(pieces, lambda p: p.rlike(WORD_RUN))).cast("int")
-
-
-def collect_dictionary(df: DataFrame, key: str, value: str | None = None,
-                       limit: int = MAX_DICTIONARY) -> list:
-    """Rows of a small dictionary table, refusing tables above ``limit``."""
-    cols = [key] if value is None else [key, value]
-    rows = df.select(*cols).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"dictionary larger than {limit} entries")
-    return [tuple(r) for r in rows]
-
-
-def literal_map(pairs: list[tuple]) -> Column:
-    """A map literal from (key, value) pairs (first value wins for a key)."""
-    seen: dict = {}
-    for k, v in pairs:
-        if k is not None and k not in seen:
-            seen[k] = v
-    if not seen:
-        return F.create_map().cast("map<string,string>")
-    return F.create_map(*[F.lit(x) for kv in seen.items() for x in kv])

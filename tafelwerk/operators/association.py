@@ -61,26 +61,21 @@ def spearman(df: DataFrame, x: str, y: str) -> DataFrame:
     return out.withColumn("p", t_test_p(F.col("t"), F.col("n") - 2))
 
 
-def kendall_tau_b(df: DataFrame, x: str, y: str, max_x_levels: int = 100) -> DataFrame:
+def kendall_tau_b(df: DataFrame, x: str, y: str) -> DataFrame:
     """Kendall tau-b with the tie-corrected normal approximation.
 
     Concordant minus discordant pairs are counted from the (x, y) cell counts
     with two-dimensional running sums: every cell is copied once to each
-    higher x level (x must be a low-cardinality ordinal, which is checked),
-    and a running sum over y within each target level gives, per cell, the
+    higher x level (so x should be the column with fewer levels), and a running sum over y within each target level gives, per cell, the
     rows that are smaller in x and smaller (or larger) in y. No row pairs are
     formed.
     """
     cells = (df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
              .groupBy(x, y).agg(F.count(F.lit(1)).alias("c")))
-    levels = [r[0] for r in cells.select(x).distinct().orderBy(x)
-              .limit(max_x_levels + 1).collect()]
-    if len(levels) > max_x_levels:
-        raise ValueError(f"{x} has more than {max_x_levels} levels")
-    lv = F.array(*[F.lit(v) for v in levels])
+    levels = cells.agg(F.collect_set(x).alias("_levels"))
     # Source rows: a cell counted for every strictly higher x level.
-    sources = cells.select(
-        F.explode(F.filter(lv, lambda t: t > F.col(x))).alias("target"), F.col(y),
+    sources = attach(cells, levels).select(
+        F.explode(F.filter("_levels", lambda t: t > F.col(x))).alias("target"), F.col(y),
         F.col("c").alias("src"), F.lit(0).cast("bigint").alias("tgt"))
     targets = cells.select(F.col(x).alias("target"), F.col(y),
                            F.lit(0).cast("bigint").alias("src"), F.col("c").alias("tgt"))

@@ -1,9 +1,8 @@
 """Zero-filled grids for contingency tables and charts.
 
 A chart of counts needs a cell for every combination of levels, including
-empty ones. The column levels are collected after checking that there are at
-most ``max_levels`` of them, then each row-level is exploded over that bounded
-literal array, so no Cartesian join of two tables is needed.
+empty ones. The grid is the output itself, so the two tables of distinct
+levels are crossed; the counted rows are never part of that product.
 """
 
 from __future__ import annotations
@@ -13,28 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_LEVELS = 10_000
 
-
-def collect_levels(df: DataFrame, col: str, max_levels: int = MAX_LEVELS) -> list:
-    """Distinct non-null values of ``col`` in ascending order, at most ``max_levels``."""
-    rows = (df.select(col).where(F.col(col).isNotNull()).distinct()
-            .orderBy(col).limit(max_levels + 1).collect())
-    if len(rows) > max_levels:
-        raise ValueError(f"{col} has more than {max_levels} levels; too many for a grid")
-    return [r[0] for r in rows]
-
-
-def complete_grid(counts: DataFrame, row_keys: Sequence[str], col_key: str,
-                  col_levels: list, fill: dict) -> DataFrame:
+def complete_grid(counts: DataFrame, row_keys: Sequence[str], col_key: str, fill: dict,
+                  levels: DataFrame | None = None) -> DataFrame:
     """Every (row_keys..., col_key) combination of the row levels present in
-    ``counts`` and the given ``col_levels``; missing cells take ``fill``."""
+    ``counts`` and the column levels; missing cells take ``fill``. The column
+    levels are the rows of ``levels``, or the non-null ones in ``counts``."""
     row_keys = list(row_keys)
-    if not col_levels:
-        return counts.limit(0)
-    dtype = counts.schema[col_key].dataType.simpleString()
-    levels = F.array(*[F.lit(v).cast(dtype) for v in col_levels])
-    grid = counts.select(*row_keys).distinct().withColumn(col_key, F.explode(levels))
+    if levels is None:
+        levels = counts.select(col_key).where(F.col(col_key).isNotNull()).distinct()
+    grid = counts.select(*row_keys).distinct().crossJoin(levels.select(col_key))
     out = grid.join(counts, row_keys + [col_key], "left")
     for c, v in fill.items():
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit(v)))

@@ -20,10 +20,6 @@ from tafelwerk.operators.ordered import prefix_totals
 from tafelwerk.session import materialize
 from tafelwerk.operators.records import attach, join_null_safe
 
-# Above this many distinct values in one group, exact quantiles switch from
-# Spark's in-memory `percentile` merge to the distributed ranked path.
-MAX_VALUES_PER_GROUP = 1_000_000
-
 
 def value_counts(df: DataFrame, value: Column | str, by: Sequence[str] = (),
                  keep: bool = True, with_nulls: bool = False) -> DataFrame:
@@ -39,51 +35,27 @@ def value_counts(df: DataFrame, value: Column | str, by: Sequence[str] = (),
     return materialize(vc) if keep else vc
 
 
-def exact_quantiles(vc: DataFrame, by: Sequence[str], quantiles: Mapping[str, float],
-                    max_values_per_group: int = MAX_VALUES_PER_GROUP) -> DataFrame:
+def exact_quantiles(vc: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     """Exact quantiles by linear interpolation at position p(n-1), one column
     per name, from value counts ``(by..., v, cnt)``.
 
-    The widest group's number of distinct values is checked first (on the
-    kept copy made by :func:`value_counts`). Up to
-    ``max_values_per_group`` Spark's ``percentile`` with a frequency column
-    merges each group's value map in one task; beyond that the ranks are
-    found in a distributed way: bucketed running counts give every distinct
-    value its rank range, and only the few rows holding the target ranks are
-    joined back, so no task holds a whole group."""
-    by = list(by)
-    widest = vc.groupBy(*by).agg(F.count(F.lit(1)).alias("_k")).agg(F.max("_k")).first()[0] or 0
-    names = list(quantiles)
-    if widest <= max_values_per_group:
-        probs = F.array(*[F.lit(float(quantiles[k])) for k in names])
-        q = vc.groupBy(*by).agg(F.percentile(F.col("v"), probs, F.col("cnt")).alias("_q"))
-        return q.select(*by, *[F.col("_q")[i].alias(k) for i, k in enumerate(names)])
-    return ranked_quantiles(vc, by, quantiles)
-
-
-def ranked_quantiles(vc: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
-    """The distributed exact-quantile path of :func:`exact_quantiles`."""
+    Bucketed running counts give every distinct value its rank range; the
+    values at the two ranks around each position are then picked by partial
+    aggregates, so no task holds a whole group."""
     by = list(by)
-    ranked = prefix_totals(vc, by, "v", ["cnt"])
     sizes = vc.groupBy(*by).agg(F.sum("cnt").alias("_n"))
-    wanted = F.array(*[F.struct(F.lit(k).alias("name"), F.lit(float(p)).alias("p"))
-                       for k, p in quantiles.items()])
-    t = sizes.select(*by, "_n", F.inline(wanted))
-    t = (t.withColumn("h", F.col("p") * (F.col("_n") - 1))
-         .withColumn("lo", F.floor("h")).withColumn("hi", F.ceil("h")))
-    # At most two target ranks per quantile and group: a bounded list per group.
-    targets = t.groupBy(*by).agg(F.array_distinct(F.flatten(F.collect_list(F.array("lo", "hi"))))
-                                 .alias("_rs"))
-    hit = attach(ranked, targets, by).select(
-        *by, "v", F.explode(F.filter("_rs", lambda r: (r >= F.col("cnt_before"))
-                                     & (r < F.col("cnt_before") + F.col("cnt")))).alias("r"))
-    lo_v = hit.select(*by, F.col("r").alias("lo"), F.col("v").alias("v_lo"))
-    hi_v = hit.select(*by, F.col("r").alias("hi"), F.col("v").alias("v_hi"))
-    x = join_null_safe(join_null_safe(t, lo_v, by + ["lo"]), hi_v, by + ["hi"])
-    value = F.col("v_lo") + (F.col("h") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo"))
-    out = x.groupBy(*by).agg(*[F.first(F.when(F.col("name") == k, value), ignorenulls=True).alias(k)
-                               for k in quantiles])
-    return out
+    x = attach(prefix_totals(vc, by, "v", ["cnt"]), sizes, by)
+
+    def value_at(rank: Column) -> Column:
+        held = (rank >= F.col("cnt_before")) & (rank < F.col("cnt_before") + F.col("cnt"))
+        return F.max(F.when(held, F.col("v")))
+    position = {k: F.lit(float(p)) * (F.col("_n") - 1) for k, p in quantiles.items()}
+    ends = x.groupBy(*by).agg(F.max("_n").alias("_n"), *[
+        F.struct(value_at(F.floor(h)).alias("lo"), value_at(F.ceil(h)).alias("hi")).alias(k)
+        for k, h in position.items()])
+    return ends.select(*by, *[
+        (F.col(k)["lo"] + (h - F.floor(h)) * (F.col(k)["hi"] - F.col(k)["lo"])).alias(k)
+        for k, h in position.items()])
 
 
 def profile_from_counts(vc: DataFrame, by: Sequence[str] = (),

@@ -14,11 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tafelwerk.operators.records import join_null_safe
+from tafelwerk.operators.records import attach, join_null_safe
 
 DEFAULT_BUCKETS = 64
-# Whole-table running sums over at most this many rows use one window.
-SMALL_TABLE_ROWS = 200_000
 
 
 def prefix_totals(df: DataFrame, by: Sequence[str], order: str, cols: Sequence[str],
@@ -36,16 +34,7 @@ def prefix_totals(df: DataFrame, by: Sequence[str], order: str, cols: Sequence[s
         splits = df.groupBy(*by).agg(approx.alias("_splits"))
         x = join_null_safe(df, splits, by)
     else:
-        # One bounded array of split points for the whole table, and its size.
-        row = df.agg(approx.alias("_splits"), F.count(F.lit(1)).alias("_n")).first()
-        if row["_n"] <= SMALL_TABLE_ROWS:
-            # Few rows (already aggregated): one ordered window is cheaper.
-            w = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-            return df.select("*", *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(f"{c}_before")
-                                    for c in cols])
-        values = row["_splits"] if row["_splits"] is not None else []
-        x = df.withColumn("_splits", F.array(*[F.lit(float(v)) for v in values])
-                          if values else F.array().cast("array<double>"))
+        x = attach(df, df.agg(approx.alias("_splits")))
     x = x.withColumn(
         "_bucket",
         F.size(F.filter("_splits", lambda s: s < F.col(order).cast("double")))).drop("_splits")

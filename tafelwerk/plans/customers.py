@@ -17,7 +17,7 @@ from tafelwerk.functions.stats import normal_quantile
 from tafelwerk.operators.association import (kendall_tau_b, pair_correlations, pearson_r,
                                              spearman, t_statistic, t_test_p)
 from tafelwerk.operators.charts import equal_width_bin
-from tafelwerk.operators.grid import collect_levels, complete_grid
+from tafelwerk.operators.grid import complete_grid
 from tafelwerk.operators.moments import kurtosis_g2, profile_from_counts, value_counts
 from tafelwerk.operators.normality import normality_tests
 from tafelwerk.operators.ordered import prefix_totals
@@ -48,8 +48,7 @@ def crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     df = accounts(spark, data_dir).where(F.col("region").isNotNull()
                                          & F.col("segment").isNotNull())
     counts = df.groupBy("region", "segment").agg(F.count(F.lit(1)).alias("n"))
-    cells = complete_grid(counts, ["region"], "segment", collect_levels(counts, "segment"),
-                          {"n": 0})
+    cells = complete_grid(counts, ["region"], "segment", {"n": 0})
     cube = (cells.cube("region", "segment").agg(F.sum("n").alias("n"),
                                                F.grouping_id().alias("_g"))
             .withColumn("region", F.when(F.col("_g").bitwiseAND(2) > 0, F.lit("Sum"))
@@ -161,7 +160,8 @@ def faceted_histogram(spark: SparkSession, data_dir: str, bins: int = 20,
         "bin", equal_width_bin(F.col("annual_revenue").cast("double"), F.col("lo0"),
                                F.col("hi0"), bins))
     counts = b.groupBy("region", "bin").agg(F.count(F.lit(1)).alias("count"))
-    grid = complete_grid(counts, ["region"], "bin", list(range(1, bins + 1)), {"count": 0})
+    levels = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    grid = complete_grid(counts, ["region"], "bin", {"count": 0}, levels)
     w = (F.col("hi0") - F.col("lo0")) / bins
     out = attach(grid, rng)
     return out.select("region", "bin", (F.col("lo0") + (F.col("bin") - 1) * w).alias("lo"),

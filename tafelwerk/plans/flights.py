@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tafelwerk.functions.dates import GERMAN_MONTHS, GERMAN_WEEKDAYS
 from tafelwerk.functions.stats import nan_safe, nan_to_null, t_two_sided_p, t_two_sided_p_value
 from tafelwerk.operators.charts import box_numbers, equal_width_bin
-from tafelwerk.operators.grid import collect_levels, complete_grid
+from tafelwerk.operators.grid import complete_grid
 from tafelwerk.operators.moments import (exact_quantiles, kurtosis_G2, profile_from_counts,
                                          skewness_G1, value_counts)
 from tafelwerk.operators.ordered import previous_row
@@ -330,8 +330,7 @@ def bar_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current flights per carrier and status, zero cells included."""
     f = current_flights(spark, data_dir)
     counts = f.groupBy("carrier", "status").agg(F.count(F.lit(1)).alias("n"))
-    grid = complete_grid(counts, ["carrier"], "status", collect_levels(counts, "status"),
-                         {"n": 0})
+    grid = complete_grid(counts, ["carrier"], "status", {"n": 0})
     order = F.dense_rank().over(Window.orderBy("carrier"))
     return grid.select("carrier", "status", F.col("n").cast("bigint").alias("n"),
                        order.cast("int").alias("carrier_order"))
@@ -342,8 +341,7 @@ def stacked_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     shares of each origin's total."""
     f = current_flights(spark, data_dir)
     sums = f.groupBy("origin", "carrier").agg(F.sum("seats").alias("seats"))
-    grid = complete_grid(sums, ["origin"], "carrier", collect_levels(sums, "carrier"),
-                         {"seats": 0})
+    grid = complete_grid(sums, ["origin"], "carrier", {"seats": 0})
     w = Window.partitionBy("origin").orderBy("carrier")
     total = F.sum("seats").over(Window.partitionBy("origin"))
     offset = F.coalesce(F.sum("seats").over(w.rowsBetween(Window.unboundedPreceding, -1)),

@@ -488,13 +488,11 @@ FROM r
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fuel of every listing crawl as an indicator vector over all fuel
     levels in sorted order (null fuel gives all zeros)."""
-    from tafelwerk.operators.grid import collect_levels
-    from tafelwerk.operators.prepare import one_hot as indicators
     df = listings(spark, data_dir).select("listing_id", "crawled_at", "fuel")
-    levels = collect_levels(df, "fuel")
-    code = F.array_position(F.array(*[F.lit(v) for v in levels]), F.col("fuel")) - 1
-    return df.select("listing_id", "crawled_at", "fuel",
-                     indicators(code, len(levels)).alias("fuel_vector"))
+    levels = df.agg(F.array_sort(F.collect_set("fuel")).alias("_levels"))
+    vector = F.transform("_levels", lambda v: F.coalesce((v == F.col("fuel")).cast("int"), F.lit(0)))
+    return attach(df, levels).select("listing_id", "crawled_at", "fuel",
+                                     vector.alias("fuel_vector"))
 
 
 def frequency_table(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tafelwerk.functions.text import (blank_split, collect_dictionary, letter_tokens,
-                                      literal_map, sentence_count, word_tokens)
+from tafelwerk.functions.text import blank_split, letter_tokens, sentence_count, word_tokens
+from tafelwerk.operators.records import attach
 from tafelwerk.sources.tables import read_table
 
 
@@ -128,14 +128,24 @@ def tokenize_notes(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.when(F.col("note").isNotNull(), toks).alias("tokens"))
 
 
+def _joined(words: Column) -> Column:
+    """Words given as (position, word) rows of a group, joined in order."""
+    return F.array_join(F.transform(F.sort_array(F.collect_list(words)), lambda e: e["word"]), " ")
+
+
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notes without German and English stop words (exact, case-sensitive),
-    keeping order and repeats."""
-    stop = [w for (w,) in collect_dictionary(lexicon(spark, data_dir, "stop"), "word")]
-    n = notes_once(spark, data_dir)
-    kept = F.filter(blank_split(F.col("note")), lambda w: ~w.isin(stop))
-    return n.select("note_id", F.when(F.col("note").isNotNull(), F.array_join(kept, " "))
-                    .alias("cleaned"))
+    keeping order and repeats.
+
+    Notes are already spread by note_id, so putting their words together again
+    after the join moves nothing while Spark broadcasts the stop words."""
+    stop = lexicon(spark, data_dir, "stop").select(F.col("word").alias("stop")).distinct()
+    words = notes_once(spark, data_dir).select(
+        "note_id", F.col("note").isNotNull().alias("has_text"),
+        F.posexplode_outer(blank_split(F.col("note"))).alias("pos", "word"))
+    kept = F.when(F.col("stop").isNull() & F.col("word").isNotNull(), F.struct("pos", "word"))
+    return (words.join(stop, words["word"] == stop["stop"], "left").groupBy("note_id")
+            .agg(F.when(F.max("has_text"), _joined(kept)).alias("cleaned")))
 
 
 TRAILING = ",;:!?"
@@ -143,83 +153,87 @@ TRAILING = ",;:!?"
 
 def expand_abbreviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abbreviations replaced by their long forms (case-insensitive; trailing
-    `,;:!?` kept after the expansion); the whole text is returned."""
-    pairs = collect_dictionary(lexicon(spark, data_dir, "abbrev").orderBy("entry_id"),
-                               "word", "expansion")
-    m = literal_map([(w.lower(), e) for w, e in pairs if w is not None])
-    n = notes_once(spark, data_dir)
-
-    def rewrite(w: Column) -> Column:
-        core = F.regexp_replace(w, f"[{TRAILING}]+$", "")
-        suffix = F.substring(w, F.length(core) + 1, F.length(w))
-        direct = F.try_element_at(m, F.lower(w))
-        stripped = F.try_element_at(m, F.lower(core))
-        return (F.when(direct.isNotNull(), F.struct(direct.alias("w"), F.lit(1).alias("r")))
-                .when(stripped.isNotNull(), F.struct(F.concat(stripped, suffix).alias("w"),
-                                                     F.lit(1).alias("r")))
-                .otherwise(F.struct(w.alias("w"), F.lit(0).alias("r"))))
-    words = F.transform(blank_split(F.col("note")), rewrite)
-    x = n.select("note_id", "note", words.alias("_w"))
-    return x.select("note_id",
-                    F.when(F.col("note").isNotNull(),
-                           F.array_join(F.transform("_w", lambda e: e["w"]), " ")).alias("expanded"),
-                    F.when(F.col("note").isNotNull(),
-                           F.aggregate("_w", F.lit(0), lambda a, e: a + e["r"])).cast("int")
-                    .alias("n_replaced"))
+    `,;:!?` kept after the expansion); the whole text is returned. An
+    abbreviation listed twice takes its first entry."""
+    abbrev = lexicon(spark, data_dir, "abbrev").groupBy(F.lower("word").alias("key")).agg(
+        F.min_by("expansion", "entry_id").alias("expansion"))
+    core = F.regexp_replace("word", f"[{TRAILING}]+$", "")
+    words = notes_once(spark, data_dir).select(
+        "note_id", F.col("note").isNotNull().alias("has_text"),
+        F.posexplode_outer(blank_split(F.col("note"))).alias("pos", "word")).select(
+        "*", F.lower("word").alias("whole"), F.lower(core).alias("core"),
+        F.substring("word", F.length(core) + 1, F.length("word")).alias("suffix"))
+    x = (words.join(abbrev.select(F.col("key").alias("whole"), F.col("expansion").alias("direct")),
+                    "whole", "left")
+         .join(abbrev.select(F.col("key").alias("core"), F.col("expansion").alias("stripped")),
+               "core", "left"))
+    new = F.coalesce("direct", F.concat("stripped", "suffix"))
+    word = F.when(F.col("word").isNotNull(),
+                  F.struct("pos", F.coalesce(new, F.col("word")).alias("word")))
+    return x.groupBy("note_id").agg(
+        F.when(F.max("has_text"), _joined(word)).alias("expanded"),
+        F.when(F.max("has_text"), F.count(new)).cast("int").alias("n_replaced"))
 
 
 def replace_emoji(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listed emoji replaced by their names, longer emoji first."""
-    pairs = collect_dictionary(lexicon(spark, data_dir, "emoji"), "word", "expansion")
-    pairs = sorted({w: e for w, e in pairs if w}.items(), key=lambda p: (-len(p[0]), p[0]))
+    """Listed emoji replaced by their names, longer emoji first.
+
+    The list travels as one row, since Unicode bounds the number of emoji."""
+    pairs = (lexicon(spark, data_dir, "emoji").where(F.length("word") > 0)
+             .groupBy("word").agg(F.min_by("expansion", "entry_id").alias("name")))
+    listed = pairs.agg(F.sort_array(F.collect_list(
+        F.struct((-F.length("word")).alias("order"), "word", "name"))).alias("emoji"))
     n = notes_once(spark, data_dir).where(F.col("note").isNotNull())
-    emoji = F.array(*[F.struct(F.lit(w).alias("w"), F.lit(e).alias("e")) for w, e in pairs])
-    init = F.struct(F.col("note").alias("t"), F.lit(0).alias("k"))
+    present = F.filter("emoji", lambda e: F.contains(F.col("note"), e["word"]))
+    x = attach(n.select("note_id", "note"), listed).select("note_id", "note",
+                                                           present.alias("emoji"))
     step = lambda acc, e: F.struct(
-        F.replace(acc["t"], e["w"], e["e"]).alias("t"),
-        (acc["k"] + (F.length(acc["t"]) - F.length(F.replace(acc["t"], e["w"], F.lit(""))))
-         / F.length(e["w"])).cast("int").alias("k"))
-    done = F.aggregate(emoji, init, step) if pairs else init
-    x = n.select("note_id", done.alias("_r"))
-    return x.select("note_id", F.col("_r.t").alias("replaced"),
-                    F.col("_r.k").cast("int").alias("n_emoji")).where(F.col("n_emoji") > 0)
+        F.replace(acc["t"], e["word"], e["name"]).alias("t"),
+        (acc["k"] + (F.length(acc["t"]) - F.length(F.replace(acc["t"], e["word"], F.lit(""))))
+         / F.length(e["word"])).cast("int").alias("k"))
+    done = F.aggregate("emoji", F.struct(F.col("note").alias("t"), F.lit(0).alias("k")), step)
+    return x.where(F.size("emoji") > 0).select("note_id", done.alias("_r")).select(
+        "note_id", F.col("_r.t").alias("replaced"), F.col("_r.k").alias("n_emoji"))
 
 
-def _sentiment_scores(spark: SparkSession, data_dir: str) -> list[tuple]:
-    pairs = collect_dictionary(lexicon(spark, data_dir, "sentiment").orderBy("entry_id"),
-                               "word", "score")
-    return [(w.lower(), s) for w, s in pairs if w is not None]
+def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(token, value): score of every lower-cased sentiment word, the first entry's if it
+    is listed twice."""
+    return lexicon(spark, data_dir, "sentiment").where(F.col("word").isNotNull()).groupBy(
+        F.lower("word").alias("token")).agg(
+        F.min_by("score", "entry_id").cast("double").alias("value"))
 
 
 def lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Occurrences of sentiment words with their score and count × score."""
-    scores = _sentiment_scores(spark, data_dir)
-    words = sorted({w for w, _ in scores})
-    m = literal_map(scores)
-    n = notes_once(spark, data_dir)
-    hits = n.select(F.explode(F.filter(letter_tokens(F.col("note")),
-                                       lambda t: t.isin(words))).alias("token"))
-    g = hits.groupBy("token").agg(F.count(F.lit(1)).alias("count"))
-    value = F.try_element_at(m, F.col("token")).cast("double")
-    return g.select("token", "count", value.alias("value"), (F.col("count") * value).alias("weighted"))
+    """Occurrences of sentiment words with their score and count × score.
+    Tokens are counted before they meet the lexicon."""
+    tokens = notes_once(spark, data_dir).select(
+        F.explode(letter_tokens(F.col("note"))).alias("token"))
+    counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("count"))
+    return counts.join(sentiment_scores(spark, data_dir), "token").select(
+        "token", "count", "value", (F.col("count") * F.col("value")).alias("weighted"))
+
+
+def customer_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(customer_id, sentiment): mean over a customer's non-null notes of the summed scores
+    of their sentiment words."""
+    tokens = notes_once(spark, data_dir).where(F.col("note").isNotNull()).select(
+        "customer_id", F.posexplode_outer(letter_tokens(F.col("note"))).alias("pos", "token"))
+    scored = tokens.join(sentiment_scores(spark, data_dir), "token", "left")
+    # Every note has exactly one row at its first position.
+    notes = F.count_if(F.coalesce("pos", F.lit(0)) == 0)
+    return scored.groupBy("customer_id").agg(
+        (F.coalesce(F.sum("value"), F.lit(0.0)) / notes).alias("sentiment"))
 
 
 def note_sentiment_by_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean note sentiment of responders against non-responders."""
-    m = literal_map(_sentiment_scores(spark, data_dir))
-    n = notes_once(spark, data_dir).where(F.col("note").isNotNull())
-    score = F.aggregate(F.transform(letter_tokens(F.col("note")),
-                                    lambda t: F.coalesce(F.try_element_at(m, t).cast("double"),
-                                                         F.lit(0.0))),
-                        F.lit(0.0), lambda a, v: a + v)
-    per_customer = n.select("customer_id", score.alias("s")).groupBy("customer_id").agg(
-        F.avg("s").alias("s"))
     cust = read_table(spark, data_dir, "customer_accounts").where(
         F.col("responded").isNotNull()).select("customer_id", "responded")
-    x = cust.join(per_customer, "customer_id")
+    x = cust.join(customer_sentiment(spark, data_dir), "customer_id")
     return x.groupBy("responded").agg(F.count(F.lit(1)).alias("customers"),
-                                      F.avg("s").alias("mean_sentiment"),
-                                      F.stddev_samp("s").alias("sd_sentiment"))
+                                      F.avg("sentiment").alias("mean_sentiment"),
+                                      F.stddev_samp("sentiment").alias("sd_sentiment"))
 
 
 def word_frequencies(spark: SparkSession, data_dir: str, top: int = 30,
@@ -266,8 +280,8 @@ def correct_spelling(spark: SparkSession, data_dir: str, max_distance: int = 2,
     n = notes_once(spark, data_dir)
     toks = n.select(F.explode(letter_tokens(F.col("note"))).alias("word")).where(
         F.length("word") >= min_length)
-    unknown = (toks.join(known, toks["word"] == known["kword"], "left_anti")
-               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    counts = toks.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    unknown = counts.join(known, counts["word"] == known["kword"], "left_anti")
     max_len = known.agg(F.max(F.length("kword")).alias("m")).first()["m"] or 0
     uv = unknown.where(F.length("word") <= max_len + max_distance).select(
         "word", F.explode(_deletions(F.col("word"), max_distance)).alias("variant"))
@@ -300,15 +314,12 @@ def stem_word(w: Column, min_stem: int = 3) -> Column:
 
 
 def stem_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct lower-cased word reduced once to its stem by suffix
-    rules, then each note rewritten as its sequence of stems."""
-    n = notes_once(spark, data_dir).where(F.col("note").isNotNull())
-    toks = n.select("note_id", F.posexplode(letter_tokens(F.col("note"))).alias("pos", "word"))
-    stems = toks.select("word").distinct().withColumn("stem", stem_word(F.col("word")))
-    x = toks.join(stems, "word")
-    g = x.groupBy("note_id").agg(F.sort_array(F.collect_list(F.struct("pos", "stem"))).alias("_s"))
-    return g.select("note_id", F.array_join(F.transform("_s", lambda e: e["stem"]), " ")
-                    .alias("stemmed"), F.size("_s").cast("int").alias("n_words"))
+    """Every note rewritten as its sequence of lower-cased stems. A note without
+    letters gives an empty text, a null note null."""
+    words = F.transform(letter_tokens(F.col("note")), stem_word)
+    return notes_once(spark, data_dir).select(
+        "note_id", F.array_join(words, " ").alias("stemmed"),
+        F.when(F.col("note").isNotNull(), F.size(words)).cast("int").alias("n_words"))
 
 
 # Reference SQL (DuckDB, tables as views under their names) stating what the

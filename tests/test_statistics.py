@@ -170,21 +170,19 @@ def test_shapiro_wilk_separates_normal_from_skewed(spark):
     assert g["jb"] == pytest.approx(n / 6 * (g["skewness"] ** 2 + g["excess_kurtosis"] ** 2 / 4))
 
 
-def test_distributed_quantiles_equal_percentile(spark):
-    from tafelwerk.operators.moments import exact_quantiles, ranked_quantiles
+def test_exact_quantiles_equal_numpy(spark):
+    from tafelwerk.operators.moments import exact_quantiles
     rng = np.random.default_rng(13)
     rows = [("hot", float(v)) for v in rng.normal(0, 10, 5000).round(1)]
     rows += [("small", float(v)) for v in [1.0, 2.0, 2.0, 7.0]] + [("one", 3.0)] + [(None, 5.0), (None, 6.0)]
     vc = value_counts(spark.createDataFrame(rows, "g string, x double"), "x", ["g"])
     q = {"q1": 0.25, "median": 0.5, "p90": 0.9, "max": 1.0, "min": 0.0}
     a = {r["g"]: r for r in exact_quantiles(vc, ["g"], q).collect()}
-    b = {r["g"]: r for r in ranked_quantiles(vc, ["g"], q).collect()}
-    assert set(a) == set(b) == {"hot", "small", "one", None}
+    assert set(a) == {"hot", "small", "one", None}
     for g in a:
         vals = np.array([x for gg, x in rows if gg == g])
         for k, p in q.items():
-            assert b[g][k] == pytest.approx(np.quantile(vals, p), abs=1e-9)
-            assert a[g][k] == pytest.approx(b[g][k], abs=1e-9)
+            assert a[g][k] == pytest.approx(np.quantile(vals, p), abs=1e-9)
 
 
 def test_previous_row_matches_lag(spark):
@@ -202,9 +200,8 @@ def test_previous_row_matches_lag(spark):
     assert got == want
 
 
-def test_prefix_totals_whole_table_bucketed(spark, monkeypatch):
+def test_prefix_totals_whole_table_bucketed(spark):
     from tafelwerk.operators import ordered
-    monkeypatch.setattr(ordered, "SMALL_TABLE_ROWS", 0)
     rng = np.random.default_rng(19)
     keys = rng.choice(np.arange(20000), size=2500, replace=False)
     df = spark.createDataFrame([(int(k), float(k % 7)) for k in keys], "k long, w double")
