@@ -3,11 +3,11 @@
 Centres are few (k small), so assignment is a JVM expression over literal
 centres. Lloyd iterations keep only the k centres on the driver between
 passes, so lineage never grows; each pass sums per partition over Arrow
-batches in a single stage. The Euclidean silhouette, which
-is quadratic in the number of points, is computed on a fine grid: points are
-summarised per (cluster, cell) and each cell's mean distance to every
-cluster is a weighted sum over occupied cells, whose number is bounded by
-the grid, not by the data.
+batches and then per centre. The Euclidean silhouette, which is quadratic in
+the number of points, is computed on a grid: points are summarised per
+(cluster, cell) and each cell's mean distance to every cluster is a weighted
+sum over occupied cells, whose number depends on the grid, not on the number
+of points.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tafelwerk.operators.records import attach
+from tafelwerk.session import materialize
 
 
 def nearest_centre(x: Column, y: Column, centres: Sequence[tuple[float, float]]) -> Column:
@@ -38,8 +39,8 @@ def lloyd_step(points: DataFrame, centres: Sequence[tuple[float, float]],
     nearest centre differs from the one under ``previous`` centres.
 
     Each partition assigns its Arrow batches with numpy (lowest centre
-    number on ties) and emits one row of partial sums per centre; only those
-    rows reach the driver, so a pass is a single stage without a shuffle."""
+    number on ties) and emits one row of partial sums per centre; Spark adds
+    them up, so one row per centre reaches the driver."""
     now_c = np.asarray(centres, dtype=float)
     prev_c = np.asarray(previous if previous is not None else centres, dtype=float)
     k = len(centres)
@@ -61,39 +62,40 @@ def lloyd_step(points: DataFrame, centres: Sequence[tuple[float, float]],
                             "sy": acc[:, 2], "moved": acc[:, 3]})
 
     parts = points.select("x", "y").mapInPandas(
-        partial_sums, "c int, size double, sx double, sy double, moved double").collect()
-    totals: dict[int, list[float]] = {}
-    for r in parts:
-        t = totals.setdefault(r["c"], [0.0, 0.0, 0.0, 0.0])
-        for i, name in enumerate(("size", "sx", "sy", "moved")):
-            t[i] += r[name]
-    return [{"c": c, "size": int(t[0]), "sx": t[1], "sy": t[2], "moved": int(t[3])}
-            for c, t in sorted(totals.items()) if t[0] > 0]
+        partial_sums, "c int, size double, sx double, sy double, moved double")
+    totals = parts.groupBy("c").agg(
+        F.sum("size").cast("bigint").alias("size"), F.sum("sx").alias("sx"),
+        F.sum("sy").alias("sy"), F.sum("moved").cast("bigint").alias("moved"))
+    return sorted((r.asDict() for r in totals.where(F.col("size") > 0).collect()),
+                  key=lambda r: r["c"])
 
 
-def grid_silhouette(points: DataFrame, bins: int = 64, max_cells: int = 200_000) -> DataFrame:
+def grid_silhouette(points: DataFrame, cells_per_scale: int = 24) -> DataFrame:
     """Mean Euclidean silhouette of labelled points ``(x, y, cluster)``.
 
-    Points are summarised per (cluster, cell) of a ``bins`` × ``bins`` grid
-    (count and centroid). The summed distance from a cell to a cluster is the
-    count-weighted distance to that cluster's cell centroids; the error
-    shrinks with the squared cell size over the distance. The cell table is
-    bounded by the grid and the number of clusters, whatever the number of
-    points, and its size is checked before it is broadcast. Returns one row:
-    n, n_clusters, silhouette.
+    Points are summarised per (cluster, cell): count, centroid and spread. Cells
+    are equally wide around a cluster's median and grow in proportion to the
+    distance from it further out (inverse hyperbolic sine), so single far points
+    neither coarsen the grid nor add many cells. The summed distance from a cell to
+    a cluster is the count-weighted distance to that cluster's cell centroids;
+    inside a cell it follows from the spread. Returns one row: n, n_clusters,
+    silhouette.
     """
-    rng = points.agg(F.min("x").alias("x0"), F.max("x").alias("x1"),
-                     F.min("y").alias("y0"), F.max("y").alias("y1"))
-    cell = lambda v, lo, hi: F.least(
-        F.floor((v - lo) / F.greatest(hi - lo, F.lit(1e-300)) * bins), F.lit(bins - 1))
-    p = attach(points, rng).select(
-        "cluster", "x", "y", cell(F.col("x"), F.col("x0"), F.col("x1")).alias("i"),
-        cell(F.col("y"), F.col("y0"), F.col("y1")).alias("j"))
-    cells = p.groupBy("cluster", "i", "j").agg(F.count(F.lit(1)).alias("cnt"),
-                                               F.avg("x").alias("cx"), F.avg("y").alias("cy"))
-    n_cells = cells.count()
-    if n_cells > max_cells:
-        raise ValueError(f"{n_cells} occupied cells; too many for the silhouette grid")
+    quartiles = lambda c: F.percentile_approx(F.col(c).cast("double"), [0.25, 0.5, 0.75], 1000)
+    frame = points.groupBy("cluster").agg(
+        quartiles("x").alias("qx"), quartiles("y").alias("qy"),
+        F.stddev_pop("x").alias("sx"), F.stddev_pop("y").alias("sy"))
+
+    def cell(v: str) -> Column:
+        q = F.col(f"q{v}")
+        scale = F.coalesce(F.nullif((q[2] - q[0]) / 2, F.lit(0.0)),
+                           F.nullif(F.col(f"s{v}"), F.lit(0.0)), F.lit(1.0))
+        return F.floor(F.asinh((F.col(v) - q[1]) / scale) * cells_per_scale)
+    p = attach(points, frame, ["cluster"]).select(
+        "cluster", "x", "y", cell("x").alias("i"), cell("y").alias("j"))
+    cells = materialize(p.groupBy("cluster", "i", "j").agg(
+        F.count(F.lit(1)).alias("cnt"), F.avg("x").alias("cx"), F.avg("y").alias("cy"),
+        F.coalesce(F.var_samp("x") + F.var_samp("y"), F.lit(0.0)).alias("spread")))
     sizes = {int(r["cluster"]): int(r["size"]) for r in
              cells.groupBy("cluster").agg(F.sum("cnt").alias("size")).collect()}
     clusters = sorted(sizes)
@@ -102,8 +104,11 @@ def grid_silhouette(points: DataFrame, bins: int = 64, max_cells: int = 200_000)
     targets = cells.withColumn("k", F.explode(F.array(*[F.lit(k) for k in clusters])))
     pairs = targets.join(F.broadcast(sources), "k")
     d = F.sqrt((F.col("sx") - F.col("cx")) ** 2 + (F.col("sy") - F.col("cy")) ** 2)
-    sums = pairs.groupBy("cluster", "i", "j", "k").agg(F.first("cnt").alias("cnt"),
-                                                       F.sum(F.col("w") * d).alias("sd"))
+    # Two points of a filled square are on average 0.9 sqrt(2 spread) apart.
+    inside = F.when(F.col("k") == F.col("cluster"),
+                    (F.col("cnt") - 1) * 0.9 * F.sqrt(2 * F.col("spread"))).otherwise(0.0)
+    sums = pairs.groupBy("cluster", "i", "j", "k").agg(
+        F.first("cnt").alias("cnt"), (F.sum(F.col("w") * d) + F.first(inside)).alias("sd"))
     size = F.create_map(*[x for k in clusters for x in (F.lit(k), F.lit(float(sizes[k])))])
     own = F.col("k") == F.col("cluster")
     per_cell = sums.groupBy("cluster", "i", "j").agg(

@@ -79,9 +79,9 @@ def loss_and_gradient(df: DataFrame, net: Network, inputs: list[str], label: str
         yield pd.DataFrame([acc], columns=names)
 
     schema = ", ".join(f"{c} double" for c in names)
-    rows = df.select(*inputs, F.col(label).cast("double").alias(label)).mapInPandas(
-        partial_sums, schema).collect()
-    total = np.sum([[r[c] for c in names] for r in rows], axis=0) if rows else np.zeros(size + 2)
+    parts = df.select(*inputs, F.col(label).cast("double").alias(label)).mapInPandas(
+        partial_sums, schema)
+    total = np.array(parts.agg(*[F.coalesce(F.sum(c), F.lit(0.0)) for c in names]).first())
     n = total[0] or float("nan")
     return float(total[1] / n), total[2:] / n
 

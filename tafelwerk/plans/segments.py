@@ -63,9 +63,9 @@ def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean Euclidean silhouette of the nearest-centre segmentation. The
-    exact value needs all point pairs; this uses a 64 × 64 cell summary per
-    cluster (measured error 0.003, bound by the cell size), so the work does
-    not grow with the square of the number of customers."""
+    exact value needs all point pairs; this uses a summary of each cluster in
+    small cells, so the work does not grow with the square of the number of
+    customers."""
     p = customer_points(spark, data_dir).select(
         "x", "y", nearest_centre(F.col("x"), F.col("y"), CENTRES)["centre"].alias("cluster"))
     return grid_silhouette(p)

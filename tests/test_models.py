@@ -8,7 +8,9 @@ import math
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tafelwerk.operators.clustering import grid_silhouette, nearest_centre
 from tafelwerk.operators.evaluate import auc
 from tafelwerk.plans import segments, transitions
 from tafelwerk.sources.tables import table_path
@@ -166,20 +168,32 @@ def test_sample_rows_is_exact_and_stable(spark, sf001):
     assert a == b
 
 
-def test_silhouette_is_close_to_exact(spark, sf001):
-    got = segments.silhouette_score(spark, sf001).first()
-    c = _customers(sf001).dropna(subset=["income", "annual_revenue"])
-    pts = np.c_[c["income"].to_numpy(float), c["annual_revenue"].to_numpy(float) / 1000]
-    lab = np.sqrt(((pts[:, None, :] - np.array(segments.CENTRES)[None]) ** 2).sum(-1)).argmin(1)
-    d = np.sqrt(((pts[:, None, :] - pts[None]) ** 2).sum(-1))
+def _silhouette(pts, lab):
     s = []
+    sizes = {k: (lab == k).sum() for k in set(lab)}
     for i in range(len(pts)):
-        own = lab == lab[i]
-        if own.sum() <= 1:
+        d = np.sqrt(((pts - pts[i]) ** 2).sum(1))
+        if sizes[lab[i]] <= 1:
             s.append(0.0)
             continue
-        a = d[i, own].sum() / (own.sum() - 1)
-        b = min(d[i, lab == k].mean() for k in set(lab) if k != lab[i])
+        a = d[lab == lab[i]].sum() / (sizes[lab[i]] - 1)
+        b = min(d[lab == k].mean() for k in sizes if k != lab[i])
         s.append((b - a) / max(a, b))
-    assert got["n"] == len(pts) and got["n_clusters"] == len(set(lab))
-    assert got["silhouette"] == pytest.approx(np.mean(s), abs=0.01)
+    return np.mean(s)
+
+
+@pytest.mark.parametrize("far", [False, True])
+def test_silhouette_is_close_to_exact(spark, sf001, far):
+    points = segments.customer_points(spark, sf001).select("x", "y")
+    if far:                # one made-up customer far from all others
+        points = points.union(spark.createDataFrame([(60.0, 1000.0)], "x double, y double"))
+    centre = nearest_centre(F.col("x"), F.col("y"), segments.CENTRES)["centre"]
+    labelled = points.select("x", "y", centre.alias("cluster"))
+    got = grid_silhouette(labelled).first()
+    c = labelled.toPandas()
+    lab = c["cluster"].to_numpy()
+    assert got["n"] == len(c) and got["n_clusters"] == len(set(lab))
+    want = _silhouette(c[["x", "y"]].to_numpy(float), lab)
+    assert got["silhouette"] == pytest.approx(want, abs=0.002)
+    if not far:
+        assert segments.silhouette_score(spark, sf001).first() == got
