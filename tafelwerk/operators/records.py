@@ -48,6 +48,6 @@ def attach(df: DataFrame, stats: DataFrame, by: Sequence[str] = ()) -> DataFrame
     by = list(by)
     if by:
         return join_null_safe(df, stats, by)
-    return (df.withColumn("_one", F.lit(1))
-            .join(F.broadcast(stats.withColumn("_one", F.lit(1))), "_one")
-            .drop("_one"))
+    return (df.withColumn("_attached", F.lit(1))
+            .join(F.broadcast(stats.withColumn("_attached", F.lit(1))), "_attached")
+            .drop("_attached"))

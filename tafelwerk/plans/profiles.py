@@ -76,16 +76,12 @@ def _binned(df: DataFrame, measure: str, cat: str, bins: int = 5) -> DataFrame:
 
 
 def two_variable_profile(spark: SparkSession, data_dir: str, measure: str = "annual_revenue",
-                         category: str = "segment", min_distinct_for_bins: int = 10) -> DataFrame:
+                         category: str = "segment") -> DataFrame:
     """Group statistics, shared-bin histograms, boxes ordered by mean (five
-    lowest and highest when over ten levels) and, for a measure with more
-    than ten distinct values, equal-frequency binned counts."""
+    lowest and highest when over ten levels) and equal-frequency binned counts."""
     df = accounts(spark, data_dir).where(F.col(measure).isNotNull() & F.col(category).isNotNull())
     parts = [_group_stats(df, measure, category), _histograms(df, measure, category),
-             _boxes(df, measure, category)]
-    distinct = df.select(measure).distinct().limit(min_distinct_for_bins + 1).count()
-    if distinct > min_distinct_for_bins:
-        parts.append(_binned(df, measure, category))
+             _boxes(df, measure, category), _binned(df, measure, category)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
