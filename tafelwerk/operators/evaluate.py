@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,3 +72,15 @@ def binary_metrics(tp: Column, fp: Column, tn: Column, fn: Column, n: Column) ->
         "f1_macro": (f1 + f1_neg) / 2,
         "mcc": F.when(denom > 0, (tp * tn - fp * fn) / F.sqrt(denom)),
     }
+
+
+def regression_quality(model: Model, data: DataFrame, target: str, by: Sequence[str] = ()) -> DataFrame:
+    """(by..., metric, n, value) of any fitted regression model on ``data``: `rmse` and
+    `rsq`, the squared correlation of true and estimated values, null if either is constant."""
+    t, e = F.col(target), F.col(model.getPredictionCol())
+    g = model.transform(data).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"), F.sqrt(F.avg((t - e) * (t - e))).alias("_rmse"),
+        F.try_divide(F.regr_sxy(t, e), F.sqrt(F.regr_sxx(t, e) * F.regr_syy(t, e))).alias("_r"))
+    metrics = F.array(F.struct(F.lit("rmse").alias("metric"), F.col("_rmse").alias("value")),
+                      F.struct(F.lit("rsq").alias("metric"), (F.col("_r") * F.col("_r")).alias("value")))
+    return g.select(*by, "n", F.inline(metrics)).select(*by, "metric", "n", "value")

@@ -1,9 +1,10 @@
-"""A small fully connected network (one ReLU hidden layer, sigmoid output).
+"""A small fully connected network with one hidden layer: ReLU units and a sigmoid
+output for classes, or tanh units and a linear output for amounts.
 
 The weights are a handful of numbers held on the driver. Scoring is a
-column expression; the loss and the analytic gradient of the mean binary
-cross-entropy are summed per partition over Arrow batches, so a training
-step is one distributed pass over the data.
+column expression; the mean loss and its analytic gradient are summed per
+partition over Arrow batches, so a training step is one distributed pass over
+the data.
 """
 
 from __future__ import annotations
@@ -48,9 +49,18 @@ def forward(net: Network, inputs: list[Column]) -> tuple[list[Column], Column]:
     return h, 1 / (1 + F.exp(-z))
 
 
-def loss_and_gradient(df: DataFrame, net: Network, inputs: list[str], label: str) -> tuple[float, np.ndarray]:
-    """Mean binary cross-entropy and its gradient (ordered as Network.flat)
-    over all rows of ``df``.
+# Hidden units: value and derivative at a. Losses: value and derivative at the output z.
+ACTIVATIONS = {"relu": lambda a: (np.maximum(a, 0.0), a > 0),
+               "tanh": lambda a: (np.tanh(a), 1.0 - np.tanh(a) ** 2)}
+# The log-loss takes log(p) and log(1 - p) through softplus of z, stable for large |z|.
+LOSSES = {"cross_entropy": lambda z, y: (y * np.logaddexp(0.0, -z) + (1.0 - y) * np.logaddexp(0.0, z),
+                                         1.0 / (1.0 + np.exp(-z)) - y),
+          "squared": lambda z, y: ((z - y) ** 2, 2.0 * (z - y))}
+
+
+def loss_and_gradient(df: DataFrame, net: Network, inputs: list[str], label: str,
+                      activation: str = "relu", loss: str = "cross_entropy") -> tuple[float, np.ndarray]:
+    """Mean loss and its gradient (ordered as Network.flat) over all rows of ``df``.
 
     Each partition runs the forward and backward pass vectorised over its
     Arrow batches and emits one row of partial sums (rows, loss, gradient);
@@ -58,6 +68,7 @@ def loss_and_gradient(df: DataFrame, net: Network, inputs: list[str], label: str
     therefore a single stage without a shuffle."""
     hidden, n_in = net.w1.shape
     w1, b1, w2, b2 = net.w1.copy(), net.b1.copy(), net.w2.copy(), float(net.b2)
+    unit, row_loss = ACTIVATIONS[activation], LOSSES[loss]
     size = hidden * n_in + 2 * hidden + 1
     names = ["_rows", "_loss"] + [f"_g{i}" for i in range(size)]
 
@@ -66,16 +77,12 @@ def loss_and_gradient(df: DataFrame, net: Network, inputs: list[str], label: str
         for pdf in batches:
             x = pdf[list(inputs)].to_numpy(dtype=float)
             y = pdf[label].to_numpy(dtype=float)
-            a = x @ w1.T + b1
-            h = np.maximum(a, 0.0)
-            z = h @ w2 + b2
-            d = 1.0 / (1.0 + np.exp(-z)) - y
-            # log(p) and log(1 - p) through softplus of z, stable for large |z|.
-            loss = y * np.logaddexp(0.0, -z) + (1.0 - y) * np.logaddexp(0.0, z)
-            dh = d[:, None] * w2[None, :] * (a > 0)
+            h, slope = unit(x @ w1.T + b1)
+            losses, d = row_loss(h @ w2 + b2, y)
+            dh = d[:, None] * w2[None, :] * slope
             grad = np.concatenate([(dh[:, :, None] * x[:, None, :]).sum(0).ravel(), dh.sum(0),
                                    (d[:, None] * h).sum(0), [d.sum()]])
-            acc += np.concatenate([[len(y), loss.sum()], grad])
+            acc += np.concatenate([[len(y), losses.sum()], grad])
         yield pd.DataFrame([acc], columns=names)
 
     schema = ", ".join(f"{c} double" for c in names)
@@ -106,3 +113,19 @@ class Adam:
         m_hat = self.m / (1 - self.beta1 ** self.t)
         v_hat = self.v / (1 - self.beta2 ** self.t)
         return w - self.rate * m_hat / (np.sqrt(v_hat) + self.eps)
+
+
+@dataclass
+class Momentum:
+    """Steps along a moving average of gradients, at a rate halved every ``halve_every`` steps."""
+    rate: float = 0.05
+    keep: float = 0.9
+    halve_every: int = 50
+    m: np.ndarray | float = 0.0
+    t: int = 0
+
+    def step(self, w: np.ndarray, g: np.ndarray) -> np.ndarray:
+        self.m = self.keep * self.m + (1 - self.keep) * g
+        rate = self.rate * 0.5 ** (self.t // self.halve_every)
+        self.t += 1
+        return w - rate * self.m

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tafelwerk.operators.records import attach, join_null_safe
+from tafelwerk.session import materialize
 
 DEFAULT_BUCKETS = 64
 
@@ -87,3 +88,17 @@ def previous_row(df: DataFrame, by: Sequence[str], order: Sequence[str], carry:
         x = x.withColumn(f"prev_{c}", F.when(F.col("_first"), F.col("_before")[c])
                          .otherwise(F.col(f"_lag_{c}")))
     return x.drop("_key", "_bucket", "_first", "_before", *[f"_lag_{c}" for c in carry])
+
+
+def positions(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Add ``name`` = position from 1 in ``order``, whose columns together identify a row.
+
+    Rows are split into ordered ranges of the whole key, so equal values of its first
+    column spread too; each range is numbered by itself behind the rows of earlier ones."""
+    x = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = x.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return attach(x.withColumn(name, within), before, ["_range"]).withColumn(
+        name, F.col(name) + F.col("_before")).drop("_range", "_before")

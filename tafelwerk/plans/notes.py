@@ -322,6 +322,45 @@ def stem_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("note").isNotNull(), F.size(words)).cast("int").alias("n_words"))
 
 
+SEED_LENGTH = 3
+
+
+def _folded(text) -> Column:
+    """Lower case without a change of length: a capital dotted I, whose lower case has two
+    characters, becomes a character of its own."""
+    return F.lower(F.translate(text, "\u0130", "\u0001"))
+
+
+def locate_sentiment_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and how often each sentiment word occurs in every note, also inside longer
+    words: count and character positions from 1, case ignored.
+
+    The short strings at which a note and a word begin to agree are joined first, so
+    a note is searched only for words that may occur in it, whatever the lexicon's size."""
+    words = lexicon(spark, data_dir, "sentiment").where(F.length("word") > 0).select(
+        "word", _folded("word").alias("_w")).distinct().withColumn("_seed", F.left("_w", F.lit(SEED_LENGTH)))
+    notes = notes_once(spark, data_dir).where(F.col("note").isNotNull()).select(
+        "note_id", _folded("note").alias("_t"))
+    grams = F.regexp_extract_all("_t", F.lit(f"(?s)(?=(.{{1,{SEED_LENGTH}}}))"), F.lit(1))
+    seeds = F.flatten(F.transform(F.array_distinct(grams), lambda g: F.transform(
+        F.sequence(F.lit(1), F.lit(SEED_LENGTH)), lambda n: F.left(g, n))))
+    candidates = notes.select("note_id", F.explode(F.array_distinct(seeds)).alias("_seed")).join(
+        words, "_seed").select("note_id", "word", "_w")
+    x = candidates.join(notes, "note_id").where(F.contains("_t", "_w"))
+    quoted = F.concat(F.lit(r"\Q"), F.replace("_w", F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    pieces = F.split("_t", quoted, -1)
+    x = x.withColumn("_gaps", F.transform(pieces, lambda p: F.length(p)))
+    start = F.struct(F.array().cast("array<int>").alias("starts"), F.lit(1).alias("next"))
+    starts = F.aggregate(
+        F.slice("_gaps", F.lit(1), F.size("_gaps") - 1), start,
+        lambda acc, gap: F.struct(F.concat(acc["starts"], F.array(acc["next"] + gap)).alias("starts"),
+                                  (acc["next"] + gap + F.length("_w")).alias("next")),
+        lambda acc: acc["starts"])
+    x = x.select("note_id", "word", F.length("_w").alias("_n"), starts.alias("starts"))
+    return x.select("note_id", "word", F.size("starts").alias("n"), F.get("starts", F.lit(0)).alias("first_start"),
+                    (F.get("starts", F.lit(0)) + F.col("_n") - 1).alias("first_end"), "starts")
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what the
 # jobs above return; tests compare each job with its statement.
 

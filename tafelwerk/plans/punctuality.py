@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tafelwerk.functions.scalar import round_half_even
 from tafelwerk.functions.stats import nan_to_null
 from tafelwerk.operators.moments import profile_from_counts, value_counts
 from tafelwerk.operators.records import join_null_safe
 from tafelwerk.plans.flights import current_flights, normalise_flights
+from tafelwerk.session import materialize, scratch_path
 from tafelwerk.sources.tables import read_table
 
 
@@ -78,6 +80,34 @@ def month_end_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.withColumn("change", F.col("current_mean") - F.col("closed_mean"))
 
 
+NAME_WIDTH = 25
+
+
+def punctuality_bulletin(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Monthly punctuality bulletin, written as plain text in order of month and carrier:
+    name, month, flights, share of arrivals less than 15 minutes late and mean delay.
+
+    Returns the lines with their carrier and month."""
+    per = current_flights(spark, data_dir).groupBy(
+        "carrier", F.trunc(F.col("sched_dep").cast("date"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("flights"), F.count("arr_delay").alias("arrived"),
+        F.count_if(F.col("arr_delay") < 15).alias("on_time"), F.avg("arr_delay").alias("mean"))
+    names = read_table(spark, data_dir, "carriers").select("carrier", "name")
+    x = per.join(names, "carrier", "left").withColumn("name", F.coalesce("name", "carrier"))
+    mean = round_half_even(F.col("mean"), 1)
+    share = round_half_even(F.try_divide(100 * F.col("on_time"), F.col("arrived")), 1)
+    line = F.concat_ws(
+        " | ", F.when(F.length("name") < NAME_WIDTH, F.rpad("name", NAME_WIDTH, " ")).otherwise(F.col("name")),
+        F.date_format("month", "MM.yyyy"), F.format_string("%,d", "flights"),
+        F.when(F.col("arrived") > 0, F.format_string("%.1f%%", share)).otherwise("-"),
+        F.when(F.col("arrived") > 0, F.format_string("%+.1f", F.when(mean == 0, 0.0).otherwise(mean)))
+        .otherwise("-"))
+    lines = materialize(x.select("carrier", "month", line.alias("line")))
+    path = output_path or scratch_path(spark, "punctuality_bulletin")
+    lines.orderBy("month", "carrier").select("line").write.text(path)
+    return lines
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what the
 # jobs above return; tests compare each job with its statement.
 
@@ -122,3 +152,15 @@ SELECT t.carrier, t.month, count(b.flight_id) AS closed_flights, count(*) AS cur
        avg(was) AS closed_mean, avg(now) AS current_mean, avg(now) - avg(was) AS change
 FROM t LEFT JOIN b USING (flight_id) GROUP BY t.carrier, t.month
 """
+
+PUNCTUALITY_BULLETIN_SQL = """
+WITH f AS (SELECT upper(trim(carrier)) AS carrier, CAST(date_trunc('month', sched_dep) AS DATE) AS month,
+                  CASE WHEN NOT isnan(arr_delay) THEN arr_delay END AS d
+           FROM (SELECT DISTINCT ON (flight_id) * FROM flights ORDER BY flight_id, loaded_at DESC))
+, g AS (SELECT carrier, month, count(*) AS n, count(d) AS k, round_even(100 * count(*) FILTER (WHERE d < 15) / count(d), 1) AS share,
+               round_even(avg(d), 1) AS mean FROM f GROUP BY ALL)
+SELECT carrier, month, concat_ws(' | ', coalesce(name, carrier) || repeat(' ', 25 - length(coalesce(name, carrier))),
+       strftime(month, '%m.%Y'), format('{:,}', n), CASE WHEN k > 0 THEN printf('%.1f%%', share) ELSE '-' END,
+       CASE WHEN k > 0 THEN printf('%+.1f', CASE WHEN mean = 0 THEN 0.0 ELSE mean END) ELSE '-' END) AS line
+FROM g LEFT JOIN carriers USING (carrier)
+"""

@@ -16,11 +16,11 @@ import numpy as np
 from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tafelwerk.operators.clustering import grid_silhouette, lloyd_step, nearest_centre
-from tafelwerk.operators.evaluate import auc
+from tafelwerk.operators.evaluate import auc, regression_quality
 from tafelwerk.operators.mlp import Adam, Network, forward, loss_and_gradient
 from tafelwerk.operators.ordered import prefix_totals
 from tafelwerk.operators.records import attach
@@ -235,6 +235,19 @@ RFF_FEATURES = 400
 RFF_SEED = 7
 
 
+def fourier_features(columns: list[str], gamma: float) -> Column:
+    """Random features whose scalar product approximates exp(-gamma |u - v|²)."""
+    rng = np.random.default_rng(RFF_SEED)
+    w = rng.normal(0.0, math.sqrt(2 * gamma), size=(RFF_FEATURES, len(columns)))
+    b = rng.uniform(0.0, 2 * math.pi, size=RFF_FEATURES)
+    weights = [F.array(*[F.lit(float(v)) for v in w[:, j]]) for j in range(len(columns))]
+    bias = F.array(*[F.lit(float(v)) for v in b])
+    scale = math.sqrt(2.0 / RFF_FEATURES)
+    return F.transform(F.sequence(F.lit(0), F.lit(RFF_FEATURES - 1)), lambda k: F.lit(scale) * F.cos(
+        sum((F.element_at(weights[j], k + 1) * F.col(c) for j, c in enumerate(columns)), F.lit(0.0))
+        + F.element_at(bias, k + 1)))
+
+
 def kernel_svm_classifier(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
     """RBF-kernel soft-margin classifier: random Fourier features
     (cos(w·z + b) with w ~ N(0, 2 gamma I)) approximate the kernel
@@ -245,16 +258,7 @@ def kernel_svm_classifier(spark: SparkSession, data_dir: str, c: float = 1.0) ->
     train = data.where(F.col("split") == "train")
     var = train.select(F.explode(F.array(*Z)).alias("v")).agg(F.var_pop("v")).first()[0] or 1.0
     gamma = 1.0 / (len(Z) * var)
-    rng = np.random.default_rng(RFF_SEED)
-    w = rng.normal(0.0, math.sqrt(2 * gamma), size=(RFF_FEATURES, len(Z)))
-    b = rng.uniform(0.0, 2 * math.pi, size=RFF_FEATURES)
-    cols = [F.array(*[F.lit(float(v)) for v in w[:, j]]) for j in range(len(Z))]
-    bias = F.array(*[F.lit(float(v)) for v in b])
-    scale = math.sqrt(2.0 / RFF_FEATURES)
-    feats = F.transform(F.sequence(F.lit(0), F.lit(RFF_FEATURES - 1)), lambda k: F.lit(scale) * F.cos(
-        sum((F.element_at(cols[j], k + 1) * F.col(Z[j]) for j in range(len(Z))), F.lit(0.0))
-        + F.element_at(bias, k + 1)))
-    data = data.withColumn("features", array_to_vector(feats)).withColumn(
+    data = data.withColumn("features", array_to_vector(fourier_features(Z, gamma))).withColumn(
         "label", F.col("responded").cast("double"))
     train = data.where(F.col("split") == "train")
     n = train.count()
@@ -318,7 +322,7 @@ def mlp_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return x.select("customer_id", *[h[k].alias(f"h{k + 1}") for k in range(3)], p.alias("p"))
 
 
-def _param_rows(g: np.ndarray) -> list[tuple]:
+def network_rows(g: np.ndarray) -> list[tuple]:
     net = Network.from_flat(g, 3, 2)
     rows = [("W1", i + 1, j + 1, float(net.w1[i, j])) for i in range(3) for j in range(2)]
     rows += [("b1", i + 1, 0, float(net.b1[i])) for i in range(3)]
@@ -331,7 +335,7 @@ def mlp_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean cross-entropy gradient of every weight over the labelled customers."""
     x = _mlp_inputs(spark, data_dir).where(F.col("responded").isNotNull())
     _, g = loss_and_gradient(x, START, ["z1", "z2"], "responded")
-    return spark.createDataFrame(_param_rows(g), "param string, i int, j int, grad double")
+    return spark.createDataFrame(network_rows(g), "param string, i int, j int, grad double")
 
 
 def mlp_train(spark: SparkSession, data_dir: str, steps: int = 100, rate: float = 0.05) -> DataFrame:
@@ -531,15 +535,8 @@ def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
                    F.col("annual_revenue").cast("double").alias("label"),
                    F.when(F.col("customer_id") % 5 == 0, "test").otherwise("train").alias("dataset"))
     model = LinearRegression(maxIter=100, regParam=0.0).fit(df.where(F.col("dataset") == "train"))
-    pred = model.transform(df)
-    t, e = F.col("label"), F.col("prediction")
-    g = pred.groupBy("dataset").agg(F.count(F.lit(1)).alias("n"),
-                                    F.sqrt(F.avg((t - e) * (t - e))).alias("rmse"),
-                                    F.try_divide(F.regr_sxy(t, e), F.sqrt(F.regr_sxx(t, e) * F.regr_syy(t, e)))
-                                    .alias("r"))
-    rows = F.array(F.struct(F.lit("rmse").alias("metric"), F.col("rmse").alias("value")),
-                   F.struct(F.lit("rsq").alias("metric"), (F.col("r") * F.col("r")).alias("value")))
-    return g.select(F.lit("linear_income_age_visits").alias("model"), "dataset", F.inline(rows), "n")
+    return regression_quality(model, df, "label", ["dataset"]).select(
+        F.lit("linear_income_age_visits").alias("model"), "dataset", "metric", "value", "n")
 
 
 def polynomial_regression(spark: SparkSession, data_dir: str, degrees=(1, 3, 10),

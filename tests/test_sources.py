@@ -6,23 +6,20 @@ from tafelwerk.sources.delimited import sequence_table
 from tafelwerk.sources.html import extract_html_tables
 
 # A made-up page for the test.
-PAGE = """<html><body><p>Preise</p>
-<table class="x"><tr><th>Marke</th><th>PS</th></tr>
-<tr><td>Audi &amp; Co</td><td> 150 </td></tr>
-<tr><td><b>VW</b></td><td>90</td></tr></table>
-<TABLE><TR><TD>a</TD></TR></TABLE></body></html>"""
+PAGE = """<html><body><p>Preise</p><!-- <table><tr><td>x</td></tr><tr><td>y</td></tr></table> -->
+<table class="a>b"><thead><tr><th>Marke</th><th>PS<br>neu</th></tr></thead>
+<tr><td>Audi &amp; Co</td><td> 150&nbsp;&#8364; </td></tr>
+<tr><td><b>V</b>W</td><td></td><td>1 &lt;b&gt; 2</td></tr></table>
+<TABLE><TR><TD>a</TD></TR></TABLE><Table><tr></tr><TR><TD>z</TD></TR></table></body></html>"""
 
 
 def test_html_cells(spark):
     pages = spark.createDataFrame([(1, PAGE), (2, "<p>no table</p>"), (3, None)], "page_id long, html string")
-    got = {(r["page"], r["table"], r["row"], r["column"]): (r["header"], r["text"])
-           for r in extract_html_tables(pages).collect()}
-    assert got[(1, 1, 1, 1)] == (True, "Marke")
-    assert got[(1, 1, 2, 1)] == (False, "Audi & Co")
-    assert got[(1, 1, 2, 2)] == (False, "150")
-    assert got[(1, 1, 3, 1)] == (False, "VW")
-    assert got[(1, 2, 1, 1)] == (True, "a")
-    assert len(got) == 7
+    got = {tuple(r)[:4]: (r["header"], r["text"]) for r in extract_html_tables(pages, "page_id").collect()}
+    assert got == {
+        (1, 1, 1, 1): ("Marke", "Audi & Co"), (1, 1, 1, 2): ("PS neu", "150 €"),
+        (1, 1, 2, 1): ("Marke", "VW"), (1, 1, 2, 2): ("PS neu", ""), (1, 1, 2, 3): (None, "1 <b> 2"),
+        (1, 3, 1, 1): (None, "z")}
 
 
 def test_sequences(spark):

@@ -4,10 +4,13 @@ below are made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
 from tafelwerk.plans import notes
+from tafelwerk.plans.notes import locate_sentiment_words
+from tafelwerk.sources.tables import read_table
 from tests.helpers import data_folder
 
 NOTE_SCHEMA = "note_id long, customer_id long, noted_at timestamp_ntz, channel string, author string, note string"
@@ -112,3 +115,35 @@ def test_contact_history_and_channels(spark, folder):
 def test_stem_corpus_rewrites_each_note(spark, folder):
     got = by_id(notes.stem_corpus(spark, folder))
     assert got[3]["n_words"] == 1 and got[1]["n_words"] == 10
+
+
+def test_sentiment_words_are_found_wherever_they_occur(spark):
+    # Made-up notes and words: overlaps, other letters, emoji, quoting, short words.
+    notes = [(1, "Gut, sehr gut und GUTE Güter"), (1, "Gut, sehr gut und GUTE Güter"), (2, None), (3, ""),
+             (4, "😀 anana\nanananas a.b"), (5, "İ gut"), (6, "x\\Ey")]
+    words = [("gut", "sentiment"), ("gut", "sentiment"), ("ana", "sentiment"), ("a.b", "sentiment"), ("x", "sentiment"),
+             ("\\Ey", "sentiment"), ("sehr", "stopword"), (None, "sentiment"), ("", "sentiment"), ("😀", "sentiment")]
+    folder = data_folder(spark, {"contact_notes": (notes, "note_id long, note string"),
+                                 "lexicon": (words, "word string, kind string")})
+    got = {tuple(r)[:5] + (tuple(r.starts),) for r in locate_sentiment_words(spark, folder).collect()}
+    want = set()
+    for note_id, text in set(notes):
+        for word in {w for w, kind in words if w and kind == "sentiment"}:
+            starts = tuple(m.start() + 1 for m in re.finditer(re.escape(word), text or "", re.I))
+            if starts:
+                want.add((note_id, word, len(starts), starts[0], starts[0] + len(word) - 1, starts))
+    assert got == want and len(want) == 7
+
+
+def test_sentiment_word_positions_in_all_notes(spark, sf001):
+    got = {(r.note_id, r.word): list(r.starts) for r in locate_sentiment_words(spark, sf001).collect()}
+    notes = {r.note_id: r.note for r in read_table(spark, sf001, "contact_notes").collect() if r.note}
+    words = {r.word for r in read_table(spark, sf001, "lexicon").where("kind = 'sentiment'").collect()}
+    want = {}
+    for word in words:
+        pattern = re.compile(re.escape(word.lower()))
+        for note_id, note in notes.items():
+            starts = [m.start() + 1 for m in pattern.finditer(note.lower())]
+            if starts:
+                want[note_id, word] = starts
+    assert got == want
