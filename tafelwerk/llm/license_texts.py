@@ -1,5 +1,9 @@
 """Public licence texts and the usual one-line notices, by SPDX identifier."""
 
+from __future__ import annotations
+
+from importlib.resources import files
+
 #: Licence texts without their copyright lines.
 TEXTS = [
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -10,6 +14,16 @@ Software, and to permit persons to whom the Software is furnished to do so, subj
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of
 the Software.
 
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
+THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT,
+TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE."""),
+    ("MIT-0", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+associated documentation files (the "Software"), to deal in the Software without restriction, including without
+limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
+Software, and to permit persons to whom the Software is furnished to do so.
+
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
 THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
 AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT,
@@ -55,6 +69,12 @@ software.
 
 #: Notices that name a licence in one line.
 NOTICES = [
+    ("MIT", "MIT License"),
+    ("MIT", "The MIT License"),
+    ("MIT", "The MIT License (MIT)"),
+    ("ISC", "ISC License"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "This project is licensed under the MIT License."),
@@ -70,3 +90,9 @@ NOTICES = [
     ("CC0-1.0", "Released under CC0 1.0."),
     ("LicenseRef-all-rights-reserved", "All rights reserved."),
 ]
+
+
+def stored_texts() -> list[tuple[str, str]]:
+    """The longer licence texts, one file each in the folder ``spdx``."""
+    return [(file.name.removesuffix(".txt"), file.read_text("utf-8"))
+            for file in files(__package__).joinpath("spdx").iterdir() if file.name.endswith(".txt")]

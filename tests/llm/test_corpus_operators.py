@@ -155,3 +155,22 @@ def test_licenses(spark):
              "Prose.\nreleased under the MIT licence", None, "All rights"]
     got = licenses.scan_licenses(docs(spark, texts), licenses.known_licenses(spark)).orderBy("doc_id").collect()
     assert [(r.license, r.notices) for r in got] == [(name, []), (None, ["MIT"]), (None, []), (None, [])]
+
+
+def test_complete_license_files(spark):
+    mit = next(text for name, text in licenses.TEXTS if name == "MIT")
+    stored = dict(licenses.stored_texts())
+    bsd = stored["BSD-3-Clause"].split("\n\n", 1)[1]
+    files = [("MIT", "MIT License\n\nCopyright (c) Some Corporation.\n\n" + mit),
+             ("MIT", "The MIT License (MIT)\n\nCopyright Some Authors\n\n" + mit.replace("\n\n", "\0").replace("\n", " ")
+              .replace("\0", "\n\n")),
+             ("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright (c) 2020, Someone\nAll rights reserved.\n\n"
+              + bsd.replace("the University", "the copyright holder").replace("THE REGENTS", "THE COPYRIGHT HOLDERS")
+              .replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")),
+             ("Apache-2.0", stored["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2021 Someone")),
+             ("Apache-2.0", stored["Apache-2.0"].split("   APPENDIX")[0]),
+             (None, "MIT License\n\n" + mit + "\nNo use on Sundays."), (None, "The license of the public.\nFree and open."),
+             (None, "1\n" * 50_000 + "end")]
+    files += list(stored.items())
+    got = licenses.scan_licenses(docs(spark, [text for _, text in files]), licenses.known_licenses(spark))
+    assert [r.license for r in got.orderBy("doc_id").collect()] == [name for name, _ in files]
