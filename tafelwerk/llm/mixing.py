@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tafelwerk.llm.frames import broadcast_if_small
+from tafelwerk.llm.topics import topic_column
 from tafelwerk.session import materialize
 from tafelwerk.sources.tables import read_table
 
@@ -90,16 +91,12 @@ def token_count(text: Column) -> Column:
     return F.when(F.length(text) > 0, F.size(F.split(text, " "))).otherwise(0).cast("long")
 
 
-def topic(tokens: Column) -> Column:
-    """The kind of text that its length tells: note, article or long read."""
-    return F.when(tokens < 100, "note").when(tokens < 1000, "article").otherwise("long read")
-
-
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """Sample of ``docs`` raked by source, language and topic. Adds ``n_tokens``, ``topic``
-    and ``probability`` in place of columns of these names."""
-    docs = docs.withColumn("n_tokens", token_count(F.col("text"))).withColumn("topic", topic(F.col("n_tokens")))
-    return sample_mixture(docs, ["source", "lang", "topic"], "n_tokens")
+    """Sample of ``docs`` raked by source, language and topic. Adds ``n_tokens`` and ``probability``
+    in place of columns of these names, and ``topic`` from the words if there is no such column."""
+    if "topic" not in docs.columns:
+        docs = docs.withColumn("topic", topic_column(docs))
+    return sample_mixture(docs.withColumn("n_tokens", token_count(F.col("text"))), ["source", "lang", "topic"], "n_tokens")
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

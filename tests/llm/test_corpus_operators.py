@@ -149,6 +149,23 @@ def test_mixture_meets_its_targets(spark):
     assert mixing.sample_mixture(table.limit(0), ["source", "lang"], "n").count() == 0
 
 
+def test_mixture_rebalances_subjects(spark):
+    rng = random.Random(8)
+    common = sentence(rng, 40).split()
+    subjects = [sentence(rng, 60, letters).split() for letters in ("ijkl", "mnop", "qrst")]
+    rows = []
+    for i in range(3000):
+        subject = 0 if i % 10 < 8 else 1 + i % 2
+        words = rng.choices(common, k=60) + rng.choices(subjects[subject], k=40)
+        rows.append((i, " ".join(words), "s", "en", subject))
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, subject int")
+    sample = mixing.mix_documents(table).collect()
+    assert len({(r.subject, r.topic) for r in sample}) == 3 == len({r.topic for r in sample})
+    assert np.mean([r.subject == 0 for r in sample]) < 0.76  # 0.8 of all documents
+    given = mixing.mix_documents(table.withColumn("topic", F.col("subject"))).collect()
+    assert given and all(r.topic == r.subject for r in given)
+
+
 def test_licenses(spark):
     name, text = licenses.TEXTS[0]
     texts = ["Copyright (c) 2020 Someone\n\n" + text.upper().replace("SUBLICENSE", "sub-licence"),
