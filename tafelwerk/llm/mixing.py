@@ -7,6 +7,8 @@ gives every cell its share of the token budget.
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ BUDGET = 0.5
 #: Raking ends when no margin total is off its target by more than this share, or after
 #: these rounds if the targets contradict each other.
 TOLERANCE, ROUNDS = 1e-3, 30
+#: White space, and letters of Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+SPACE = r"\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+UNSPACED = (r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}"
+            r"\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}")
+TOKEN = f"[^{SPACE}{UNSPACED}]+|[{UNSPACED}]"
 
 
 def damped_targets(cells: DataFrame, margin: str, exponent: float = DAMPING) -> DataFrame:
@@ -87,8 +94,12 @@ def sample_mixture(docs: DataFrame, margins: list[str], tokens_col: str, id_col:
 
 
 def token_count(text: Column) -> Column:
-    """Words between blanks; 0 for a null or empty text."""
-    return F.when(F.length(text) > 0, F.size(F.split(text, " "))).otherwise(0).cast("long")
+    """Runs of characters between white space, and every single character of scripts that put no
+    blanks between words; 0 for a null or empty text."""
+    def count(texts: pa.Array) -> pa.Array:
+        return pc.fill_null(pc.count_substring_regex(texts, TOKEN), 0).cast(pa.int64())
+
+    return F.arrow_udf(count, "long")(text)
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:

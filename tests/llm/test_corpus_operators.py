@@ -166,6 +166,12 @@ def test_mixture_rebalances_subjects(spark):
     assert given and all(r.topic == r.subject for r in given)
 
 
+def test_token_count(spark):
+    texts = {"one two": 2, "one\ntwo\tthree  four\n": 4, " ": 0, "": 0, None: 0, "这是 中文": 4, "GPU 用 x": 3, "été\u00a0là": 2}
+    got = docs(spark, list(texts)).select("doc_id", mixing.token_count(F.col("text")).alias("n")).orderBy("doc_id")
+    assert [r.n for r in got.collect()] == list(texts.values())
+
+
 def test_licenses(spark):
     name, text = licenses.TEXTS[0]
     texts = ["Copyright (c) 2020 Someone\n\n" + text.upper().replace("SUBLICENSE", "sub-licence"),
