@@ -43,7 +43,8 @@ def test_collocations_equal_brute_force(spark, monkeypatch, shard_bytes, range_b
                         "COMPOSED_PHRASES": range_bytes // 20}.items():
         monkeypatch.setattr(c, name, value)
     rng = random.Random(6)
-    words = ["New", "york", "été", "ÉTÉ", "in", "the", "a\x00b", "\x1f", "city", "of", " x", "x-y", "..", "z,", "q\n", "\t", " "]
+    words = ["New", "york", "été", "ÉTÉ", "in", "the", "a\x00b", "\x1f", "city", "of", " x", "x-y", "..", "z,", "q\n",
+             "\t", " "]
     rows = [(" ".join(rng.choices(words, k=rng.randrange(40))), rng.choice(["en", "de", None])) for _ in range(150)]
     rows += [(None, "en"), ("", "fr"), ("the city " * 400, "en"), ("one two three", "fr")] + [("so it goes", "es")] * 12
     docs = spark.createDataFrame([(i, *row, 1, "p", 2, 3) for i, row in enumerate(rows)], SCHEMA)
