@@ -124,6 +124,12 @@ def py_index(arr: Column, i: int) -> Column:
     return F.try_element_at(arr, F.lit(i + 1) if i >= 0 else F.lit(i))
 
 
+def up_to_first(arr: Column, value) -> Column:
+    """The array up to and including the first element equal to ``value``, null without one."""
+    position = F.array_position(arr, value)
+    return F.when(position > 0, F.slice(arr, 1, position.cast("int")))
+
+
 def remove_first(arr: Column, value) -> Column:
     """list.remove: drop only the first element equal to ``value``."""
     pos = F.array_position(arr, F.lit(value))

@@ -151,3 +151,14 @@ def t_two_sided_p(t: pd.Series, df: pd.Series) -> pd.Series:
 def nan_safe(col: Column) -> Column:
     """NaN (from a UDF) back to NULL."""
     return F.nanvl(col, F.lit(None).cast("double"))
+
+
+def uniform_of(key: Column | str, seed: int, draw: int = 0) -> Column:
+    """A number from 0 to below 1 that depends on the key, the seed and the number of the draw
+    alone, not on other rows or their partitions. Different draws are independent."""
+    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(draw), key), 12) + 0.5) / float(1 << 52)
+
+
+def normal_of(key: Column | str, seed: int, draw: int = 0) -> Column:
+    """A standard normal number drawn like :func:`uniform_of`."""
+    return normal_quantile(uniform_of(key, seed, draw))

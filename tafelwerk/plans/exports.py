@@ -36,7 +36,7 @@ def snapshot_tables(spark: SparkSession, data_dir: str, root: str | None = None,
         "lexicon": read_table(spark, data_dir, "lexicon"),
     }
     save_snapshot(tables, root, name)
-    restored = load_snapshot(spark, root, name, list(tables))
+    restored = load_snapshot(spark, root, name)
     rows = []
     for t, original in tables.items():
         back = restored[t]

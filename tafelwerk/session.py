@@ -52,10 +52,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    local = tempfile.mkdtemp(prefix="tafelwerk-ckpt-")
-    spark.conf.set(CHECKPOINT_KEY, local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tafelwerk-ckpt-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -1,4 +1,4 @@
-"""Delimited text and table snapshots.
+"""Delimited text, numbered lines and table snapshots.
 
 CSV is written so that reading it back with the same options gives the same
 rows: a header line, ``NA`` for null, RFC 4180 quoting (quotes doubled),
@@ -9,12 +9,14 @@ declared category levels travel in the column metadata, which Parquet keeps.
 
 from __future__ import annotations
 
-import os
+import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tafelwerk.session import materialize
+
 LEVELS_KEY = "levels"
 
 CSV_OPTIONS = {
@@ -54,14 +56,23 @@ def levels_of(df: DataFrame) -> dict[str, list[str]]:
 
 
 def save_snapshot(tables: dict[str, DataFrame], root: str, name: str) -> None:
-    """Save named tables under snapshot ``name`` (a second save replaces it)."""
+    """Save named tables under snapshot ``name``. Each save writes a folder of its own and, last
+    of all, a list of its tables: it replaces the whole snapshot at once or, if it stops
+    before that, not at all."""
+    spark = next(iter(tables.values())).sparkSession
+    saved = time.time_ns()
     for table, df in tables.items():
-        df.write.mode("overwrite").parquet(os.path.join(root, name, table))
+        df.write.parquet(f"{root}/{name}/tables/saved={saved}/{table}")
+    listed = spark.createDataFrame([(table,) for table in tables], "table_name string").coalesce(1)
+    listed.write.parquet(f"{root}/{name}/lists/saved={saved}")
 
 
-def load_snapshot(spark: SparkSession, root: str, name: str,
-                  tables: list[str]) -> dict[str, DataFrame]:
-    return {t: spark.read.parquet(os.path.join(root, name, t)) for t in tables}
+def load_snapshot(spark: SparkSession, root: str, name: str) -> dict[str, DataFrame]:
+    """All tables of the last complete save under ``name``."""
+    lists = spark.read.parquet(f"{root}/{name}/lists")
+    complete = lists.groupBy("saved").agg(F.array_sort(F.collect_list("table_name")))
+    saved, tables = complete.orderBy(F.desc("saved")).first()
+    return {table: spark.read.parquet(f"{root}/{name}/tables/saved={saved}/{table}") for table in tables}
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
@@ -111,9 +122,28 @@ def read_xml(spark: SparkSession, path: str, schema: StructType, row_tag: str =
     return spark.read.schema(schema).option("rowTag", row_tag).xml(path)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the text files under ``path`` (column `value`)."""
-    return spark.read.text(path)
+def write_lines(df: DataFrame, column: str, path: str) -> None:
+    """Write the texts of ``column``, each followed by a line feed, in the order of ``df``: the
+    part files one after the other are one text."""
+    df.select(column).write.text(path)
+
+
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_no`` (from 1) and ``line`` of the text files under ``path``, which count as one text
+    in the order of their names. Lines end at a line feed, a carriage return or both.
+
+    Large files are read in blocks. The lines are written once with their place in their
+    block; a running total over the blocks, a small table, gives the number of each
+    block's first line."""
+    lines = materialize(spark.read.text(path).select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at")))
+    blocks = lines.groupBy("file", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    # Longer names later, so that part 100000 follows part 99999.
+    earlier = Window.orderBy(F.length("file"), "file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    return lines.join(blocks, ["file", "block"]).select(
+        (F.col("before") + F.col("at") - F.col("first") + 1).alias("line_no"), "line")
 
 
 def sequence_table(spark: SparkSession, start: float, stop: float, step: float | None = None,

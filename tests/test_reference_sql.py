@@ -10,7 +10,7 @@ import pytest
 from tests.oracle import assert_same
 
 MODULES = ["flights", "customers", "listings", "uploads", "notes", "predictions", "tuning",
-           "transitions", "segments", "punctuality", "market", "contacts", "web"]
+           "transitions", "segments", "punctuality", "market", "contacts", "web", "events", "rules"]
 
 # Sort keys of jobs whose rows are not identified by their non-float columns.
 KEYS = {
