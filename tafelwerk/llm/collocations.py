@@ -32,7 +32,7 @@ TEXT_BYTES = bytes(STOP if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else b +
                    for b in range(256))
 #: Bytes of text that a task holds, that a transducer is built from, and that a range of
 #: prefixes stands for.
-HELD_BYTES, SHARD_BYTES, RANGE_BYTES = 8 << 20, 4 << 20, 24 << 20
+HELD_BYTES, SHARD_BYTES, RANGE_BYTES = 8 << 20, 4 << 20, 8 << 20
 #: Frequent phrases, about, whose transducer is composed in one task.
 COMPOSED_PHRASES = 500_000
 #: Least count, listed phrases per language, and the share of a phrase's occurrences, in
@@ -49,19 +49,13 @@ class Transducer(NamedTuple):
     weight: np.ndarray
 
     @classmethod
-    def from_sorted(cls, phrases: np.ndarray, counts: np.ndarray) -> Transducer:
-        """Add distinct phrases in ascending order: rows of word numbers, shorter ones filled
-        up with -1. A phrase adds arcs from the first word in which it differs from the one before."""
-        new, above = np.append(True, np.zeros(len(phrases) - 1, bool)), np.full(len(phrases), -1)
-        arcs, made = [], 0
-        for depth in range(phrases.shape[1]):
-            word = phrases[:, depth]
-            new[1:] |= word[1:] != word[:-1]
-            first = np.nonzero(new & (word >= 0))[0]
-            ends = phrases[first, depth + 1] < 0 if depth + 1 < phrases.shape[1] else True
-            arcs.append((above[first], word[first], np.where(ends, counts[first], 0)))
-            above, made = made - 1 + np.cumsum(new & (word >= 0)), made + len(first)
-        return cls(*map(np.concatenate, zip(*arcs)))
+    def from_depths(cls, depth: np.ndarray, word: np.ndarray, weight: np.ndarray) -> Transducer:
+        """Arcs that each continue the last one before them of the depth above."""
+        up, at = np.full(len(depth), -1), np.arange(len(depth))
+        for above in range(WORDS - 1):
+            last = np.maximum.accumulate(np.where(depth == above, at, -1))
+            up = np.where(depth == above + 1, last, up)
+        return cls(up, word, weight)
 
     def depths(self) -> Iterator[np.ndarray]:
         """Numbers of the arcs of each depth."""
@@ -108,6 +102,17 @@ class Transducer(NamedTuple):
         return texts
 
 
+def sorted_arcs(phrases: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Depth, word and weight of the arcs of distinct phrases in ascending order: rows of word
+    numbers, shorter ones filled up with -1. A phrase adds arcs from the first word in which
+    it differs from the one before; its last arc has its count, the others have 0."""
+    new = np.ones(phrases.shape, bool)
+    new[1:] = np.logical_or.accumulate(phrases[1:] != phrases[:-1], axis=1)
+    row, depth = np.nonzero(new & (phrases >= 0))
+    ends = np.count_nonzero(phrases >= 0, axis=1)[row] == depth + 1
+    return depth, phrases[row, depth], np.where(ends, counts[row], 0)
+
+
 def whole_pieces(texts: list[bytes]) -> Iterator[bytes]:
     """The translated texts, joined and cut at ends of pieces after up to ``SHARD_BYTES``."""
     data = bytes([STOP]).join(texts).translate(TEXT_BYTES) + bytes([STOP])
@@ -148,7 +153,8 @@ def prefix_ranges(words: pa.Array, phrases: np.ndarray, ranges: int) -> np.ndarr
 
 def shard_transducers(docs: DataFrame, ranges: int) -> DataFrame:
     """Transducers of the phrases in texts (columns lang and text, as bytes), one for each
-    shard of a task and range of prefixes."""
+    shard of a task and range of prefixes. As phrases are sorted, the depths of the arcs say
+    which one each continues."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = defaultdict(list), 0
         for batch in batches:
@@ -168,32 +174,29 @@ def shard_transducers(docs: DataFrame, ranges: int) -> DataFrame:
                     yield cut(lang, words, phrases, counts)
 
     def cut(lang: str, words: pa.Array, phrases: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        place = prefix_ranges(words, phrases, ranges)
+        place, names = prefix_ranges(words, phrases, ranges), np.array(words.to_pylist(), object)
         order = np.lexsort((*phrases.T[::-1], place))
         place, phrases, counts = place[order], phrases[order], counts[order]
         edges = np.append(np.nonzero(np.append(True, place[1:] != place[:-1]))[0], len(place))
-        parts = [Transducer.from_sorted(phrases[i:j], counts[i:j]) for i, j in zip(edges, edges[1:])]
-        ends = pa.array(np.append(0, np.cumsum([len(t.up) for t in parts])), pa.int32())
-        up, word, weight = map(np.concatenate, zip(*parts))
+        parts = [sorted_arcs(phrases[i:j], counts[i:j]) for i, j in zip(edges, edges[1:])]
         return pa.RecordBatch.from_arrays(
             [pa.repeat(lang, len(parts)), pa.array(place[edges[:-1]]),
-             pa.ListArray.from_arrays(ends, pa.array(up, pa.int32())),
-             pa.ListArray.from_arrays(ends, words.take(pa.array(word))),
-             pa.ListArray.from_arrays(ends, pa.array(weight))], ["lang", "range", "up", "word", "weight"])
+             pa.array([depth.astype(np.uint8).tobytes() for depth, _, _ in parts], pa.binary()),
+             pa.array([b" ".join(names[word]) for _, word, _ in parts], pa.binary()),
+             pa.array([weight.tobytes() for _, _, weight in parts], pa.binary())],
+            ["lang", "range", "depths", "words", "weights"])
 
-    return docs.mapInArrow(build, "lang string, range long, up array<int>, word array<binary>, weight array<long>")
+    return docs.mapInArrow(build, "lang string, range long, depths binary, words binary, weights binary")
 
 
 def frequent_phrases(transducers: DataFrame, min_count: int) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` of phrases with ``min_count`` occurrences or more. Rows
     without a phrase count the words of each range."""
     def unite(key: tuple, rows: pa.Table) -> pa.Table:
-        up, word, weight = (rows[name].combine_chunks() for name in ("up", "word", "weight"))
-        start = np.repeat(up.offsets.to_numpy()[:-1].astype(np.int64), up.value_lengths().to_numpy())
-        above = up.flatten().to_numpy().astype(np.int64)
-        coded = word.flatten().dictionary_encode()
-        whole = Transducer(np.where(above < 0, -1, above + start), coded.indices.to_numpy().astype(np.int64),
-                           weight.flatten().to_numpy()).united()
+        depth, weight = (np.frombuffer(b"".join(rows[name].to_pylist()), kind)
+                         for name, kind in (("depths", np.uint8), ("weights", np.int64)))
+        coded = pa.array(b" ".join(rows["words"].to_pylist()).split(b" "), pa.binary()).dictionary_encode()
+        whole = Transducer.from_depths(depth, coded.indices.to_numpy().astype(np.int64), weight).united()
         often = np.nonzero(whole.weight >= min_count)[0]
         total = whole.weight[whole.up < 0].sum()
         return pa.table({"lang": pa.repeat(key[0], len(often) + 1),
@@ -211,7 +214,7 @@ def numbered(phrases: list[bytes], counts: np.ndarray, numbers: dict[bytes, int]
         words = [numbers.setdefault(word, len(numbers)) for word in phrase.split(b" ")]
         row[:len(words)] = words
     order = np.lexsort(rows.T[::-1])
-    return Transducer.from_sorted(rows[order], counts[order])
+    return Transducer.from_depths(*sorted_arcs(rows[order], counts[order]))
 
 
 def part_counts(frequent: DataFrame, parts: DataFrame, groups: int) -> DataFrame:

@@ -43,8 +43,8 @@ def test_collocations_equal_brute_force(spark, monkeypatch, shard_bytes, range_b
                         "COMPOSED_PHRASES": range_bytes // 20}.items():
         monkeypatch.setattr(c, name, value)
     rng = random.Random(6)
-    words = ["New", "york", "été", "ÉTÉ", "in", "the", "a\x00b", "\x1f", "city", "of", " x", "x-y", "..", "z,", "q\n",
-             "\t", " "]
+    words = ["New", "york", "été", "ÉTÉ", "in", "the", "a\x00b", "\x1f", "city", "of", " x", "x-y", "..", "z,",
+             "q\n", "\t", " "]
     rows = [(" ".join(rng.choices(words, k=rng.randrange(40))), rng.choice(["en", "de", None])) for _ in range(150)]
     rows += [(None, "en"), ("", "fr"), ("the city " * 400, "en"), ("one two three", "fr")] + [("so it goes", "es")] * 12
     docs = spark.createDataFrame([(i, *row, 1, "p", 2, 3) for i, row in enumerate(rows)], SCHEMA)
@@ -62,14 +62,11 @@ def test_transducers_unite_and_compose():
 
     def built(counts):
         rows = sorted(p + (-1,) * (3 - len(p)) for p in counts)
-        return c.Transducer.from_sorted(np.array(rows), np.array([counts[tuple(w for w in r if w >= 0)] for r in rows]))
+        return c.sorted_arcs(np.array(rows), np.array([counts[tuple(w for w in r if w >= 0)] for r in rows]))
 
-    parts = [built(t) for t in tables]
-    start = np.cumsum([0] + [len(t.up) for t in parts[:-1]])
-    both = c.Transducer(np.concatenate([np.where(t.up < 0, -1, t.up + s) for t, s in zip(parts, start)]),
-                        *(np.concatenate([t[k] for t in parts]) for k in (1, 2))).united()
+    both = c.Transducer.from_depths(*map(np.concatenate, zip(*map(built, tables)))).united()
     total = sum(tables, Counter())
-    asked = built({p: 1 for p in [(4, 4, 4), (1,), (0, 1), (7,), (7, 1), (2, 3, 9)]})
+    asked = c.Transducer.from_depths(*built({p: 1 for p in [(4, 4, 4), (1,), (0, 1), (7,), (7, 1), (2, 3, 9)]}))
     names = [str(i).encode() for i in range(10)]
     read = [tuple(map(int, p.split())) for p in asked.read(np.arange(len(asked.up)), names)]
     assert both.compose(asked).tolist() == [total[p] for p in read]
