@@ -32,7 +32,7 @@ TEXT_BYTES = bytes(STOP if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else b +
                    for b in range(256))
 #: Bytes of text that a task holds, that a transducer is built from, and that a range of
 #: prefixes stands for.
-HELD_BYTES, SHARD_BYTES, RANGE_BYTES = 8 << 20, 4 << 20, 8 << 20
+HELD_BYTES, SHARD_BYTES, RANGE_BYTES = 4 << 20, 2 << 20, 8 << 20
 #: Frequent phrases, about, whose transducer is composed in one task.
 COMPOSED_PHRASES = 500_000
 #: Least count, listed phrases per language, and the share of a phrase's occurrences, in
