@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tafelwerk.llm.frames import broadcast_if_small
-from tafelwerk.llm.topics import topic_column
+from tafelwerk.llm.topics import topic_labels
 from tafelwerk.session import materialize
 from tafelwerk.sources.tables import read_table
 
@@ -24,6 +24,8 @@ BUDGET = 0.5
 #: Raking ends when no margin total is off its target by more than this share, or after
 #: these rounds if the targets contradict each other.
 TOLERANCE, ROUNDS = 1e-3, 30
+#: Cells that one task rakes.
+TASK_CELLS = 200_000
 #: White space, and letters of Thai, Lao, Burmese, Khmer, Japanese and Chinese.
 SPACE = r"\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 UNSPACED = (r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}"
@@ -43,9 +45,11 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
 
     ``targets`` maps a column of ``cells`` to a table of ``level`` (a struct of that column)
     and ``target``. Cells of a level without a target are left out. Null is a level too.
+    Cells lie in as many partitions as they need: a table that fits one task is never shuffled.
     """
-    targets = {margin: materialize(target) for margin, target in targets.items()}
-    cells = materialize(cells.withColumns({"share": F.col("tokens").cast("double"), "off": F.lit(0.0)}))
+    tasks = 1 + cells.count() // TASK_CELLS
+    targets = {margin: materialize(target.coalesce(tasks)) for margin, target in targets.items()}
+    cells = materialize(cells.withColumn("share", F.col("tokens").cast("double")).coalesce(tasks))
     for _ in range(ROUNDS):
         cells = cells.withColumn("off", F.lit(0.0))
         for margin, target in targets.items():
@@ -55,7 +59,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
             cells = cells.join(factor, "level").withColumns({
                 "share": F.col("share") * F.col("factor"),
                 "off": F.greatest("off", F.abs(F.col("factor") - 1))}).drop("level", "factor")
-        cells = materialize(cells)
+        cells = materialize(cells.coalesce(tasks))
         if (cells.agg(F.max("off")).first()[0] or 0.0) <= TOLERANCE:
             break
     return cells.drop("off")
@@ -86,31 +90,48 @@ def sample_mixture(docs: DataFrame, margins: list[str], tokens_col: str, id_col:
     """
     cells = materialize(docs.groupBy(*margins).agg(F.sum(tokens_col).alias("tokens")).filter("tokens > 0"))
     raked = rake(cells, {m: damped_targets(cells, m, exponent) for m in margins})
-    chances = materialize(cell_probabilities(raked, budget).select(F.struct(*margins).alias("cell"), "probability"))
+    cell = max([*docs.columns, "cell"], key=len) + "_"    # no column of the caller has this name
+    chances = materialize(cell_probabilities(raked, budget).select(F.struct(*margins).alias(cell), "probability"))
     draw = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(seed)), 11) / float(1 << 53)
-    return (docs.drop("probability").withColumn("cell", F.struct(*margins))
-            .join(broadcast_if_small(chances, 200), "cell")
-            .filter((F.col(tokens_col) > 0) & (draw < F.col("probability"))).drop("cell"))
+    return (docs.drop("probability").withColumn(cell, F.struct(*margins))
+            .join(broadcast_if_small(chances, 200), cell)
+            .filter((F.col(tokens_col) > 0) & (draw < F.col("probability"))).drop(cell))
 
 
-def token_count(text: Column) -> Column:
+def count_tokens(texts: pa.Array) -> pa.Array:
     """Runs of characters between white space, and every single character of scripts that put no
     blanks between words; 0 for a null or empty text."""
-    def count(texts: pa.Array) -> pa.Array:
-        return pc.fill_null(pc.count_substring_regex(texts, TOKEN), 0).cast(pa.int64())
+    return pc.fill_null(pc.count_substring_regex(texts, TOKEN), 0).cast(pa.int64())
+
+
+def token_count(text: Column) -> Column:
+    return F.arrow_udf(count_tokens, "long")(text)
+
+
+def with_topics_and_tokens(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_tokens``, in place of a column of this name, and ``topic``: from the words,
+    found in the same pass over the texts, if there is no such column."""
+    if "topic" in docs.columns:
+        return docs.withColumn("n_tokens", token_count(F.col("text")))
+    topics = topic_labels(docs)
+
+    def label(langs: pa.Array, texts: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([topics(langs, texts), count_tokens(texts)], ["topic", "n_tokens"])
 
-    return F.arrow_udf(count, "long")(text)
+    found = F.arrow_udf(label, "topic string, n_tokens long")(F.col("lang"), F.col("text"))
+    return docs.withColumns({"topic": found["topic"], "n_tokens": found["n_tokens"]})
 
 
-def mix_documents(docs: DataFrame) -> DataFrame:
+def mix_documents(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Sample of ``docs`` raked by source, language and topic. Adds ``n_tokens`` and ``probability``
-    in place of columns of these names, and ``topic`` from the words if there is no such column."""
-    if "topic" not in docs.columns:
-        docs = docs.withColumn("topic", topic_column(docs))
-    return sample_mixture(docs.withColumn("n_tokens", token_count(F.col("text"))), ["source", "lang", "topic"], "n_tokens")
+    in place of columns of these names, and ``topic`` from the words if there is no such column.
+    Only ``columns`` of the documents, or all, are written on the way and returned."""
+    labelled = with_topics_and_tokens(docs)
+    margins = ["source", "lang", "topic"]
+    kept = labelled.columns if columns is None else dict.fromkeys([*columns, *margins, "n_tokens"])
+    return sample_mixture(materialize(labelled.select(*kept)), margins, "n_tokens")
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampled documents with their cell and probability."""
-    return mix_documents(read_table(spark, data_dir, "documents")).select(
-        "doc_id", "source", "lang", "topic", "n_tokens", "probability")
+    return mix_documents(read_table(spark, data_dir, "documents"), ["doc_id"])

@@ -7,12 +7,12 @@ language, and clusters that no gap parts are one topic.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tafelwerk.llm.byte_arrays import RollingHash, mixed, text_slices, tokens
@@ -94,8 +94,10 @@ def fit_topics(vectors: np.ndarray) -> Topics:
     return Topics(mean, scale, centres, topic)
 
 
-def topic_column(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Column:
-    """The topic of each row of ``docs``: its language and a number. Null is a language too.
+def topic_labels(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 lang_col: str = "lang") -> Callable[[pa.Array, pa.Array], pa.Array]:
+    """A function from Arrow arrays of languages and texts to their topics: the language and a
+    number. Null is a language too.
 
     Clusters are fitted on about ``FITTED`` documents of each language, chosen by a hash of
     the id; every document then gets its topic from its whole text."""
@@ -130,4 +132,4 @@ def topic_column(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             names.extend(name)
         return pa.array(names, pa.string())
 
-    return F.arrow_udf(label, "string")(F.col(lang_col), F.col(text_col).cast("binary"))
+    return label
