@@ -33,6 +33,12 @@ UNSPACED = (r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}
 TOKEN = f"[^{SPACE}{UNSPACED}]+|[{UNSPACED}]"
 
 
+def packed(cells: DataFrame) -> DataFrame:
+    """A checkpointed table in as many partitions as it needs. What fits one partition is then
+    grouped and joined without a shuffle."""
+    return cells.coalesce(1 + cells.count() // TASK_CELLS)
+
+
 def damped_targets(cells: DataFrame, margin: str, exponent: float = DAMPING) -> DataFrame:
     """``level`` and ``target`` shares of a margin: its token shares to the power ``exponent``."""
     levels = cells.groupBy(F.struct(margin).alias("level")).agg(F.pow(F.sum("tokens"), F.lit(exponent)).alias("size"))
@@ -45,11 +51,9 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
 
     ``targets`` maps a column of ``cells`` to a table of ``level`` (a struct of that column)
     and ``target``. Cells of a level without a target are left out. Null is a level too.
-    Cells lie in as many partitions as they need: a table that fits one task is never shuffled.
     """
-    tasks = 1 + cells.count() // TASK_CELLS
-    targets = {margin: materialize(target.coalesce(tasks)) for margin, target in targets.items()}
-    cells = materialize(cells.withColumn("share", F.col("tokens").cast("double")).coalesce(tasks))
+    targets = {margin: packed(materialize(target)) for margin, target in targets.items()}
+    cells = packed(materialize(cells.withColumn("share", F.col("tokens").cast("double"))))
     for _ in range(ROUNDS):
         cells = cells.withColumn("off", F.lit(0.0))
         for margin, target in targets.items():
@@ -59,7 +63,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
             cells = cells.join(factor, "level").withColumns({
                 "share": F.col("share") * F.col("factor"),
                 "off": F.greatest("off", F.abs(F.col("factor") - 1))}).drop("level", "factor")
-        cells = materialize(cells.coalesce(tasks))
+            cells = packed(materialize(cells))
         if (cells.agg(F.max("off")).first()[0] or 0.0) <= TOLERANCE:
             break
     return cells.drop("off")
@@ -88,7 +92,7 @@ def sample_mixture(docs: DataFrame, margins: list[str], tokens_col: str, id_col:
     id are kept or left together. Documents without tokens are left out. Null is a level
     like any other.
     """
-    cells = materialize(docs.groupBy(*margins).agg(F.sum(tokens_col).alias("tokens")).filter("tokens > 0"))
+    cells = packed(materialize(docs.groupBy(*margins).agg(F.sum(tokens_col).alias("tokens")).filter("tokens > 0")))
     raked = rake(cells, {m: damped_targets(cells, m, exponent) for m in margins})
     cell = max([*docs.columns, "cell"], key=len) + "_"    # no column of the caller has this name
     chances = materialize(cell_probabilities(raked, budget).select(F.struct(*margins).alias(cell), "probability"))
