@@ -61,6 +61,12 @@ def candidate_windows(docs: DataFrame, items: DataFrame, size: int) -> DataFrame
                                F.collect_set(F.when(F.col("shared"), F.struct("start", "size"))).alias("starts")))
 
 
+def document_key(id_col: str, text_col: str) -> Column:
+    """What tells documents apart: the id, or the text where the id is null. Never null itself."""
+    return F.struct(F.col(id_col).alias("id"),
+                    F.when(F.col(id_col).isNull(), F.sha2(F.col(text_col).cast("binary"), 256)).alias("digest"))
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   item_col: str = "item_id", window_words: int = WINDOW_WORDS) -> DataFrame:
     """Words of documents that also stand in benchmark texts.
@@ -70,11 +76,19 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     any occurrence of a window), ``n_items`` (benchmark texts with an occurring window),
     ``items_sha256`` (digest of their ids, sorted as strings and joined by commas) and
     ``contaminated``. Null texts have no words. Rows that repeat an id count as one
-    document; benchmark rows with a null id mark words but are not listed. Other
-    columns are ignored.
+    document, and so do rows without an id that repeat a text; benchmark rows with a null
+    id mark words but are not listed. Other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), exact_words(F.col(text_col)).alias("words"))
+    texts = docs.select(document_key(id_col, text_col).alias("id"), F.col(text_col).alias("text"))
+    found = shared_words(texts, benchmark.select(F.col(item_col).alias("item"), F.col(text_col).alias("text")),
+                         window_words)
+    return found.select(F.col("id.id").alias(id_col), *found.columns[1:])
+
+
+def shared_words(texts: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """:func:`contamination` of ``texts`` with columns ``id``, never null, and ``text`` by a
+    ``benchmark`` with columns ``item`` and ``text``."""
+    items = benchmark.select(F.col("item").cast("string"), exact_words(F.col("text")).alias("words"))
     items = materialize(items.withColumn("n", F.size("words")).filter("n > 0")
                         .withColumn("size", F.least("n", F.lit(window_words)))
                         .withColumn("text", F.array_join("words", " ")))
@@ -104,14 +118,18 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     hits = hits.select("id", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"), "items")
     n_hit, listed = F.coalesce("n_hit", F.lit(0).cast("long")), F.coalesce("items", F.array().cast("array<string>"))
     return found.join(hits, "id", "left").select(
-        F.col("id").alias(id_col), "n_words", n_hit.alias("n_hit"), F.size(listed).cast("long").alias("n_items"),
+        "id", "n_words", n_hit.alias("n_hit"), F.size(listed).cast("long").alias("n_items"),
         F.sha2(F.array_join(listed, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that share a window of words with a benchmark text."""
-    found = contamination(docs, benchmark).filter("contaminated")
-    return without_rows(docs, materialize(found.select("doc_id")), "doc_id")
+    """``docs`` without those that share a window of words with a benchmark text. Documents
+    without an id are judged by their own text."""
+    key = max(docs.columns, key=len) + "_"    # no column of the caller has this name
+    keyed = docs.withColumn(key, document_key("doc_id", "text"))
+    found = shared_words(keyed.select(F.col(key).alias("id"), "text"),
+                         benchmark.select(F.col("item_id").alias("item"), "text")).filter("contaminated")
+    return without_rows(keyed, materialize(found.select(F.col("id").alias(key))), key).drop(key)
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
