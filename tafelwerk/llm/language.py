@@ -143,7 +143,7 @@ def identify_languages(docs: DataFrame, learn: DataFrame, id_col: str = "doc_id"
     languages the first by name is taken. Other columns are ignored.
     """
     sample = learning_sample(learn.select(id_col, lang_col, text_col), id_col, lang_col, per_language)
-    counts = gram_counts(sample, lang_col, text_col).filter("n > 1").toPandas()
+    counts = gram_counts(sample, lang_col, text_col).toPandas()
     langs, lang = np.unique(counts["lang"].to_numpy(str), return_inverse=True)
     shared = docs.sparkSession.sparkContext.broadcast(
         (langs.tolist(), lang, counts["gram"].to_numpy(np.int64), counts["n"].to_numpy(np.int64)))

@@ -139,6 +139,14 @@ def test_classifiers_on_held_out_documents(spark):
         assert len(found) == 403 and all(0 <= s <= 1 for s in found.values())
 
 
+def test_a_language_with_one_short_text(spark):
+    rng = random.Random(6)
+    rows = [(i, sentence(rng, 40), "xx") for i in range(200)] + [(200, "quirky jumps vow", "zz")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in language.identify_languages(table, table).collect()}
+    assert found[200] == "zz" and all(found[i] == "xx" for i in range(200))
+
+
 def test_mixture_meets_its_targets(spark):
     rows = [(i, "big" if i % 10 else "small", ["en", "de", None][i % 3], 5 + i % 7) for i in range(6000)]
     table = spark.createDataFrame(rows, "doc_id long, source string, lang string, n long")
