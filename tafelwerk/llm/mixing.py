@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tafelwerk.llm.frames import broadcast_if_small
@@ -51,22 +51,24 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
 
     ``targets`` maps a column of ``cells`` to a table of ``level`` (a struct of that column)
     and ``target``. Cells of a level without a target are left out. Null is a level too.
+    A step needs no join: each level's cells, not documents, are summed beside the cells.
     """
-    targets = {margin: packed(materialize(target)) for margin, target in targets.items()}
-    cells = packed(materialize(cells.withColumn("share", F.col("tokens").cast("double"))))
+    cells = cells.withColumn("share", F.col("tokens").cast("double"))
+    for margin, target in targets.items():
+        wanted = target.withColumnRenamed("target", f"target_{margin}")
+        cells = cells.withColumn("level", F.struct(margin)).join(wanted, "level").drop("level")
+    cells = packed(materialize(cells))
     for _ in range(ROUNDS):
         cells = cells.withColumn("off", F.lit(0.0))
-        for margin, target in targets.items():
-            cells = cells.withColumn("level", F.struct(margin))
-            factor = (cells.groupBy("level").agg(F.sum("share").alias("total")).join(target, "level")
-                      .select("level", (F.col("target") / F.col("total")).alias("factor")))
-            cells = cells.join(factor, "level").withColumns({
+        for margin in targets:
+            total = F.sum("share").over(Window.partitionBy(margin))
+            cells = cells.withColumn("factor", F.col(f"target_{margin}") / total).withColumns({
                 "share": F.col("share") * F.col("factor"),
-                "off": F.greatest("off", F.abs(F.col("factor") - 1))}).drop("level", "factor")
-            cells = packed(materialize(cells))
+                "off": F.greatest("off", F.abs(F.col("factor") - 1))})
+        cells = packed(materialize(cells.drop("factor")))
         if (cells.agg(F.max("off")).first()[0] or 0.0) <= TOLERANCE:
             break
-    return cells.drop("off")
+    return cells.drop("off", *(f"target_{margin}" for margin in targets))
 
 
 def cell_probabilities(raked: DataFrame, budget: float = BUDGET) -> DataFrame:
