@@ -21,6 +21,7 @@ from tafelwerk.operators.moments import (exact_quantiles, kurtosis_G2, profile_f
                                          skewness_G1, value_counts)
 from tafelwerk.operators.ordered import previous_row
 from tafelwerk.operators.records import attach, latest_per_key
+from tafelwerk.session import case_sensitive_session
 from tafelwerk.sources.tables import read_table
 
 DELAY_COLUMNS = ["dep_delay", "arr_delay"]
@@ -68,8 +69,10 @@ def _long_measures(f: DataFrame, columns: list[str]) -> DataFrame:
 
 def column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, sum, extremes, mean, both standard deviations and the g1/g2 and
-    G1/G2 moment conventions for every flight measure, in one pass."""
-    f = current_flights(spark, data_dir)
+    G1/G2 moment conventions for every flight measure, in one pass.
+
+    Some names differ only in case, so the result belongs to a session that tells them apart."""
+    f = current_flights(case_sensitive_session(spark), data_dir)
     aggs = []
     for c in MEASURES:
         v = nan_to_null(c)

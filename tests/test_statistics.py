@@ -16,6 +16,7 @@ from tafelwerk.operators.evaluate import auc, roc_points
 from tafelwerk.operators.moments import profile_from_counts, value_counts
 from tafelwerk.operators.normality import normality_tests
 from tafelwerk.operators.ordered import prefix_totals
+from tafelwerk.plans import flights
 
 
 def test_t_p_values_match_published_tables():
@@ -210,3 +211,15 @@ def test_prefix_totals_whole_table_bucketed(spark):
     for k in sorted(keys):
         assert got[int(k)] == pytest.approx(run)
         run += float(k % 7)
+
+
+def test_column_stats_can_be_written_and_selected_by_name(spark, tmp_path):
+    rows = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "v double").select(
+        F.col("v").alias("flight_id"), F.lit("XX").alias("carrier"), F.lit(1).alias("loaded_at"),
+        *[F.col("v").alias(c) for c in flights.MEASURES])
+    rows.write.parquet(str(tmp_path / "flights.parquet"))
+    stats = flights.column_stats(spark, str(tmp_path))
+    stats.write.parquet(str(tmp_path / "stats"))
+    got = stats.select("skew_g1", "skew_G1").first()
+    assert got["skew_G1"] == pytest.approx(got["skew_g1"] * math.sqrt(12) / 2)
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
