@@ -94,6 +94,18 @@ def test_family_search_folds_and_winner(spark, sf001, customers):
     assert got[~got["best"]]["holdout_score"].isna().all()
 
 
+def test_family_search_grows_all_forests_together(spark, sf001):
+    grid = [{"family": "forest", "trees": t, "max_depth": d} for t in (5, 10) for d in (None, 2)]
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    spark.range(1).collect()
+    first = max(jobs())
+    got = campaign.classifier_family_search(spark, sf001, grid, folds=3).toPandas()
+    assert max(jobs()) - first < 60
+    assert len(got) == 12 and got["train_score"].between(0.5, 1).all() and got["test_score"].between(0.5, 1).all()
+    train = got.groupby("candidate")["train_score"].mean()
+    assert min(train[1], train[3]) > max(train[2], train[4])
+
+
 def test_linear_revenue_model_is_least_squares(spark, sf001, customers):
     got = {(r.model, r.dataset, r.metric): (r.n, r.value) for r in revenue.compare_revenue_models(spark, sf001).collect()}
     known = customers.dropna(subset=MEASURES)
