@@ -206,3 +206,14 @@ def test_arrange_correlations_and_profiles(spark, sf001):
     assert sum(r["value"] for r in hist) == n
     three = profiles.three_variable_profile(spark, sf001).collect()
     assert {r["facet"] for r in three} == {"region", "segment"}
+
+
+def test_search_passes_need_few_tasks_on_a_small_table(spark, sf001):
+    tracker = spark.sparkContext.statusTracker()
+    spark.range(1).collect()
+    first = max(tracker.getJobIdsForGroup())
+    segments.hyperparameter_search(spark, sf001, folds=2, random_candidates=1)
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup() if job > first
+              for s in tracker.getJobInfo(job).stageIds]
+    passes = [s.numTasks for s in stages if s and s.name.startswith("treeAggregate")]
+    assert passes and max(passes) == 1
