@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tafelwerk.llm import (conversations, decontamination, exact_dedup, language, licenses, mixing, quality,
-                           repeated_strings, simhash, toxicity)
+                           repeated_strings, simhash, topics, toxicity)
 
 DOCS = "doc_id long, text string, id string, start int, share double"
 
@@ -174,6 +174,15 @@ def test_mixture_rebalances_subjects(spark):
     assert given and all(r.topic == r.subject for r in given)
 
 
+def test_topics_come_from_all_documents(spark):
+    rng = random.Random(9)
+    texts = [sentence(rng, 20) for _ in range(5000)]
+    vectors = topics.text_vectors(np.frombuffer("".join(texts).encode(), np.uint8), np.cumsum([0, *map(len, texts)]))
+    found = topics.language_topics(docs(spark, texts).withColumn("lang", F.lit("en")))["en"]
+    assert np.allclose(found.mean, vectors.mean(axis=0), atol=1e-6)
+    assert np.allclose(found.scale, vectors.std(axis=0), atol=1e-5)
+
+
 def test_token_count(spark):
     texts = {"one two": 2, "one\ntwo\tthree  four\n": 4, " ": 0, "": 0, None: 0, "这是 中文": 4, "GPU 用 x": 3, "été\u00a0là": 2}
     got = docs(spark, list(texts)).select("doc_id", mixing.token_count(F.col("text")).alias("n")).orderBy("doc_id")
