@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,6 +71,48 @@ def lloyd_step(points: DataFrame, centres: Sequence[tuple[float, float]],
                   key=lambda r: r["c"])
 
 
+def lloyd_fits(points: DataFrame, starts: Sequence[np.ndarray], max_iterations: int = 30,
+               tolerance: float = 1e-4) -> list[tuple[np.ndarray, float]]:
+    """Lloyd iterations over points ``(x, y)`` from each of ``starts``, arrays of centres: per start
+    the last centres and the summed squared distance to the ones before them.
+
+    A pass over the points moves the centres of all fits, so the number of passes does not grow
+    with the number of fits. A fit ends when none of its centres moves further than ``tolerance``."""
+    fits = [(np.array(centres, dtype=float), 0.0) for centres in starts]
+    active = list(range(len(fits)))
+    for _ in range(max_iterations):
+        if not active:
+            break
+        moving = [(f, fits[f][0]) for f in active]
+
+        def partial_sums(batches, moving=moving):
+            sums = {f: np.zeros((4, len(centres))) for f, centres in moving}
+            for batch in batches:
+                x, y = (batch.column(c).to_numpy() for c in (0, 1))
+                for f, centres in moving:
+                    best, label = np.full(len(x), np.inf), np.zeros(len(x), np.int64)
+                    for c, (cx, cy) in enumerate(centres):
+                        d = (x - cx) ** 2 + (y - cy) ** 2
+                        np.copyto(label, c, where=d < best)
+                        np.minimum(best, d, out=best)
+                    sums[f] += [np.bincount(label, w, len(centres)) for w in (None, x, y, best)]
+            rows = [(f, c, *row) for f, found in sums.items() for c, row in enumerate(found.T.tolist())]
+            yield pa.RecordBatch.from_pylist([dict(zip(("fit", "c", "size", "sx", "sy", "cost"), r)) for r in rows])
+
+        totals = points.select("x", "y").mapInArrow(
+            partial_sums, "fit long, c long, size double, sx double, sy double, cost double").groupBy("fit", "c").agg(
+            *[F.sum(v).alias(v) for v in ("size", "sx", "sy", "cost")]).toPandas()
+        active = []
+        for f, rows in totals.groupby("fit"):
+            rows, before = rows[rows["size"] > 0], fits[f][0]
+            centres = before.copy()
+            centres[rows["c"]] = rows[["sx", "sy"]].to_numpy() / rows[["size"]].to_numpy()
+            fits[f] = centres, float(rows["cost"].sum())
+            if ((centres - before) ** 2).sum(axis=1).max() > tolerance ** 2:
+                active.append(f)
+    return fits
+
+
 def grid_silhouette(points: DataFrame, cells_per_scale: int = 24) -> DataFrame:
     """Mean Euclidean silhouette of labelled points ``(x, y, cluster)``.
 
@@ -96,29 +139,32 @@ def grid_silhouette(points: DataFrame, cells_per_scale: int = 24) -> DataFrame:
     cells = materialize(p.groupBy("cluster", "i", "j").agg(
         F.count(F.lit(1)).alias("cnt"), F.avg("x").alias("cx"), F.avg("y").alias("cy"),
         F.coalesce(F.var_samp("x") + F.var_samp("y"), F.lit(0.0)).alias("spread")))
-    sizes = {int(r["cluster"]): int(r["size"]) for r in
-             cells.groupBy("cluster").agg(F.sum("cnt").alias("size")).collect()}
-    clusters = sorted(sizes)
-    sources = cells.select(F.col("cluster").alias("k"), F.col("cnt").alias("w"),
-                           F.col("cx").alias("sx"), F.col("cy").alias("sy"))
-    targets = cells.withColumn("k", F.explode(F.array(*[F.lit(k) for k in clusters])))
-    pairs = targets.join(F.broadcast(sources), "k")
-    d = F.sqrt((F.col("sx") - F.col("cx")) ** 2 + (F.col("sy") - F.col("cy")) ** 2)
-    # Two points of a filled square are on average 0.9 sqrt(2 spread) apart.
-    inside = F.when(F.col("k") == F.col("cluster"),
-                    (F.col("cnt") - 1) * 0.9 * F.sqrt(2 * F.col("spread"))).otherwise(0.0)
-    sums = pairs.groupBy("cluster", "i", "j", "k").agg(
-        F.first("cnt").alias("cnt"), (F.sum(F.col("w") * d) + F.first(inside)).alias("sd"))
-    size = F.create_map(*[x for k in clusters for x in (F.lit(k), F.lit(float(sizes[k])))])
-    own = F.col("k") == F.col("cluster")
-    per_cell = sums.groupBy("cluster", "i", "j").agg(
-        F.first("cnt").alias("cnt"),
-        F.max(F.when(own, F.try_divide(F.col("sd"), F.element_at(size, F.col("k")) - 1)))
-        .alias("a"),
-        F.min(F.when(~own, F.col("sd") / F.element_at(size, F.col("k")))).alias("b"),
-        F.max(F.when(own, F.element_at(size, F.col("k")))).alias("own_size"))
-    s = F.when((F.col("own_size") <= 1) | F.col("b").isNull(), F.lit(0.0)).otherwise(
-        F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0)))
+    found = cells.select("cluster", "cnt", "cx", "cy").toPandas()
+    sources = [(k, *(of[c].to_numpy(float) for c in ("cnt", "cx", "cy"))) for k, of in found.groupby("cluster")]
+
+    def silhouettes(batches):
+        for batch in batches:
+            cluster, cnt, cx, cy, spread = (c.to_numpy() for c in batch.columns)
+            a, b, scored = np.zeros(len(cnt)), np.full(len(cnt), np.inf), np.zeros(len(cnt), bool)
+            for k, w, sx, sy in sources:
+                step = 1 + (1 << 16) // len(w)      # distances that fit a processor's cache
+                total = np.concatenate([np.sqrt((sx - cx[t:t + step, None]) ** 2 + (sy - cy[t:t + step, None]) ** 2) @ w
+                                        for t in range(0, len(cnt), step)])
+                own = cluster == k
+                b[~own] = np.minimum(b, total / w.sum())[~own]
+                if w.sum() > 1:
+                    # Two points of a filled square are on average 0.9 sqrt(2 spread) apart.
+                    inside = (cnt - 1) * 0.9 * np.sqrt(2 * spread)
+                    a[own] = ((total + inside) / (w.sum() - 1))[own]
+                    scored |= own
+            larger = np.maximum(a, b)
+            scored &= np.isfinite(b) & (larger > 0)
+            s = np.divide(b - a, larger, out=np.zeros(len(cnt)), where=scored)
+            yield pa.RecordBatch.from_arrays([pa.array(cnt), pa.array(s)], ["cnt", "s"])
+
+    # Cells are few bytes but much work: every task gets some.
+    per_cell = cells.select("cluster", "cnt", "cx", "cy", "spread").repartition(
+        cells.sparkSession.sparkContext.defaultParallelism).mapInArrow(silhouettes, "cnt long, s double")
     return per_cell.agg(F.sum("cnt").cast("bigint").alias("n"),
-                        F.lit(len(clusters)).cast("int").alias("n_clusters"),
-                        (F.sum(F.col("cnt") * s) / F.sum("cnt")).alias("silhouette"))
+                        F.lit(len(sources)).cast("int").alias("n_clusters"),
+                        (F.sum(F.col("cnt") * F.col("s")) / F.sum("cnt")).alias("silhouette"))

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tafelwerk.operators.clustering import grid_silhouette, nearest_centre
+from tafelwerk.operators.clustering import grid_silhouette, lloyd_fits, nearest_centre
 from tafelwerk.operators.evaluate import auc
 from tafelwerk.plans import segments, transitions
 from tafelwerk.sources.tables import table_path
@@ -197,3 +197,19 @@ def test_silhouette_is_close_to_exact(spark, sf001, far):
     assert got["silhouette"] == pytest.approx(want, abs=0.002)
     if not far:
         assert segments.silhouette_score(spark, sf001).first() == got
+
+
+def test_fits_that_share_passes_equal_single_ones(spark):
+    rng = np.random.default_rng(4)
+    xy = rng.normal(size=(500, 2)) + rng.integers(0, 3, (500, 1)) * 6
+    starts = [xy[:2], xy[:5], np.vstack([xy[:2], [[1e3, 1e3]]])]    # the last has a centre without points
+    points = spark.createDataFrame(xy.tolist(), "x double, y double")
+    for start, (centres, cost) in zip(starts, lloyd_fits(points, starts)):
+        want = start.copy()
+        for _ in range(30):
+            d = ((xy[:, None] - want) ** 2).sum(axis=2)
+            label, before = d.argmin(axis=1), want
+            want = np.array([xy[label == c].mean(axis=0) if (label == c).any() else want[c] for c in range(len(want))])
+            if ((want - before) ** 2).sum(axis=1).max() <= 1e-8:
+                break
+        assert np.allclose(centres, want) and cost == pytest.approx(d.min(axis=1).sum())
