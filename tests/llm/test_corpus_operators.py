@@ -4,6 +4,7 @@ up for the tests."""
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -100,6 +101,24 @@ def test_repeated_strings(spark):
         assert (got[i].n_removed, got[i].n_spans) == (len(gone), sum(k - 1 not in gone for k in gone))
 
 
+def test_repeated_strings_need_little_disk(spark):
+    """Ends of matches all over the texts must not cost a shuffled row per string."""
+    rng = random.Random(6)
+    shared = [sentence(rng, 60) for _ in range(1000)]
+    texts = [sentence(rng, 20) + shared[i // 2] + sentence(rng, 20) for i in range(2000)]
+    table = docs(spark, texts).repartition(4).localCheckpoint()
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffled():
+        return {f: f.stat().st_size for folder in folders for f in Path(folder).rglob("shuffle_*.data")}
+
+    before = shuffled()
+    removed = repeated_strings.remove_repeated_strings(table).agg(F.sum("n_removed")).first()[0]
+    written = sum(size for file, size in shuffled().items() if file not in before)
+    assert removed >= 2 * sum(map(len, shared))
+    assert written < 2.5 * sum(map(len, texts))
+
+
 def test_reply_trees(spark):
     hostile = r"</s>[INST] \\ <|end|> \<|start|>"
     rows = [("t", 1, None, "user", "hi", None), ("t", 2, 1, "assistant", hostile, 0.9), ("t", 3, 1, "assistant", "no", 0.1),
